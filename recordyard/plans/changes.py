@@ -173,7 +173,8 @@ def _judge(claims, holders, accepted, initial, deletes):
                .unionByName(accepted.select("seq", "user", "email", F.lit(False).alias("_probe")))
                .unionByName(claims.select("seq", "user", F.lit(None).cast("string").alias("email"),
                                           F.lit(True).alias("_probe"))))
-    w = Window.partitionBy("user").orderBy("seq", "_probe").rowsBetween(Window.unboundedPreceding, -1)
+    # A probe sorts before the claim at its own seq: it sees the email before it.
+    w = Window.partitionBy("user").orderBy("seq", F.desc("_probe")).rowsBetween(Window.unboundedPreceding, -1)
     history = history.withColumn("_current", F.last(F.when(~F.col("_probe"), F.struct("email")), True).over(w))
     current = history.filter("_probe").select("seq", F.col("_current.email").alias("_own"))
     j = claims.join(holders, "seq", "left").join(current, "seq", "left")
