@@ -36,8 +36,8 @@ def store_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STORE_ITEM_LOOKUP_SQL = """
-WITH first AS (SELECT store_id, item_id, arg_min(seq, seq) AS lot_seq, arg_min(name, seq) AS name,
-                      arg_min(price, seq) AS price, arg_min(stock, seq) AS stock, arg_min(margin, seq) AS margin
+WITH first AS (SELECT store_id, item_id, arg_min_null(seq, seq) AS lot_seq, arg_min_null(name, seq) AS name,
+                      arg_min_null(price, seq) AS price, arg_min_null(stock, seq) AS stock, arg_min_null(margin, seq) AS margin
                FROM store_items GROUP BY store_id, item_id)
 SELECT o.seq, o.store_id, o.item_id, f.lot_seq, f.name, f.price, f.stock, f.margin
 FROM (SELECT DISTINCT seq, store_id, item_id FROM store_ops) o
@@ -58,8 +58,8 @@ def supplier_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SUPPLIER_ITEM_LOOKUP_SQL = """
-WITH first AS (SELECT supplier_id, item_id, min(seq) AS entry_seq, arg_min(name, seq) AS name,
-                      arg_min(price, seq) AS price, arg_min(stock, seq) AS stock
+WITH first AS (SELECT supplier_id, item_id, min(seq) AS entry_seq, arg_min_null(name, seq) AS name,
+                      arg_min_null(price, seq) AS price, arg_min_null(stock, seq) AS stock
                FROM supplier_items GROUP BY supplier_id, item_id)
 SELECT o.seq, o.supplier_id, o.item_id, f.entry_seq, f.name, f.price, f.stock
 FROM supplier_orders o LEFT JOIN first f ON o.supplier_id = f.supplier_id AND o.item_id = f.item_id"""
@@ -76,7 +76,7 @@ def supplier_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SUPPLIER_QUOTE_SQL = """
-WITH first AS (SELECT supplier_id, item_id, arg_min(name, seq) AS item_name, arg_min(price, seq) AS unit_price
+WITH first AS (SELECT supplier_id, item_id, arg_min_null(name, seq) AS item_name, arg_min_null(price, seq) AS unit_price
                FROM supplier_items GROUP BY supplier_id, item_id)
 SELECT o.seq, o.supplier_id, o.item_id, o.qty, f.item_name, f.unit_price,
        CAST(f.unit_price * o.qty AS DECIMAL(38,2)) AS total

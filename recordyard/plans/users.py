@@ -33,7 +33,7 @@ def check_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 CHECK_LENGTH_SQL = """
 SELECT _id, list_filter([CASE WHEN length(name) > 50 THEN 'name.max' END,
                          CASE WHEN length(email) > 50 THEN 'email.max' END,
-                         CASE WHEN length(password) > 255 THEN 'password.max' END], x -> x IS NOT NULL) AS violations,
+                         CASE WHEN length(password) > 255 THEN 'password.max' END], lambda x: x IS NOT NULL) AS violations,
        coalesce(length(name) <= 50, true) AND coalesce(length(email) <= 50, true)
          AND coalesce(length(password) <= 255, true) AS ok
 FROM users"""
@@ -43,7 +43,7 @@ SELECT _id, list_filter([CASE WHEN name IS NULL OR name = '' THEN 'name.required
                          CASE WHEN email IS NULL OR email = '' THEN 'email.required' END,
                          CASE WHEN password IS NULL OR password = '' THEN 'password.required' END,
                          CASE WHEN created_at IS NULL THEN 'created_at.required' END,
-                         CASE WHEN active IS NULL THEN 'active.required' END], x -> x IS NOT NULL) AS missing,
+                         CASE WHEN active IS NULL THEN 'active.required' END], lambda x: x IS NOT NULL) AS missing,
        NOT (name IS NULL OR name = '' OR email IS NULL OR email = '' OR password IS NULL
             OR password = '' OR created_at IS NULL OR active IS NULL) AS ok
 FROM users"""
