@@ -1 +1,154 @@
-def stream_placeholder(): pass
+"""Continuous store ledger: the store operation log as a stream, with each
+store's cash and lots carried across micro-batches in Spark's state store.
+
+The stream carries rows of the common event shape (``operators.inventory.
+EVENT_COLUMNS``): a store's opening cash (kind 0) and opening lots (kind 1)
+arrive first, then its operations (kind 2) in ``seq`` order. Each micro-batch
+is grouped by store and folded with ``applyInPandasWithState``, using the
+same state machine as the batch ledger, so a store's outcomes do not depend
+on how the log is cut into micro-batches.
+
+Per store the state is its cash, its lots and the last applied ``seq``:
+
+* a row whose ``seq`` equals the last applied one is a repeated delivery and
+  is dropped, also when the copy opens the next micro-batch;
+* an operation whose ``seq`` is below the last applied one arrived after a
+  later operation was applied: it is reported as ``late`` and changes nothing;
+* state never expires (no timeout, no watermark): balances live forever.
+
+Besides one row per operation, every micro-batch emits one ``state`` row per
+store it touched, holding the store's cash and lots afterwards; the closing
+state is the latest such row per store. The sink is a Parquet folder written
+in append mode, whose commit log together with the checkpoint gives
+exactly-once output across restarts.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from recordyard.operators import inventory as inv
+
+LOT_TYPE = ("struct<seq:bigint,item_id:bigint,name:string,description:string,"
+            "price:decimal(18,2),stock:bigint,margin:decimal(9,4)>")
+
+OUTPUT_SCHEMA = ("kind string, seq bigint, store_id bigint, op string, outcome string, "
+                 f"cash_after decimal(38,6), lot_stock bigint, lots array<{LOT_TYPE}>")
+
+STATE_SCHEMA = "known boolean, cash string, last_seq bigint, lots string"
+
+_OUT_COLS = ["kind", "seq", "store_id", "op", "outcome", "cash_after", "lot_stock", "lots"]
+_INT_COLS = ("store_id", "kind", "seq", "item_id", "qty", "stock")
+
+
+def _records(pdf: pd.DataFrame) -> list[dict]:
+    """Rows as plain Python values: None for nulls, int for integer columns
+    (pandas turns integer columns holding nulls into floats)."""
+    out = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+    for r in out:
+        for c in _INT_COLS:
+            if r.get(c) is not None:
+                r[c] = int(r[c])
+    return out
+
+
+def _restore(store_id: int, saved: tuple | None) -> tuple[inv.LedgerReplay, int | None]:
+    book = inv.LedgerReplay((store_id,))
+    if saved is None:
+        return book, None
+    known, cash, last_seq, lots = saved
+    book.known = bool(known)
+    book.cash = None if cash is None else Decimal(cash)
+    for seq, item_id, name, description, price, stock, margin in json.loads(lots):
+        book.append({"seq": seq, "item_id": item_id, "name": name, "description": description,
+                     "price": Decimal(price), "stock": stock, "margin": Decimal(margin)})
+    return book, last_seq
+
+
+def _save(book: inv.LedgerReplay, last_seq: int | None) -> tuple:
+    lots = [[lot.seq, lot.item_id, lot.name, lot.description, str(lot.price), lot.stock, str(lot.margin)]
+            for lot in book.lots]
+    return (book.known, None if book.cash is None else str(book.cash), last_seq, json.dumps(lots))
+
+
+def _fold_store(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    store_id = int(key[0])
+    book, last_seq = _restore(store_id, state.get if state.exists else None)
+    frames = [b for b in batches if len(b)]
+    rows = _records(pd.concat(frames, ignore_index=True)) if frames else []
+    rows.sort(key=lambda r: (r["kind"], r["seq"]))
+    out = []
+    for r in rows:
+        if r["kind"] != 2:
+            book.apply(r)
+            continue
+        if last_seq is not None and r["seq"] == last_seq:
+            continue
+        if last_seq is not None and r["seq"] < last_seq:
+            out.append({"kind": "op", "seq": r["seq"], "store_id": store_id, "op": r["op"], "outcome": "late",
+                        "cash_after": book.cash_out() if book.known else None, "lot_stock": None})
+            continue
+        out.extend(book.apply(r))
+        last_seq = r["seq"]
+    lots = [{"seq": lot.seq, "item_id": lot.item_id, "name": lot.name, "description": lot.description,
+             "price": lot.price, "stock": lot.stock, "margin": lot.margin} for lot in book.lots]
+    out.append({"kind": "state", "seq": last_seq, "store_id": store_id,
+                "cash_after": book.cash_out() if book.known else None, "lots": lots})
+    state.update(_save(book, last_seq))
+    yield pd.DataFrame([[r.get(c) for c in _OUT_COLS] for r in out], columns=_OUT_COLS, dtype=object)
+
+
+def ledger_stream(events: DataFrame) -> DataFrame:
+    """Fold a streaming DataFrame of store events into outcome and state rows."""
+    return (events.groupBy("store_id")
+            .applyInPandasWithState(_fold_store, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def events_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of store events (Parquet files under ``folder``)."""
+    reader = spark.readStream.schema(inv.EVENT_DDL)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def start_ledger(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start the ledger over a stream of events, appending to ``out_dir``."""
+    writer = (ledger_stream(events).writeStream.format("parquet").outputMode("append")
+              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
+        availableNow=available_now)
+    return writer.start()
+
+
+def ledger_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per applied, refused or late operation written so far."""
+    return (spark.read.parquet(out_dir).filter(F.col("kind") == "op")
+            .select("seq", "store_id", "op", "outcome", "cash_after", "lot_stock"))
+
+
+def closing_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each store's latest cash and lots: the state row with the largest seq
+    (state rows of one store never disagree at equal seq)."""
+    states = spark.read.parquet(out_dir).filter(F.col("kind") == "state")
+    last = states.groupBy("store_id").agg(
+        F.max_by(F.struct("cash_after", "lots"), F.coalesce(F.col("seq"), F.lit(-(1 << 62)))).alias("s"))
+    return last.select("store_id", F.col("s.cash_after").alias("cash"), F.col("s.lots").alias("lots"))
+
+
+def closing_lots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The closing state as one row per lot, with the store's closing cash."""
+    return (closing_state(spark, out_dir)
+            .select("store_id", "cash", F.explode("lots").alias("lot"))
+            .select("store_id", F.col("lot.seq").alias("lot_seq"), "lot.item_id", "lot.name", "lot.price",
+                    "lot.stock", "lot.margin", F.col("cash").alias("closing_cash")))
