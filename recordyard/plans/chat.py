@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordyard.operators import aggregates, reads, relations
-from recordyard.sources.tables import load
+from recordyard.sources.tables import distinct_records, load
 
 USER_PUBLIC = ["_id", "name", "email", "created_at", "modified_at", "active"]
 
@@ -110,7 +110,7 @@ WHERE _id IN (SELECT target_id FROM requests WHERE starts_with(route, 'members.'
 
 def messages_by_id(spark: SparkSession, tables_dir: str, ids=None) -> DataFrame:
     ids = _targets(spark, tables_dir, "messages") if ids is None else ids
-    return reads.lookup(load(spark, tables_dir, "messages", distinct=True), "_id", ids)
+    return distinct_records(reads.lookup(load(spark, tables_dir, "messages"), "_id", ids), "messages")
 
 
 MESSAGES_BY_ID_SQL = """

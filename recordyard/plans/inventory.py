@@ -14,14 +14,16 @@ from recordyard.operators import aggregates, folds
 from recordyard.operators import inventory as inv
 from recordyard.session import run_folder
 from recordyard.sources.files import read_text_lines, write_text_lines
-from recordyard.sources.tables import load
+from recordyard.sources.tables import distinct_records, load
 
 LOT_FIELDS = ["item_id", "name", "description", "price", "stock", "margin"]
 
 
 def _ops(spark, tables_dir, *ops: str) -> DataFrame:
-    df = load(spark, tables_dir, "store_ops", distinct=True)
-    return df.filter(F.col("op").isin(*ops)) if ops else df
+    df = load(spark, tables_dir, "store_ops")
+    if ops:
+        df = df.filter(F.col("op").isin(*ops))
+    return distinct_records(df, "store_ops")
 
 
 # -- lookups -----------------------------------------------------------------

@@ -235,7 +235,11 @@ def ingest_product_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or run_folder(spark, "ingest_product_requests")
     products = load(spark, tables_dir, "products")
-    checked = product_call_checks(calls(spark, tables_dir, "products.create"))
+    # The checked calls are written once: numbering reads them several times
+    # (range sampling, per-partition counts, the numbered rows), and the
+    # JSON checks should not run again for each read.
+    product_call_checks(calls(spark, tables_dir, "products.create")).write.parquet(f"{out_dir}/checked")
+    checked = spark.read.parquet(f"{out_dir}/checked")
     numbered = number_products(checked, products.count() + 1)
     numbered.write.parquet(f"{out_dir}/outcomes")
     outcomes = spark.read.parquet(f"{out_dir}/outcomes")

@@ -9,6 +9,7 @@ from recordyard.functions import jsonbody as J
 from recordyard.functions import rules
 from recordyard.functions.ids import fresh_object_ids
 from recordyard.operators import validation
+from recordyard.plans.requests import calls as request_calls
 from recordyard.session import run_folder
 from recordyard.sources.tables import CHAT_TABLES, load, table_schema
 
@@ -185,8 +186,10 @@ def register_users(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or run_folder(spark, "register_users")
     users = load(spark, tables_dir, "users")
-    calls = load(spark, tables_dir, "requests", distinct=True).filter(F.col("route") == "auth.register")
-    checked = first_claims(registration_errors(calls), users)
+    calls = request_calls(spark, tables_dir, "auth.register")
+    # The rule checks are written once; the uniqueness step reads them twice.
+    registration_errors(calls).write.parquet(f"{out_dir}/checked")
+    checked = first_claims(spark.read.parquet(f"{out_dir}/checked"), users)
     checked = checked.withColumn("status", validation.status_of(F.col("error_code")))
     checked.write.parquet(f"{out_dir}/calls")
     calls_out = spark.read.parquet(f"{out_dir}/calls")

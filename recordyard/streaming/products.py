@@ -36,7 +36,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, first_id: int) -> N
     product_calls = batches.unseen(batch.filter(F.col("route") == "products.create"), last_seq, seen)
 
     attempt = batches.new_attempt(root, batch_id)
-    numbered = number_products(product_call_checks(product_calls), next_id)
+    product_call_checks(product_calls).write.parquet(f"{root}/checked/{attempt}")
+    numbered = number_products(spark.read.parquet(f"{root}/checked/{attempt}"), next_id)
     numbered.select(*[f.split()[0] for f in OUTCOME_SCHEMA.split(", ")]).write.parquet(
         f"{root}/outcomes/{attempt}")
     outcomes = spark.read.parquet(f"{root}/outcomes/{attempt}")
