@@ -267,3 +267,9 @@ def count_rows(spark: SparkSession, tables_dir: str, tables: Iterable[str] | Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+COUNT_ROWS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, count(*) = 0 AS is_empty FROM {t}"
+    for t in ("users", "workspaces", "channels", "members", "messages", "requests", "products", "stores",
+              "store_items", "store_ops", "supplier_items", "supplier_orders"))

@@ -245,6 +245,14 @@ def nest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         "store_id", "name", "cash", "items")
 
 
+NEST_ITEMS_SQL = """
+SELECT s.store_id, s.name, s.cash,
+       coalesce((SELECT list({'seq': i.seq, 'item_id': i.item_id, 'name': i.name, 'description': i.description,
+                              'price': i.price, 'stock': i.stock, 'margin': i.margin} ORDER BY i.seq)
+                 FROM store_items i WHERE i.store_id = s.store_id), []) AS items
+FROM stores s"""
+
+
 def unnest_items(nested: DataFrame) -> DataFrame:
     """Back to one row per lot, with the store_items columns."""
     return aggregates.unnest(nested, "store_id", "items").select(
@@ -266,6 +274,12 @@ def format_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lots.select("seq", label.alias("label"))
 
 
+FORMAT_LABELS_SQL = """
+SELECT seq, coalesce(name, 'null') || ' es ' || coalesce(description, 'null') || ' y cuesta $'
+            || rtrim(rtrim(CAST(price AS VARCHAR), '0'), '.') || 'rupias' AS label
+FROM store_items"""
+
+
 def clamp_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative quantities become 0; nulls stay null."""
     ops = _ops(spark, tables_dir)
