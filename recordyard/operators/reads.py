@@ -29,7 +29,7 @@ def lookup(df: DataFrame, key: str, keys: Iterable | DataFrame) -> DataFrame:
         wanted = keys.select(F.col(keys.columns[0]).alias(key)).filter(F.col(key).isNotNull())
         return df.join(wanted, key, "left_semi")
     values = [k for k in dict.fromkeys(keys) if k is not None]
-    return df.filter(F.col(key).isin(values)) if values else df.limit(0)
+    return df.filter(F.col(key).isin(values) if values else F.lit(False))
 
 
 def contains_text(df: DataFrame, col: str, piece: str) -> DataFrame:
@@ -55,9 +55,13 @@ def with_overrides(df: DataFrame, key: str, fields: list[str], overrides: dict)
 
 def uniform_draw(seed: int, key: Column) -> Column:
     """A uniform number in [0, 1) that depends only on the seed and the key,
-    so the same seed selects the same rows on any partitioning."""
-    bits = F.xxhash64(F.lit(seed), key).bitwiseAND((1 << 53) - 1)
-    return bits.cast("double") / F.lit(float(1 << 53))
+    so the same seed selects the same rows on any partitioning.
+
+    The draw is the first 52 bits of md5('<seed>:<key>') over 2^52, a
+    definition any SQL engine with md5 can reproduce."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string")))
+    bits = F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint")
+    return bits.cast("double") / F.lit(float(1 << 52))
 
 
 def bernoulli_gate(df: DataFrame, key: str, p: float, seed: int) -> DataFrame:

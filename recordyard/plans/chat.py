@@ -248,6 +248,16 @@ def sample_gate(spark: SparkSession, tables_dir: str, p: float = 0.5, seed: int
     return reads.bernoulli_gate(msgs, "_id", p, seed)
 
 
+def sample_gate_sql(p: float = 0.5, seed: int = 42) -> str:
+    """The gate in SQL: the same md5-based draw, over distinct messages."""
+    return f"""
+SELECT * FROM (SELECT DISTINCT * FROM messages)
+WHERE ('0x' || substr(md5('{int(seed)}:' || _id), 1, 13))::BIGINT / {float(1 << 52)} > {float(p)}"""
+
+
+SAMPLE_GATE_SQL = sample_gate_sql()
+
+
 def scan_messages(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
                   options: dict | None = None) -> DataFrame:
     """The messages table as stored, under its declared schema."""
