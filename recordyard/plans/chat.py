@@ -173,16 +173,23 @@ FROM channels c LEFT JOIN workspaces w ON c.id_workspace = w._id"""
 
 def messages_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with channel, the channel's workspace, and the sender's role
-    and name through the membership. Missing links leave nulls."""
+    and name through the membership. Missing links leave nulls.
+
+    The parents are resolved among themselves first (channel with its
+    workspace, membership with its user), so the messages, by far the
+    largest table, take part in two joins instead of four: at most two
+    shuffles of the message rows when the parents are too big to broadcast.
+    Parent ids are unique, so every message keeps exactly one row."""
     msgs = load(spark, tables_dir, "messages", distinct=True)
-    out = relations.attach(msgs, "chanel_id", load(spark, tables_dir, "channels"),
-                           {"name": "channel_name", "id_workspace": "workspace_id"})
-    out = relations.attach(out, "workspace_id", load(spark, tables_dir, "workspaces"),
-                           {"name": "workspace_name"})
-    out = relations.attach(out, "sender_member_id", load(spark, tables_dir, "members"),
-                           {"role": "sender_role", "id_user": "sender_user_id"})
-    out = relations.attach(out, "sender_user_id", load(spark, tables_dir, "users"),
-                           {"name": "sender_name"})
+    places = relations.attach(load(spark, tables_dir, "channels"), "id_workspace",
+                              load(spark, tables_dir, "workspaces"), {"name": "workspace_name"})
+    senders = relations.attach(load(spark, tables_dir, "members"), "id_user",
+                               load(spark, tables_dir, "users"), {"name": "sender_name"})
+    out = relations.attach(msgs, "chanel_id", places,
+                           {"name": "channel_name", "id_workspace": "workspace_id",
+                            "workspace_name": "workspace_name"})
+    out = relations.attach(out, "sender_member_id", senders,
+                           {"role": "sender_role", "id_user": "sender_user_id", "sender_name": "sender_name"})
     return out.select("_id", "chanel_id", "created_at", "content", "channel_name", "workspace_id",
                       "workspace_name", "sender_member_id", "sender_role", "sender_user_id",
                       "sender_name")
