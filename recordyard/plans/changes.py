@@ -36,7 +36,10 @@ def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, t
     parsed = ch.parse_calls(call_df, spec)
     outcomes = ch.resolve_outcomes(parsed, table_df)
     if spec.unique == "email":
-        outcomes = resolve_unique_emails(outcomes, table_df, f"{out_dir}/email_rounds")
+        # Uniqueness rounds read the outcomes many times; parse them once.
+        outcomes.write.parquet(f"{out_dir}/resolved")
+        outcomes = resolve_unique_emails(spark.read.parquet(f"{out_dir}/resolved"), table_df,
+                                         f"{out_dir}/email_rounds")
     outcomes.write.parquet(f"{out_dir}/calls")
     outcomes = spark.read.parquet(f"{out_dir}/calls")
     created = ch.created_rows(outcomes, spec, taken)
