@@ -249,6 +249,27 @@ FROM messages m LEFT JOIN (SELECT DISTINCT _id FROM channels) c ON m.chanel_id =
 GROUP BY m.chanel_id"""
 
 
+def channel_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel id and UTC day of creation: distinct messages, distinct
+    sending memberships, and how many of the messages were stamped before the
+    second encoded in their own id (late deliveries). Channels that no longer
+    exist keep their counts."""
+    msgs = load(spark, tables_dir, "messages", distinct=True)
+    id_second = F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("bigint"))
+    return (msgs.groupBy("chanel_id", F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_messages"),
+                 F.countDistinct("sender_member_id").alias("n_senders"),
+                 F.count(F.when(F.col("created_at") < id_second, 1)).alias("n_late")))
+
+
+CHANNEL_ACTIVITY_SQL = """
+SELECT chanel_id, CAST(created_at AS DATE) AS day, count(*) AS n_messages,
+       count(DISTINCT sender_member_id) AS n_senders,
+       count(*) FILTER (WHERE created_at < to_timestamp(('0x' || substr(_id, 1, 8))::BIGINT)) AS n_late
+FROM (SELECT DISTINCT * FROM messages)
+GROUP BY chanel_id, CAST(created_at AS DATE)"""
+
+
 def sample_gate(spark: SparkSession, tables_dir: str, p: float = 0.5, seed: int = 42) -> DataFrame:
     """Pass each distinct message when its seeded uniform draw exceeds p."""
     msgs = load(spark, tables_dir, "messages", distinct=True)

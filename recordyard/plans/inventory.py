@@ -184,6 +184,19 @@ def store_closing_lots(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.col("cash_after").alias("closing_cash"))
 
 
+def store_revenue_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Revenue of accepted sales per store and UTC day of the operation time,
+    from the full ledger replay (so a sale refused for stock, or made
+    possible by an earlier purchase, counts as it did in the replay)."""
+    out_dir = out_dir or run_folder(spark, "store_revenue_by_day")
+    replay = _ledger_run(spark, tables_dir, out_dir)
+    sales = replay.filter((F.col("kind") == "op") & (F.col("op") == "sell") & (F.col("outcome") == "ok"))
+    times = _ops(spark, tables_dir, "sell").select("seq", "op_time")
+    return (sales.select("seq", "store_id", "revenue").join(times, "seq")
+            .groupBy("store_id", F.to_date("op_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("revenue").cast("decimal(38,6)").alias("revenue")))
+
+
 def stock_decrement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decrements against each item's first opening lot, refused when short."""
     lots = load(spark, tables_dir, "store_items")

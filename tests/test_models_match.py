@@ -70,3 +70,25 @@ def test_apply_changes_matches_replay(spark, sf001, out_dir, table):
             if hasattr(val, "tzinfo") and val.tzinfo is not None:
                 val = val.replace(tzinfo=None)
             assert row[col] == val, (rid, col)
+
+
+def test_store_revenue_by_day_matches_replay(spark, sf001, out_dir):
+    got = {(r["store_id"], r["day"]): (r["n_sales"], Decimal(r["revenue"]))
+           for r in inventory.store_revenue_by_day(spark, sf001, out_dir).collect()}
+    stores, ops = models.rows(sf001, "stores"), models.rows(sf001, "store_ops")
+    want_ops, _, _ = models.store_ledger(stores, models.rows(sf001, "store_items"), ops)
+    cash = {s["store_id"]: s["cash"] for s in stores}
+    by_seq = {o["seq"]: o for o in ops}
+    want = {}
+    for seq in sorted(want_ops):
+        outcome, after, _ = want_ops[seq]
+        op = by_seq[seq]
+        if op["store_id"] in cash and after is not None:
+            if op["op"] == "sell" and outcome == "ok":
+                key = (op["store_id"], op["op_time"].date())
+                n, total = want.get(key, (0, Decimal(0)))
+                want[key] = (n + 1, total + after - cash[op["store_id"]])
+            cash[op["store_id"]] = after
+    assert got.keys() == want.keys()
+    for k, (n, total) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - total) < Decimal("0.000001"), k
