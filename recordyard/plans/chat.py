@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordyard.operators import aggregates, reads, relations
-from recordyard.sources.tables import distinct_records, load
+from recordyard.sources.tables import COPY_KEYS, distinct_records, load
 
 USER_PUBLIC = ["_id", "name", "email", "created_at", "modified_at", "active"]
 
@@ -210,8 +210,10 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose declared parent is missing, for each of the five links."""
     parts = []
     for link, child, col, parent in relations.CHAT_LINKS:
-        child_df = load(spark, tables_dir, child, distinct=True)
-        parts.append(relations.orphans(child_df, col, load(spark, tables_dir, parent), link))
+        found = relations.orphans(load(spark, tables_dir, child), col, load(spark, tables_dir, parent), link)
+        # Repeated deliveries are merged after the anti-join, over the few
+        # orphans, instead of over the whole child table.
+        parts.append(found.distinct() if child in COPY_KEYS else found)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -272,8 +274,10 @@ GROUP BY chanel_id, CAST(created_at AS DATE)"""
 
 def sample_gate(spark: SparkSession, tables_dir: str, p: float = 0.5, seed: int = 42) -> DataFrame:
     """Pass each distinct message when its seeded uniform draw exceeds p."""
-    msgs = load(spark, tables_dir, "messages", distinct=True)
-    return reads.bernoulli_gate(msgs, "_id", p, seed)
+    # The draw depends on _id only, so copies pass or fail together and are
+    # merged after the gate, over the rows that pass.
+    gated = reads.bernoulli_gate(load(spark, tables_dir, "messages"), "_id", p, seed)
+    return distinct_records(gated, "messages")
 
 
 def sample_gate_sql(p: float = 0.5, seed: int = 42) -> str:
