@@ -64,7 +64,7 @@ def password_error(p):
     if size > 30:
         return "password.max"
     first = p
-    for brk in ("\n", "\r", " ", " "):
+    for brk in ("\n", "\r", "\u2028", "\u2029"):
         first = first.split(brk)[0]
     strong = (any("a" <= ch <= "z" for ch in first) and any("A" <= ch <= "Z" for ch in first)
               and any("0" <= ch <= "9" for ch in first))
