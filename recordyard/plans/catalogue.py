@@ -65,6 +65,12 @@ def override_fields(spark: SparkSession, tables_dir: str, overrides: dict | None
     return reads.with_overrides(_products(spark, tables_dir), "id", PRODUCT_COLS, overrides)
 
 
+OVERRIDE_FIELDS_SQL = """
+SELECT id, {'id': id, 'title': title, 'price': price, 'stock': stock} AS original,
+       {'id': id, 'title': title, 'price': price, 'stock': CAST(0 AS BIGINT)} AS copy
+FROM products"""
+
+
 def price_with_vat(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _products(spark, tables_dir)
     return p.select("id", "price", pricing.with_vat(F.col("price")).alias("price_with_vat"))
@@ -88,6 +94,18 @@ def validate_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _products(spark, tables_dir).select("id", err.alias("error_code"), err.isNull().alias("ok"))
 
 
+# UTF-16 length in SQL: code points plus one more for each character outside
+# the basic multilingual plane.
+VALIDATE_PRODUCT_SQL = """
+SELECT id, code AS error_code, code IS NULL AS ok FROM (
+  SELECT id, CASE
+    WHEN title IS NULL OR length(title) + length(regexp_replace(title, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) < 4
+      THEN 'title.invalid'
+    WHEN price IS NULL OR NOT price > 0 THEN 'price.invalid'
+    WHEN stock IS NULL OR NOT stock > 0 THEN 'stock.invalid' END AS code
+  FROM products)"""
+
+
 def build_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product serialised as one JSON object, null fields kept."""
     p = _products(spark, tables_dir)
@@ -105,3 +123,7 @@ def catalogue_with_vat_export(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or run_folder(spark, "catalogue_with_vat_export")
     df = catalogue_with_vat(spark, tables_dir)
     return write_json_records(df, out_dir)
+
+
+CATALOGUE_WITH_VAT_EXPORT_SQL = """
+SELECT id, title, price, stock, CAST(price * 1.21 AS DECIMAL(38,4)) AS price_with_vat FROM products"""
