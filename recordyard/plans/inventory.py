@@ -205,6 +205,30 @@ def stock_decrement(spark: SparkSession, tables_dir: str) -> DataFrame:
                              inv.DECREMENT_SCHEMA)
 
 
+# Reference SQL: the decrements replayed one by one per (store, item) by recursion.
+STOCK_DECREMENT_SQL = """
+WITH RECURSIVE
+lot AS (SELECT store_id, item_id, arg_min_null(stock, seq) AS stock FROM store_items GROUP BY store_id, item_id),
+ops AS (SELECT seq, store_id, item_id, qty,
+               row_number() OVER (PARTITION BY store_id, item_id ORDER BY seq) AS rn
+        FROM (SELECT DISTINCT seq, store_id, item_id, qty FROM store_ops WHERE op = 'decrement')),
+r AS (
+  SELECT o.seq, o.store_id, o.item_id, o.rn, l.stock IS NOT NULL AS has_lot,
+         CASE WHEN l.stock IS NULL THEN 'not_found' WHEN o.qty IS NULL THEN 'invalid'
+              WHEN l.stock >= o.qty THEN 'ok' ELSE 'insufficient_stock' END AS outcome,
+         CASE WHEN l.stock IS NOT NULL AND o.qty IS NOT NULL AND l.stock >= o.qty THEN l.stock - o.qty
+              ELSE l.stock END AS stock_after
+  FROM ops o LEFT JOIN lot l ON o.store_id = l.store_id AND o.item_id = l.item_id WHERE o.rn = 1
+  UNION ALL
+  SELECT o.seq, o.store_id, o.item_id, o.rn, r.has_lot,
+         CASE WHEN NOT r.has_lot THEN 'not_found' WHEN o.qty IS NULL THEN 'invalid'
+              WHEN r.stock_after >= o.qty THEN 'ok' ELSE 'insufficient_stock' END,
+         CASE WHEN r.has_lot AND o.qty IS NOT NULL AND r.stock_after >= o.qty THEN r.stock_after - o.qty
+              ELSE r.stock_after END
+  FROM r JOIN ops o ON o.store_id = r.store_id AND o.item_id = r.item_id AND o.rn = r.rn + 1)
+SELECT seq, store_id, item_id, outcome, stock_after FROM r"""
+
+
 def store_purchase(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Purchases against opening cash; writes the bought lots to ``out_dir/lots``."""
     out_dir = out_dir or run_folder(spark, "store_purchase")
@@ -240,6 +264,34 @@ def supplier_fulfil(spark: SparkSession, tables_dir: str, out_dir: str | None =
                                                           "stock_after")
 
 
+# Reference SQL: orders replayed one by one per (supplier, item) by recursion.
+SUPPLIER_FULFIL_SQL = """
+WITH RECURSIVE
+entry AS (SELECT supplier_id, item_id, arg_min_null(price, seq) AS price, arg_min_null(stock, seq) AS stock
+          FROM supplier_items GROUP BY supplier_id, item_id),
+ord AS (SELECT o.seq, o.supplier_id, o.item_id, o.qty, e.price, e.supplier_id IS NOT NULL AS has_entry,
+               e.stock IS NOT NULL AS has_stock, e.stock AS opening,
+               row_number() OVER (PARTITION BY o.supplier_id, o.item_id ORDER BY o.seq) AS rn
+        FROM supplier_orders o LEFT JOIN entry e ON o.supplier_id = e.supplier_id AND o.item_id = e.item_id),
+r AS (
+  SELECT seq, supplier_id, item_id, rn, qty, price, has_entry, has_stock, opening AS before FROM ord WHERE rn = 1
+  UNION ALL
+  SELECT o.seq, o.supplier_id, o.item_id, o.rn, o.qty, o.price, o.has_entry, o.has_stock,
+         CASE WHEN r.has_stock AND r.qty IS NOT NULL AND r.before >= r.qty THEN r.before - r.qty ELSE r.before END
+  FROM r JOIN ord o ON o.supplier_id = r.supplier_id AND o.item_id = r.item_id AND o.rn = r.rn + 1)
+SELECT seq, supplier_id, item_id,
+       CASE WHEN qty IS NULL THEN 'invalid' WHEN NOT has_entry THEN 'not_found'
+            WHEN NOT has_stock OR before >= qty THEN 'ok' ELSE 'insufficient_stock' END AS outcome,
+       CASE WHEN qty IS NOT NULL AND has_entry AND (NOT has_stock OR before >= qty)
+            THEN CAST(price * qty AS DECIMAL(38,2)) END AS total,
+       CASE WHEN has_stock AND qty IS NOT NULL AND before >= qty THEN before - qty ELSE before END AS stock_after
+FROM r"""
+
+
+WRITE_TEXT_SQL = """
+SELECT store_id, rtrim(rtrim(CAST(cash AS VARCHAR), '0'), '.') AS text FROM stores"""
+
+
 def floored_balance(log: DataFrame, start: int = 100) -> DataFrame:
     """Balance per account from ``start``, lowered by each amount, never below 0.
 

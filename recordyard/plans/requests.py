@@ -166,6 +166,10 @@ def assign_sequence_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consecutive_ids(calls(spark, tables_dir).select("seq"), "seq", "row_id")
 
 
+ASSIGN_SEQUENCE_IDS_SQL = """
+SELECT seq, row_number() OVER (ORDER BY seq) AS row_id FROM (SELECT DISTINCT seq FROM requests)"""
+
+
 CREATE_ROUTES = tuple(f"{t}.create" for t in CHAT_TABLES)
 
 
