@@ -242,6 +242,31 @@ def store_purchase(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return done.select("seq", "store_id", "outcome", "cost", "cash_after")
 
 
+# Reference SQL: each store's purchases replayed one by one by recursion.
+STORE_PURCHASE_SQL = """
+WITH RECURSIVE
+ops AS (SELECT o.seq, o.store_id, o.qty, o.price, o.margin, s.cash AS opening, s.store_id IS NOT NULL AS known,
+               o.qty IS NOT NULL AND o.price IS NOT NULL AND o.margin IS NOT NULL AS valid,
+               row_number() OVER (PARTITION BY o.store_id ORDER BY o.seq) AS rn
+        FROM (SELECT DISTINCT seq, store_id, qty, price, margin FROM store_ops WHERE op = 'buy') o
+        LEFT JOIN stores s ON o.store_id = s.store_id),
+r AS (
+  SELECT seq, store_id, rn, qty, price, known, valid, CAST(opening AS DECIMAL(38,6)) AS before FROM ops WHERE rn = 1
+  UNION ALL
+  SELECT o.seq, o.store_id, o.rn, o.qty, o.price, o.known, o.valid,
+         CAST(CASE WHEN r.valid AND r.known AND r.price * r.qty <= r.before THEN r.before - r.price * r.qty
+                   ELSE r.before END AS DECIMAL(38,6))
+  FROM r JOIN ops o ON o.store_id = r.store_id AND o.rn = r.rn + 1)
+SELECT seq, store_id,
+       CASE WHEN NOT valid THEN 'invalid' WHEN NOT known THEN 'no_store'
+            WHEN price * qty > before THEN 'insufficient_cash' ELSE 'ok' END AS outcome,
+       CASE WHEN valid THEN CAST(price * qty AS DECIMAL(38,2)) END AS cost,
+       CAST(CASE WHEN NOT known THEN NULL
+                 WHEN valid AND price * qty <= before THEN before - price * qty ELSE before END AS DECIMAL(38,6))
+         AS cash_after
+FROM r"""
+
+
 def store_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales against opening lots and cash, in seq order per store."""
     events = inv.store_events(load(spark, tables_dir, "stores"), load(spark, tables_dir, "store_items"),

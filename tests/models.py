@@ -220,3 +220,31 @@ def apply_changes(table_rows, calls, table):
                 current[target][k] = obj[k]
         out[c["seq"]] = ("applied", None)
     return out, current
+
+
+def store_sales(stores, lots, ops):
+    """Sales only, against opening cash and each item's first opening lot."""
+    cash = {s["store_id"]: s["cash"] for s in stores}
+    first = {}
+    for lot in sorted(lots, key=lambda x: x["seq"]):
+        first.setdefault((lot["store_id"], lot["item_id"]), dict(lot))
+    out = {}
+    sells = [o for o in distinct_by(ops, "seq") if o["op"] == "sell"]
+    for op in sorted(sells, key=lambda x: x["seq"]):
+        sid, qty = op["store_id"], op["qty"]
+        lot = first.get((sid, op["item_id"]))
+        revenue = Decimal(0)
+        if lot is None:
+            res = "not_found"
+        elif qty is None:
+            res = "invalid"
+        elif lot["stock"] < qty:
+            res = "insufficient_stock"
+        else:
+            lot["stock"] -= qty
+            revenue = lot["price"] * lot["margin"] * qty
+            if sid in cash:
+                cash[sid] += revenue
+            res = "ok"
+        out[op["seq"]] = (res, revenue, cash.get(sid), lot["stock"] if lot is not None else None)
+    return out

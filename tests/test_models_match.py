@@ -92,3 +92,18 @@ def test_store_revenue_by_day_matches_replay(spark, sf001, out_dir):
     assert got.keys() == want.keys()
     for k, (n, total) in want.items():
         assert got[k][0] == n and abs(got[k][1] - total) < Decimal("0.000001"), k
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_sale_matches_replay(spark, folder):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = _by_seq(inventory.store_sale(spark, root), "outcome", "revenue", "cash_after", "stock_after")
+    want = models.store_sales(models.rows(root, "stores"), models.rows(root, "store_items"),
+                              models.rows(root, "store_ops"))
+    assert got.keys() == want.keys()
+    for k, (o, rev, cash, stock) in want.items():
+        go, grev, gcash, gstock = got[k]
+        assert (go, gstock) == (o, stock), (k, got[k], want[k])
+        assert Decimal(grev) == rev and (gcash is None) == (cash is None)
+        assert cash is None or Decimal(gcash) == cash
