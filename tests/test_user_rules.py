@@ -83,3 +83,36 @@ def test_rule_matches_reading(spark, scale, field, job, rule):
     stored = models.rows(folder, "users")
     want = {u["_id"]: (rule(u[field]), rule(u[field]) is None) for u in stored}
     assert got == want
+
+
+def _first_holders(stored):
+    first = {}
+    for u in sorted((u for u in stored if u["email"] is not None), key=lambda u: (u["created_at"], u["_id"])):
+        first.setdefault(u["email"], u["_id"])
+    return first
+
+
+def split_error(u, first):
+    for f in ("name", "email", "password", "created_at", "active"):
+        if u[f] is None or (f in ("name", "email", "password") and u[f] == ""):
+            return f"{f}.required"
+    for code in (email_error(u["email"]), name_error(u["name"]), password_error(u["password"])):
+        if code:
+            return code
+    for f, n in (("name", 50), ("email", 50), ("password", 255)):
+        if len(u[f]) > n:
+            return f"{f}.max"
+    return "email.unique" if first[u["email"]] != u["_id"] else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_users_matches_reading(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {r["_id"]: (r["status"], r["error_code"]) for r in users.split_users_by_rules(spark, folder).collect()}
+    stored = models.rows(folder, "users")
+    first = _first_holders(stored)
+    want = {}
+    for u in stored:
+        code = split_error(u, first)
+        want[u["_id"]] = ("accepted" if code is None else "rejected", code)
+    assert got == want
