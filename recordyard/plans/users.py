@@ -240,3 +240,69 @@ def migrate_users(current: DataFrame, v1: DataFrame, sql_rows: DataFrame,
     if rejected_dir:
         judged.filter(F.col("reason").isNotNull()).drop("password").write.parquet(rejected_dir)
     return judged.filter(F.col("reason").isNull()).drop("reason")
+
+
+# -- the SQL-shaped users table -----------------------------------------------
+
+USERS_SQL_DDL = """
+CREATE TABLE {table} (
+  id BIGINT NOT NULL,
+  name VARCHAR(50) NOT NULL,
+  email VARCHAR(50) NOT NULL,
+  password VARCHAR(255) NOT NULL,
+  active BOOLEAN NOT NULL DEFAULT true,
+  created_at TIMESTAMP_NTZ NOT NULL DEFAULT CAST(current_timestamp() AS TIMESTAMP_NTZ),
+  modified_at TIMESTAMP_NTZ
+) USING parquet LOCATION '{location}'"""
+
+
+def create_users_sql_table(spark: SparkSession, tables_dir: str, table: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Create the SQL-shaped users table (integer key, length limits,
+    defaults) and fill it from the stored users.
+
+    Rows missing a required field, over a length limit, or not the first
+    holder of their email are written to ``rejected/`` with their reason and
+    left out, since the table's limits would abort the whole insert. The
+    others get consecutive ids in (created_at, _id) order; a null ``active``
+    is left out of the insert so the column default fills it.
+    """
+    import uuid
+
+    from recordyard.functions.ids import consecutive_ids
+    out_dir = out_dir or run_folder(spark, "create_table")
+    table = table or f"users_sql_{uuid.uuid4().hex[:12]}"
+    spark.sql(USERS_SQL_DDL.format(table=table, location=f"{out_dir}/table"))
+    missing = rules.missing_fields(("name", "email", "password"))
+    lengths = rules.length_violations()
+    checked = validation.first_holders(_users(spark, tables_dir), "email", ["created_at", "_id"], "_id")
+    reason = validation.first_error(F.get(missing, 0), F.get(lengths, 0),
+                                    F.when(F.col("_id") != F.col("first_id"), F.lit("email.unique")))
+    checked.withColumn("reason", reason).drop("first_id").write.parquet(f"{out_dir}/checked")
+    checked = spark.read.parquet(f"{out_dir}/checked")
+    checked.filter(F.col("reason").isNotNull()).drop("password").write.parquet(f"{out_dir}/rejected")
+    fit = checked.filter(F.col("reason").isNull()).withColumn("_order", F.struct("created_at", "_id"))
+    numbered = consecutive_ids(fit, "_order", "id").select(
+        "id", "name", "email", "password", "active",
+        F.coalesce(F.col("created_at").cast("timestamp_ntz"),
+                   F.current_timestamp().cast("timestamp_ntz")).alias("created_at"),
+        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"))
+    view = f"{table}_input"
+    numbered.createOrReplaceTempView(view)
+    spark.sql(f"INSERT INTO {table} SELECT * FROM {view} WHERE active IS NOT NULL")
+    spark.sql(f"INSERT INTO {table} (id, name, email, password, created_at, modified_at) "
+              f"SELECT id, name, email, password, created_at, modified_at FROM {view} WHERE active IS NULL")
+    spark.catalog.dropTempView(view)
+    return spark.table(table)
+
+
+CREATE_TABLE_SQL = """
+WITH firsts AS (SELECT email, arg_min(_id, (created_at, _id)) AS first_id FROM users
+                WHERE email IS NOT NULL GROUP BY email),
+fit AS (SELECT u.* FROM users u JOIN firsts f ON u.email = f.email AND u._id = f.first_id
+        WHERE coalesce(u.name, '') <> '' AND coalesce(u.email, '') <> '' AND coalesce(u.password, '') <> ''
+          AND length(u.name) <= 50 AND length(u.email) <= 50 AND length(u.password) <= 255)
+SELECT row_number() OVER (ORDER BY created_at, _id) AS id, name, email, password,
+       coalesce(active, true) AS active, CAST(created_at AS TIMESTAMP) AS created_at,
+       CAST(modified_at AS TIMESTAMP) AS modified_at
+FROM fit"""
