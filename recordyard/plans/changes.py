@@ -88,6 +88,72 @@ def apply_message_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 # -- email uniqueness across a sequence of user calls --------------------------
 
+def apply_action(spark: SparkSession, tables_dir: str, table: str, action: str,
+                 out_dir: str | None = None) -> DataFrame:
+    """Apply only one kind of call ('create', 'update' or 'delete') for one
+    chat table, in call order against the stored table; writes the new
+    snapshot and the rejected calls like the full change jobs."""
+    out_dir = out_dir or run_folder(spark, f"{table}_{action}")
+    return apply_changes(load(spark, tables_dir, table, distinct=True),
+                         calls(spark, tables_dir, f"{table}.{action}"), ch.SPECS[table],
+                         chat_ids(spark, tables_dir), out_dir)
+
+
+def workspaces_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add workspaces from the log's create calls; the image is optional."""
+    return apply_action(spark, tables_dir, "workspaces", "create", out_dir)
+
+
+def channels_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add channels; the workspace named by workspace_id need not exist."""
+    return apply_action(spark, tables_dir, "channels", "create", out_dir)
+
+
+def members_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add memberships; role defaults to 'user' and repeated pairs are allowed."""
+    return apply_action(spark, tables_dir, "members", "create", out_dir)
+
+
+def messages_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add messages."""
+    return apply_action(spark, tables_dir, "messages", "create", out_dir)
+
+
+def workspaces_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patch workspaces in call order; fields left out keep their value."""
+    return apply_action(spark, tables_dir, "workspaces", "update", out_dir)
+
+
+def channels_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patch channels in call order."""
+    return apply_action(spark, tables_dir, "channels", "update", out_dir)
+
+
+def members_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patch memberships in call order."""
+    return apply_action(spark, tables_dir, "members", "update", out_dir)
+
+
+def messages_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patch messages in call order."""
+    return apply_action(spark, tables_dir, "messages", "update", out_dir)
+
+
+def channels_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove channels; their messages stay."""
+    return apply_action(spark, tables_dir, "channels", "delete", out_dir)
+
+
+def members_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove memberships; their messages stay."""
+    return apply_action(spark, tables_dir, "members", "delete", out_dir)
+
+
+def messages_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove messages."""
+    return apply_action(spark, tables_dir, "messages", "delete", out_dir)
+
+
 # Sequence number standing for 'before every call' (stored emails); times 4
 # it still fits a BIGINT.
 _BEFORE_ALL = -(1 << 59)

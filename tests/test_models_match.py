@@ -107,3 +107,17 @@ def test_store_sale_matches_replay(spark, folder):
         assert (go, gstock) == (o, stock), (k, got[k], want[k])
         assert Decimal(grev) == rev and (gcash is None) == (cash is None)
         assert cash is None or Decimal(gcash) == cash
+
+
+@pytest.mark.parametrize("key", ["workspaces_insert", "channels_insert", "members_insert", "messages_insert",
+                                 "workspaces_update", "channels_update", "members_update", "messages_update",
+                                 "channels_delete", "members_delete", "messages_delete"])
+def test_single_action_jobs_match_replay(spark, sf001, out_dir, key):
+    table, kind = key.split("_")
+    action = {"insert": "create", "update": "update", "delete": "delete"}[kind]
+    got = _by_seq(getattr(changes, key)(spark, sf001, out_dir), "outcome", "error_code")
+    calls = [r for r in models.rows(sf001, "requests") if r["route"] == f"{table}.{action}"]
+    stored = models.distinct_by(models.rows(sf001, table), "_id")
+    want, final = models.apply_changes(stored, calls, table)
+    assert got == want
+    assert spark.read.parquet(f"{out_dir}/snapshot").count() == len(final)
