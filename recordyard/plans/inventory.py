@@ -267,11 +267,24 @@ SELECT seq, store_id,
 FROM r"""
 
 
-def store_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales against opening lots and cash, in seq order per store."""
-    events = inv.store_events(load(spark, tables_dir, "stores"), load(spark, tables_dir, "store_items"),
-                              _ops(spark, tables_dir, "sell"))
-    return folds.sorted_fold(events, ["store_id"], ["kind", "seq"], inv.SaleReplay, inv.SALE_SCHEMA)
+def store_sale(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales against opening lots and cash, in seq order per store.
+
+    A sale's outcome depends only on its item's first lot, so the sales are
+    folded per (store, item), spreading a busy store over its items; the
+    cash after each sale is the opening cash plus the running sum of the
+    store's revenue, computed in seq-range chunks."""
+    out_dir = out_dir or run_folder(spark, "store_sale")
+    events = inv.store_events(None, load(spark, tables_dir, "store_items"), _ops(spark, tables_dir, "sell"))
+    (folds.sorted_fold(events, ["store_id", "item_id"], ["kind", "seq"], inv.ItemSaleReplay,
+                       inv.ITEM_SALE_SCHEMA).write.parquet(f"{out_dir}/sales"))
+    sales = spark.read.parquet(f"{out_dir}/sales")
+    earned = folds.running_sum(sales, ["store_id"], "seq", F.col("revenue"), "_earned")
+    cash = load(spark, tables_dir, "stores").select("store_id", "cash")
+    return (earned.join(cash, "store_id", "left")
+            .select("seq", "store_id", "item_id", "outcome", "revenue",
+                    (F.col("cash") + F.col("_earned")).cast("decimal(38,6)").alias("cash_after"),
+                    "stock_after"))
 
 
 def supplier_fulfil(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
