@@ -340,12 +340,20 @@ def floored_balance(log: DataFrame, start: int = 100) -> DataFrame:
 
 # -- lists and labels ---------------------------------------------------------------
 
-def nest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each store with its opening lots as a list ordered by seq."""
+def nest_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each store with its opening lots as a list ordered by seq.
+
+    Writes the nested stores to ``out_dir/stores`` and the lists unnested
+    again to ``out_dir/lots`` (one row per listed lot, as stored), and
+    returns the nested stores read back."""
+    out_dir = out_dir or run_folder(spark, "nest_items")
     stores = load(spark, tables_dir, "stores")
     lots = load(spark, tables_dir, "store_items")
-    return aggregates.nest(stores, lots, "store_id", "seq", LOT_FIELDS, "items").select(
-        "store_id", "name", "cash", "items")
+    aggregates.nest(stores, lots, "store_id", "seq", LOT_FIELDS, "items").select(
+        "store_id", "name", "cash", "items").write.parquet(f"{out_dir}/stores")
+    nested = spark.read.parquet(f"{out_dir}/stores")
+    unnest_items(nested).write.parquet(f"{out_dir}/lots")
+    return nested
 
 
 NEST_ITEMS_SQL = """

@@ -29,15 +29,18 @@ def _progress_path(root: str) -> str:
     return f"{root}/progress"
 
 
+def _exists(path: str) -> bool:
+    from pyarrow import fs as pafs
+    filesystem, base = pafs.FileSystem.from_uri(path)
+    return filesystem.get_file_info(base).type != pafs.FileType.NotFound
+
+
 def progress(spark: SparkSession, root: str) -> DataFrame:
     """All committed progress records (empty before the first commit)."""
-    try:
-        return (spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true")
-                .parquet(_progress_path(root)))
-    except Exception as err:  # the folder does not exist before the first commit
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    path = _progress_path(root)
+    if not _exists(path):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
+    return spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def latest_before(spark: SparkSession, root: str, batch_id: int) -> dict | None:

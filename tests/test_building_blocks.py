@@ -78,3 +78,16 @@ def test_running_sum_over_chunks(spark):
         acc[k] = acc.get(k, 0) + v
         want[s] = acc[k]
     assert got == want
+
+
+def test_nest_items_round_trip(spark):
+    from recordyard.plans import inventory
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    nested = inventory.nest_items(spark, folder, out)
+    lots = spark.read.parquet(f"{folder}/store_items.parquet")
+    stores = spark.read.parquet(f"{folder}/stores.parquet").select("store_id")
+    listed = lots.join(stores, "store_id", "left_semi").select(*lots.columns)
+    back = spark.read.parquet(f"{out}/lots").select(*lots.columns)
+    assert sorted(back.collect()) == sorted(listed.collect())
+    assert nested.count() == stores.count()
