@@ -109,3 +109,35 @@ def floored_balance(df: DataFrame, key_cols: list[str], order_col: str, amount:
     return (d.join(chunks.select(*key_cols, "_chunk", "_offset", "_prior_max"), [*key_cols, "_chunk"])
             .withColumn(out_col, (F.greatest(F.lit(start), big_t) - t).cast("bigint"))
             .drop("_chunk", "_u", "_umax", "_offset", "_prior_max"))
+
+
+def running_last(df: DataFrame, key_cols: list[str], order_col: str, values: dict[str, tuple[Column, bool]],
+                 width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Add, for each ``out_col -> (value, include_current)``, the last
+    non-null ``value`` per key in ``order_col`` order, up to the current row
+    (``include_current``) or up to the row before it.
+
+    "Last non-null" is associative, so it is scanned like a running sum:
+    a window per (key, seq-range chunk), the last non-null value of each
+    chunk carried over a small window on the chunk table, and the two
+    combined with one join for all columns. A hot key's rows are spread over
+    its chunks.
+    """
+    names = list(values)
+    d = _chunked(df, order_col, width)
+    for i, name in enumerate(names):
+        d = d.withColumn(f"_lv{i}", values[name][0])
+    upto = Window.partitionBy(*key_cols, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    prior = upto.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.select("*", *[F.last(f"_lv{i}", True).over(upto if values[n][1] else prior).alias(f"_local{i}")
+                        for i, n in enumerate(names)])
+    chunks = d.groupBy(*key_cols, "_chunk").agg(
+        *[F.max_by(f"_lv{i}", F.when(F.col(f"_lv{i}").isNotNull(), F.col(order_col))).alias(f"_tail{i}")
+          for i in range(len(names))])
+    before = Window.partitionBy(*key_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(*key_cols, "_chunk",
+                           *[F.last(f"_tail{i}", True).over(before).alias(f"_carry{i}") for i in range(len(names))])
+    out = d.join(chunks, [*key_cols, "_chunk"])
+    out = out.select("*", *[F.coalesce(F.col(f"_local{i}"), F.col(f"_carry{i}")).alias(n)
+                            for i, n in enumerate(names)])
+    return out.drop("_chunk", *[f"_{p}{i}" for p in ("lv", "local", "carry") for i in range(len(names))])

@@ -9,7 +9,7 @@ table as it was before the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordyard.functions import jsonbody as J
@@ -214,9 +214,11 @@ def _decide(claims: DataFrame, decided: DataFrame, deletes: DataFrame, initial:
     marks = (initial.select("seq", "user", "email", F.lit(False).alias("_end"))
              .unionByName(accepted.withColumn("_end", F.lit(False)))
              .unionByName(deletes.select("seq", "user", F.lit(None).cast("string").alias("email"), F.lit(True).alias("_end"))))
-    w = Window.partitionBy("user").orderBy("seq")
-    spans = (marks.withColumn("_until", F.lead("seq").over(w))
-             .filter(~F.col("_end") & F.col("email").isNotNull()))
+    # The next mark of the same user, as a chunked scan in reverse seq order
+    # (a user with very many changes is spread over chunks).
+    marks = marks.withColumn("_rev", -F.col("seq"))
+    spans = (folds.running_last(marks, ["user"], "_rev", {"_until": (F.col("seq"), False)})
+             .drop("_rev").filter(~F.col("_end") & F.col("email").isNotNull()))
     # Holder counts per email over time: +1 where a span starts, -1 where it
     # ends, probes at each claim; ties on seq order end, probe, start.
     starts = spans.select("email", (F.col("seq") * 4 + 2).alias("_o"), F.lit(1).alias("_d"),
@@ -243,8 +245,9 @@ def _judge(claims, holders, accepted, initial, deletes):
                .unionByName(claims.select("seq", "user", F.lit(None).cast("string").alias("email"),
                                           F.lit(True).alias("_probe"))))
     # A probe sorts before the claim at its own seq: it sees the email before it.
-    w = Window.partitionBy("user").orderBy("seq", F.desc("_probe")).rowsBetween(Window.unboundedPreceding, -1)
-    history = history.withColumn("_current", F.last(F.when(~F.col("_probe"), F.struct("email")), True).over(w))
+    history = history.withColumn("_ord", F.col("seq") * 2 + F.when(F.col("_probe"), 0).otherwise(1))
+    history = folds.running_last(history, ["user"], "_ord",
+                                 {"_current": (F.when(~F.col("_probe"), F.struct("email")), False)})
     current = history.filter("_probe").select("seq", F.col("_current.email").alias("_own"))
     j = claims.join(holders, "seq", "left").join(current, "seq", "left")
     ok = (F.col("email").isNull() | F.coalesce(F.col("_own") == F.col("email"), F.lit(False))
@@ -299,13 +302,19 @@ def users_update(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     clash = (p.filter(F.col("set_email")).join(holders, F.col("val_email") == F.col("_e"))
              .filter(F.col("_holder") != F.col("target_id")).select("seq").distinct())
     p = p.join(clash, "seq", "left_anti")
-    w_before = Window.partitionBy("target_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy("target_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    cols = ["seq", F.col("target_id").alias("_id")]
-    for c in ("name", "email", "active", "password"):
+    # Per field, the value before and after each patch is the last setter's
+    # value so far (a struct, so a patch setting null is told apart from
+    # one leaving the field out), scanned in seq-range chunks per target.
+    fields = ("name", "email", "active", "password")
+    scans = {}
+    for c in fields:
         setter = F.when(F.col(f"set_{c}"), F.struct(F.col(f"val_{c}").alias("v")))
-        before = F.last(setter, True).over(w_before)
-        upto = F.last(setter, True).over(w_upto)
+        scans[f"_before_{c}"] = (setter, False)
+        scans[f"_upto_{c}"] = (setter, True)
+    p = folds.running_last(p, ["target_id"], "seq", scans)
+    cols = ["seq", F.col("target_id").alias("_id")]
+    for c in fields:
+        before, upto = F.col(f"_before_{c}"), F.col(f"_upto_{c}")
         cols.append(F.when(before.isNotNull(), before["v"]).otherwise(F.col(f"old0_{c}")).alias(f"old_{c}"))
         cols.append(F.when(upto.isNotNull(), upto["v"]).otherwise(F.col(f"old0_{c}")).alias(f"new_{c}"))
     applied = p.select(*cols)

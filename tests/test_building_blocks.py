@@ -91,3 +91,21 @@ def test_nest_items_round_trip(spark):
     back = spark.read.parquet(f"{out}/lots").select(*lots.columns)
     assert sorted(back.collect()) == sorted(listed.collect())
     assert nested.count() == stores.count()
+
+
+def test_running_last_over_chunks(spark):
+    from pyspark.sql import functions as F
+    rnd = random.Random(5)
+    rows = [(s, s % 2, rnd.choice([None, None, rnd.randint(0, 9)])) for s in range(1, 300)]
+    df = spark.createDataFrame(rows, "seq bigint, k bigint, v bigint")
+    for include in (True, False):
+        got = {r["seq"]: r["out"] for r in folds.running_last(
+            df, ["k"], "seq", {"out": (F.col("v"), include)}, width=8).collect()}
+        want, last = {}, {}
+        for s, k, v in rows:
+            if include and v is not None:
+                last[k] = v
+            want[s] = last.get(k)
+            if not include and v is not None:
+                last[k] = v
+        assert got == want
