@@ -121,3 +121,31 @@ def test_single_action_jobs_match_replay(spark, sf001, out_dir, key):
     want, final = models.apply_changes(stored, calls, table)
     assert got == want
     assert spark.read.parquet(f"{out_dir}/snapshot").count() == len(final)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_users_insert_matches_reading(spark, folder, out_dir):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r["seq"]: (r["status"], r["error_code"], r["new_id"] is not None)
+           for r in changes.users_insert(spark, root, out_dir).collect()}
+    held = {u["email"] for u in models.rows(root, "users") if u["email"] is not None}
+    calls = sorted((c for c in models.distinct_by(models.rows(root, "requests"), "seq")
+                    if c["route"] == "users.create"), key=lambda c: c["seq"])
+    want = {}
+    for c in calls:
+        v = models.parse_json(c["body"])
+        code = None
+        if not isinstance(v, dict):
+            code = "body.malformed"
+        else:
+            for k in ("name", "email", "password"):
+                if not (isinstance(v.get(k), str) and v[k] != ""):
+                    code = f"{k}.required"
+                    break
+        if code is None and v["email"] in held:
+            code = "email.unique"
+        if code is None:
+            held.add(v["email"])
+        want[c["seq"]] = ("accepted" if code is None else "rejected", code, code is None)
+    assert got == want

@@ -2,6 +2,7 @@
 rules, on the regular and the odd table sets."""
 
 import os
+import tempfile
 
 import pytest
 
@@ -116,3 +117,46 @@ def test_split_users_matches_reading(spark, scale):
         code = split_error(u, first)
         want[u["_id"]] = ("accepted" if code is None else "rejected", code)
     assert got == want
+
+
+def _register_error(v):
+    if not isinstance(v, dict):
+        return "body.malformed"
+    for field, rule in (("email", email_error), ("name", name_error), ("password", password_error)):
+        x = v.get(field)
+        if x is None:
+            return f"{field}.required"
+        if not isinstance(x, str):
+            return f"{field}.type"
+        code = rule(x)
+        if code:
+            return code
+    if set(v) - {"email", "name", "password"}:
+        return "body.unknown_key"
+    return None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_register_users_matches_reading(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {r["seq"]: (r["status"], r["error_code"], r["email"])
+           for r in users.register_users(spark, folder, out).collect()}
+    held = {u["email"] for u in models.rows(folder, "users") if u["email"] is not None}
+    calls = sorted((c for c in models.distinct_by(models.rows(folder, "requests"), "seq")
+                    if c["route"] == "auth.register"), key=lambda c: c["seq"])
+    want, accepted = {}, 0
+    for c in calls:
+        v = models.parse_json(c["body"])
+        code = _register_error(v)
+        email = v.get("email") if isinstance(v, dict) and isinstance(v.get("email"), str) else None
+        if code is None and email in held:
+            code = "email.unique"
+        if code is None:
+            held.add(email)
+            accepted += 1
+        want[c["seq"]] = ("accepted" if code is None else "rejected", code, email)
+    assert got == want
+    snapshot = spark.read.parquet(f"{out}/users")
+    assert snapshot.count() == len(models.rows(folder, "users")) + accepted
+    assert snapshot.filter("modified_at IS NULL AND active").count() >= accepted
