@@ -109,3 +109,16 @@ def test_running_last_over_chunks(spark):
             if not include and v is not None:
                 last[k] = v
         assert got == want
+
+
+def test_scan_table_other_format_and_missing_column(spark):
+    from recordyard.sources.tables import scan_table
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up messages with no created_at field in the files
+    rows = [("a" * 24, "b" * 24, "c" * 24, "hola\n"), ("d" * 24, "b" * 24, "e" * 24, None)]
+    spark.createDataFrame(rows, "_id string, chanel_id string, sender_member_id string, content string") \
+        .write.json(f"{folder}/messages.json")
+    df = scan_table(spark, folder, "messages", fmt="json")
+    assert [f.name for f in df.schema.fields] == ["_id", "chanel_id", "sender_member_id", "content", "created_at"]
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == sorted(r + (None,) for r in rows)
