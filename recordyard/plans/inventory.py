@@ -287,6 +287,38 @@ def store_sale(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
                     "stock_after"))
 
 
+# Reference SQL: sales replayed one by one per (store, item) by recursion,
+# cash as the opening cash plus the running revenue of the store.
+STORE_SALE_SQL = """
+WITH RECURSIVE
+lot AS (SELECT store_id, item_id, arg_min_null(stock, seq) AS stock, arg_min_null(price, seq) AS price,
+               arg_min_null(margin, seq) AS margin
+        FROM store_items GROUP BY store_id, item_id),
+ops AS (SELECT o.seq, o.store_id, o.item_id, o.qty, l.price, l.margin, l.stock AS opening,
+               l.store_id IS NOT NULL AS has_lot,
+               row_number() OVER (PARTITION BY o.store_id, o.item_id ORDER BY o.seq) AS rn
+        FROM (SELECT DISTINCT seq, store_id, item_id, qty FROM store_ops WHERE op = 'sell') o
+        LEFT JOIN lot l ON o.store_id = l.store_id AND o.item_id = l.item_id),
+r AS (
+  SELECT seq, store_id, item_id, rn, qty, price, margin, has_lot, opening AS before FROM ops WHERE rn = 1
+  UNION ALL
+  SELECT o.seq, o.store_id, o.item_id, o.rn, o.qty, o.price, o.margin, o.has_lot,
+         CASE WHEN r.has_lot AND r.qty IS NOT NULL AND r.before >= r.qty THEN r.before - r.qty ELSE r.before END
+  FROM r JOIN ops o ON o.store_id = r.store_id AND o.item_id = r.item_id AND o.rn = r.rn + 1),
+s AS (
+  SELECT seq, store_id, item_id,
+         CASE WHEN NOT has_lot THEN 'not_found' WHEN qty IS NULL THEN 'invalid'
+              WHEN before < qty THEN 'insufficient_stock' ELSE 'ok' END AS outcome,
+         CAST(CASE WHEN has_lot AND qty IS NOT NULL AND before >= qty THEN price * margin * qty ELSE 0 END
+              AS DECIMAL(38,6)) AS revenue,
+         CASE WHEN has_lot AND qty IS NOT NULL AND before >= qty THEN before - qty ELSE before END AS stock_after
+  FROM r)
+SELECT s.seq, s.store_id, s.item_id, s.outcome, s.revenue,
+       CAST(st.cash + sum(s.revenue) OVER (PARTITION BY s.store_id ORDER BY s.seq) AS DECIMAL(38,6)) AS cash_after,
+       s.stock_after
+FROM s LEFT JOIN stores st ON s.store_id = st.store_id"""
+
+
 def supplier_fulfil(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill supplier orders in seq order from the first catalogue entry,
     checking and reducing stock where the entry has one. Writes the closing
