@@ -122,3 +122,9 @@ def test_scan_table_other_format_and_missing_column(spark):
     assert [f.name for f in df.schema.fields] == ["_id", "chanel_id", "sender_member_id", "content", "created_at"]
     got = sorted(tuple(r) for r in df.collect())
     assert got == sorted(r + (None,) for r in rows)
+
+
+def test_sum_of_an_empty_folder(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    row = files.sum_leading_integers(files.read_whole_texts(spark, folder)).first()
+    assert (row["n_files"], row["total"]) == (0, 0)
