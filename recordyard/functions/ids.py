@@ -27,11 +27,15 @@ def fresh_object_ids(df: DataFrame, namespace: str, keys: list[str], taken: Data
     found by a distributed join and re-hashed with the next salt, until none
     is left.
     """
-    taken_ids = taken.toDF("_taken").distinct()
+    taken_ids = taken.toDF("_taken")
     out = df.withColumn(id_col, object_id(namespace, *[F.col(k) for k in keys]))
     for salt in range(1, max_rounds + 1):
         repeated = out.groupBy(id_col).count().filter(F.col("count") > 1).select(id_col)
-        in_use = (out.select(id_col).join(taken_ids, F.col(id_col) == F.col("_taken"), "left_semi"))
+        # The existing ids are the large side: they are probed against the
+        # new ids (which Spark broadcasts when they are small), so the id
+        # columns of the tables are scanned once and never shuffled.
+        new_ids = out.select(F.col(id_col).alias("_taken"))
+        in_use = taken_ids.join(new_ids, "_taken", "left_semi").select(F.col("_taken").alias(id_col))
         clashes = repeated.unionByName(in_use).distinct()
         if clashes.limit(1).count() == 0:
             return out
