@@ -35,3 +35,10 @@ def text_or_null(c: Column) -> Column:
     """The value, or the word 'null' when it is null (as string concatenation
     in JavaScript renders it)."""
     return F.coalesce(c.cast("string"), F.lit("null"))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone:
+    whole days since the epoch, counted from the instant itself."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordyard.functions.text import utc_day
 from recordyard.operators import aggregates, reads, relations
 from recordyard.sources.tables import COPY_KEYS, distinct_records, load
 
@@ -258,7 +259,7 @@ def channel_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     exist keep their counts."""
     msgs = load(spark, tables_dir, "messages", distinct=True)
     id_second = F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("bigint"))
-    return (msgs.groupBy("chanel_id", F.to_date("created_at").alias("day"))
+    return (msgs.groupBy("chanel_id", utc_day(F.col("created_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.countDistinct("sender_member_id").alias("n_senders"),
                  F.count(F.when(F.col("created_at") < id_second, 1)).alias("n_late")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordyard.functions.text import decimal_text, text_or_null
+from recordyard.functions.text import decimal_text, text_or_null, utc_day
 from recordyard.operators import aggregates, folds
 from recordyard.operators import inventory as inv
 from recordyard.session import run_folder
@@ -193,7 +193,7 @@ def store_revenue_by_day(spark: SparkSession, tables_dir: str, out_dir: str | No
     sales = replay.filter((F.col("kind") == "op") & (F.col("op") == "sell") & (F.col("outcome") == "ok"))
     times = _ops(spark, tables_dir, "sell").select("seq", "op_time")
     return (sales.select("seq", "store_id", "revenue").join(times, "seq")
-            .groupBy("store_id", F.to_date("op_time").alias("day"))
+            .groupBy("store_id", utc_day(F.col("op_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("revenue").cast("decimal(38,6)").alias("revenue")))
 
 
