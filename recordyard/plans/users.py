@@ -282,11 +282,14 @@ def create_users_sql_table(spark: SparkSession, tables_dir: str, table: str | No
     checked = spark.read.parquet(f"{out_dir}/checked")
     checked.filter(F.col("reason").isNotNull()).drop("password").write.parquet(f"{out_dir}/rejected")
     fit = checked.filter(F.col("reason").isNull()).withColumn("_order", F.struct("created_at", "_id"))
+    def utc_wall(c):
+        # zone-less UTC time of an instant, whatever the session time zone
+        return F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz"))
+
     numbered = consecutive_ids(fit, "_order", "id").select(
         "id", "name", "email", "password", "active",
-        F.coalesce(F.col("created_at").cast("timestamp_ntz"),
-                   F.current_timestamp().cast("timestamp_ntz")).alias("created_at"),
-        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"))
+        F.coalesce(utc_wall(F.col("created_at")), utc_wall(F.current_timestamp())).alias("created_at"),
+        utc_wall(F.col("modified_at")).alias("modified_at"))
     view = f"{table}_input"
     numbered.createOrReplaceTempView(view)
     spark.sql(f"INSERT INTO {table} SELECT * FROM {view} WHERE active IS NOT NULL")
