@@ -164,6 +164,14 @@ def registration_errors(calls: DataFrame) -> DataFrame:
         err.alias("error_code"))
 
 
+def validate_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sign-up rules alone on the log's registration calls: the first
+    failure in the order malformed body, email, name, password, unknown key,
+    with no uniqueness check and nothing stored. ok is true without failure."""
+    checked = registration_errors(request_calls(spark, tables_dir, "auth.register"))
+    return checked.select("seq", "email", "error_code", F.col("error_code").isNull().alias("ok"))
+
+
 def first_claims(checked: DataFrame, existing: DataFrame, key: str = "email") -> DataFrame:
     """First-writer-wins on ``key`` for rows that passed their checks: a key
     held by any existing row, or by a passing row with a smaller seq, gives

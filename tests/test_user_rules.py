@@ -160,3 +160,15 @@ def test_register_users_matches_reading(spark, scale):
     snapshot = spark.read.parquet(f"{out}/users")
     assert snapshot.count() == len(models.rows(folder, "users")) + accepted
     assert snapshot.filter("modified_at IS NULL AND active").count() >= accepted
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validate_registration_matches_reading(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {r["seq"]: (r["error_code"], r["ok"]) for r in users.validate_registration(spark, folder).collect()}
+    calls = [c for c in models.distinct_by(models.rows(folder, "requests"), "seq") if c["route"] == "auth.register"]
+    want = {}
+    for c in calls:
+        code = _register_error(models.parse_json(c["body"]))
+        want[c["seq"]] = (code, code is None)
+    assert got == want
