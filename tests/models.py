@@ -248,3 +248,29 @@ def store_sales(stores, lots, ops):
             res = "ok"
         out[op["seq"]] = (res, revenue, cash.get(sid), lot["stock"] if lot is not None else None)
     return out
+
+
+def users_update(users, calls):
+    """Each applied user patch with the row before and after it."""
+    kinds = {"name": str, "email": str, "password": str, "active": bool}
+    current = {u["_id"]: dict(u) for u in users}
+    holders = {}
+    for u in users:
+        if u["email"] is not None:
+            holders.setdefault(u["email"], set()).add(u["_id"])
+    out = {}
+    for c in sorted(distinct_by(calls, "seq"), key=lambda c: c["seq"]):
+        v = parse_json(c["body"])
+        if not isinstance(v, dict) or c["target_id"] not in current:
+            continue
+        if any(k in v and v[k] is not None and not isinstance(v[k], t) for k, t in kinds.items()):
+            continue
+        if "email" in v and holders.get(v["email"], set()) - {c["target_id"]}:
+            continue
+        row = current[c["target_id"]]
+        old = (row["name"], row["email"], row["active"])
+        for k in kinds:
+            if k in v:
+                row[k] = v[k]
+        out[c["seq"]] = (c["target_id"], *old, row["name"], row["email"], row["active"])
+    return out, current

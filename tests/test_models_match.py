@@ -5,7 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from recordyard.plans import changes, inventory, requests
+from recordyard.plans import catalogue, changes, inventory, requests
 from tests import models
 
 
@@ -149,3 +149,54 @@ def test_users_insert_matches_reading(spark, folder, out_dir):
             held.add(v["email"])
         want[c["seq"]] = ("accepted" if code is None else "rejected", code, code is None)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_users_update_matches_replay(spark, folder, out_dir):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = _by_seq(changes.users_update(spark, root, out_dir), "_id", "old_name", "old_email", "old_active",
+                  "new_name", "new_email", "new_active")
+    calls = [r for r in models.rows(root, "requests") if r["route"] == "users.update"]
+    want, final = models.users_update(models.rows(root, "users"), calls)
+    assert got == want
+    snap = {r["_id"]: (r["name"], r["email"], r["password"], r["active"])
+            for r in spark.read.parquet(f"{out_dir}/snapshot").collect()}
+    assert snap == {k: (r["name"], r["email"], r["password"], r["active"]) for k, r in final.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_closing_lots_matches_replay(spark, folder, out_dir):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r["lot_seq"]: (r["stock"], r["closing_cash"])
+           for r in inventory.store_closing_lots(spark, root, out_dir).collect()}
+    stores = models.rows(root, "stores")
+    lots = models.rows(root, "store_items")
+    _, closing, cash = models.store_ledger(stores, lots, models.rows(root, "store_ops"))
+    owner = {lot["seq"]: lot["store_id"] for lot in lots}
+    owner.update({o["seq"]: o["store_id"] for o in models.rows(root, "store_ops")})
+    assert {k: v[0] for k, v in got.items()} == closing
+    for seq, (_, c) in got.items():
+        want = cash.get(owner[seq])
+        assert (c is None and want is None) or Decimal(c) == want
+
+
+def test_write_text_reads_back(spark, sf001, out_dir):
+    got = {r["store_id"]: r["text"] for r in inventory.write_text(spark, sf001, out_dir).collect()}
+    lines = [r["value"] for r in spark.read.text(f"{out_dir}/cash").collect()]
+    assert sorted(lines) == sorted(got.values())
+    for s in models.rows(sf001, "stores"):
+        text = got[s["store_id"]]
+        assert Decimal(text) == s["cash"] and "e" not in text.lower()
+        assert "." not in text or not text.endswith(("0", "."))
+
+
+def test_build_json_records_parse_back(spark, sf001):
+    import json
+    got = {r["id"]: json.loads(r["json"], parse_float=Decimal) for r in catalogue.build_json_records(spark, sf001).collect()}
+    for p in models.rows(sf001, "products"):
+        doc = got[p["id"]]
+        assert set(doc) == {"id", "title", "price", "stock"}
+        assert (doc["id"], doc["title"], doc["stock"]) == (p["id"], p["title"], p["stock"])
+        assert (doc["price"] is None and p["price"] is None) or Decimal(doc["price"]) == p["price"]
