@@ -123,7 +123,11 @@ def events_source(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 def start_ledger(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Start the ledger over a stream of events, appending to ``out_dir``."""
+    """Start the ledger over a stream of events, appending to ``out_dir``.
+
+    The state is split into ``spark.sql.shuffle.partitions`` partitions at
+    the first start and keeps that number for the life of the checkpoint,
+    so size the setting for the number of stores before the first run."""
     writer = (ledger_stream(events).writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
