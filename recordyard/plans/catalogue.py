@@ -30,16 +30,27 @@ def products_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PRODUCTS_ALL_SQL = "SELECT row_number() OVER (ORDER BY id) AS position, * FROM products ORDER BY id"
 
-# Lookup values used when the caller gives none: id 0 is a valid id, and a
-# missing id or a null must match nothing.
-DEFAULT_PRODUCT_IDS = (0, 1, 2, 3, 42, 100, 199, 200, 100000, None)
-
-
-def products_by_id(spark: SparkSession, tables_dir: str, ids: Iterable | DataFrame = DEFAULT_PRODUCT_IDS) -> DataFrame:
-    return reads.lookup(_products(spark, tables_dir), "id", ids)
-
-
-PRODUCTS_BY_ID_SQL = "SELECT * FROM products WHERE id IN (0, 1, 2, 3, 42, 100, 199, 200, 100000)"
+def product_id_batch(products: DataFrame) -> DataFrame:
+    """A batch of ids to look up, built from the catalogue itself so that it
+    grows with it: every stored id, each asked for twice, plus 0 (a valid
+    id), the first id above the largest, and a null, which must match
+    nothing."""
+    ids = products.select(F.col("id").alias("requested_id"))
+    edges = products.agg(F.array(F.lit(0).cast("bigint"), (F.max("id") + 1).cast("bigint"),
+                                 F.lit(None).cast("bigint")).alias("_e"))
+    return ids.unionByName(ids).unionByName(edges.select(F.explode("_e").alias("requested_id")))
+
+
+def products_by_id(spark: SparkSession, tables_dir: str, ids: Iterable | DataFrame | None = None) -> DataFrame:
+    """Products whose id is among ``ids`` (a list, or a DataFrame whose first
+    column holds the ids); by default the batch of :func:`product_id_batch`."""
+    products = _products(spark, tables_dir)
+    return reads.lookup(products, "id", product_id_batch(products) if ids is None else ids)
+
+
+PRODUCTS_BY_ID_SQL = """
+SELECT * FROM products
+WHERE id IN (SELECT id FROM products UNION ALL SELECT 0 UNION ALL SELECT max(id) + 1 FROM products)"""
 
 
 def products_by_name(spark: SparkSession, tables_dir: str, s: str = "Tv") -> DataFrame:

@@ -200,3 +200,10 @@ def test_build_json_records_parse_back(spark, sf001):
         assert set(doc) == {"id", "title", "price", "stock"}
         assert (doc["id"], doc["title"], doc["stock"]) == (p["id"], p["title"], p["stock"])
         assert (doc["price"] is None and p["price"] is None) or Decimal(doc["price"]) == p["price"]
+
+
+def test_products_by_id_with_a_list(spark, sf001):
+    stored = {p["id"] for p in models.rows(sf001, "products")}
+    asked = [0, 1, 1, 2, None, max(stored) + 5]
+    got = sorted(r["id"] for r in catalogue.products_by_id(spark, sf001, asked).collect())
+    assert got == sorted({i for i in asked if i is not None} & stored)
