@@ -281,6 +281,41 @@ def sample_gate(spark: SparkSession, tables_dir: str, p: float = 0.5, seed: int
     return distinct_records(gated, "messages")
 
 
+# Roles the service grants; any other text, after trimming and lower-casing,
+# or a missing role counts as 'other'.
+KNOWN_ROLES = ("owner", "admin", "user")
+
+
+def workspace_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workspace id named by memberships: memberships, distinct users,
+    memberships per role (trimmed and lower-cased; unknown or missing roles
+    as 'other'), and whether the workspace still exists."""
+    members = load(spark, tables_dir, "members")
+    role = F.lower(F.trim(F.col("role")))
+    counts = members.groupBy("id_workspace").agg(
+        F.count(F.lit(1)).alias("n_memberships"),
+        F.countDistinct("id_user").alias("n_users"),
+        *[F.count(F.when(role == r, 1)).alias(f"n_role_{r}") for r in KNOWN_ROLES],
+        F.count(F.when(~F.coalesce(role.isin(*KNOWN_ROLES), F.lit(False)), 1)).alias("n_role_other"))
+    ids = load(spark, tables_dir, "workspaces").select(
+        F.col("_id").alias("_wid"), F.lit(True).alias("_exists")).dropDuplicates(["_wid"])
+    return (counts.join(ids, counts["id_workspace"] == ids["_wid"], "left")
+            .withColumn("workspace_exists", F.coalesce(F.col("_exists"), F.lit(False)))
+            .drop("_wid", "_exists"))
+
+
+WORKSPACE_MEMBER_COUNTS_SQL = """
+SELECT m.id_workspace, count(*) AS n_memberships, count(DISTINCT m.id_user) AS n_users,
+       count(*) FILTER (WHERE lower(trim(m.role)) = 'owner') AS n_role_owner,
+       count(*) FILTER (WHERE lower(trim(m.role)) = 'admin') AS n_role_admin,
+       count(*) FILTER (WHERE lower(trim(m.role)) = 'user') AS n_role_user,
+       count(*) FILTER (WHERE m.role IS NULL OR lower(trim(m.role)) NOT IN ('owner', 'admin', 'user'))
+         AS n_role_other,
+       bool_or(w._id IS NOT NULL) AS workspace_exists
+FROM members m LEFT JOIN (SELECT DISTINCT _id FROM workspaces) w ON m.id_workspace = w._id
+GROUP BY m.id_workspace"""
+
+
 def sample_gate_sql(p: float = 0.5, seed: int = 42) -> str:
     """The gate in SQL: the same md5-based draw, over distinct messages."""
     return f"""
