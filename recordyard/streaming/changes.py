@@ -71,7 +71,8 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, s
     outcomes.select(*OUTCOME_COLS).write.parquet(f"{root}/outcomes/{attempt}")
     max_seq = calls.agg(F.max("seq")).first()[0]
     seqs = [s for s in (last_seq, max_seq) if s is not None]
-    batches.commit(spark, root, batch_id, attempt, max(seqs) if seqs else None, {"snapshots": after})
+    batches.commit(spark, root, batch_id, attempt, max(seqs) if seqs else None,
+                   {"snapshots": after, "touched": sorted(touched)})
 
 
 def start_changes(requests: DataFrame, root: str, initial: dict[str, str], checkpoint: str,
@@ -94,3 +95,19 @@ def current_snapshot(spark: SparkSession, root: str, table: str, initial: dict[s
     prev = batches.latest_before(spark, root, 1 << 62)
     snap = prev["info"]["snapshots"][table] if prev else {"path": initial[table], "initial": True}
     return _snapshot(spark, snap["path"], table, snap["initial"])
+
+
+REJECTED_SCHEMA = ("seq bigint, received_at timestamp, route string, target_id string, body string, "
+                   "error_code string")
+
+
+def rejected_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The side sink: every rejected call of the committed micro-batches,
+    across the five tables, with its error code."""
+    import json
+    paths = [f"{root}/work/{r['attempt']}/{t}/rejected"
+             for r in batches.progress(spark, root).select("attempt", "info").collect()
+             for t in json.loads(r["info"]).get("touched", [])]
+    if not paths:
+        return spark.createDataFrame([], REJECTED_SCHEMA)
+    return spark.read.schema(REJECTED_SCHEMA).parquet(*paths)
