@@ -12,6 +12,8 @@ without calls in a batch is carried forward without being rewritten.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,7 +106,6 @@ REJECTED_SCHEMA = ("seq bigint, received_at timestamp, route string, target_id s
 def rejected_calls(spark: SparkSession, root: str) -> DataFrame:
     """The side sink: every rejected call of the committed micro-batches,
     across the five tables, with its error code."""
-    import json
     paths = [f"{root}/work/{r['attempt']}/{t}/rejected"
              for r in batches.progress(spark, root).select("attempt", "info").collect()
              for t in json.loads(r["info"]).get("touched", [])]
