@@ -27,8 +27,10 @@ def fresh_object_ids(df: DataFrame, namespace: str, keys: list[str], taken: Data
     found by a distributed join and re-hashed with the next salt, until none
     is left.
     """
-    taken_ids = taken.toDF("_taken")
     out = df.withColumn(id_col, object_id(namespace, *[F.col(k) for k in keys]))
+    if df.limit(1).count() == 0:
+        return out  # nothing to number: the stored ids need not be read
+    taken_ids = taken.toDF("_taken")
     for salt in range(1, max_rounds + 1):
         repeated = out.groupBy(id_col).count().filter(F.col("count") > 1).select(id_col)
         # The existing ids are the large side: they are probed against the
