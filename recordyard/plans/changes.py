@@ -186,6 +186,8 @@ def resolve_unique_emails(outcomes: DataFrame, users: DataFrame, work_dir: str)
     initial = users.select(F.lit(_BEFORE_ALL).alias("seq"), F.col("_id").alias("user"), F.col("email"))
     claims.write.parquet(f"{work_dir}/claims")
     claims = spark.read.parquet(f"{work_dir}/claims")
+    if claims.limit(1).count() == 0:
+        return outcomes  # no call claims an email: nothing can clash
     decided = claims.select("seq", F.lit(True).alias("ok"))
     rounds = 0
     while True:
