@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -15,6 +16,10 @@ def spark():
     s = build_session("local[4]", shuffle_partitions=4)
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # The Python workers import the package too, whatever folder pytest runs from.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    s.sparkContext.addPyFile(shutil.make_archive(f"{folder}/recordyard", "zip", root, "recordyard"))
     yield s
 
 
