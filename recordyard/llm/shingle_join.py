@@ -28,6 +28,7 @@ from recordyard.llm.training import hashed_sample
 from recordyard.llm.words import spaced_words, text_function
 from recordyard.session import run_folder
 
+_MOST_SENT = 1_000_000  # document keys that may go to every executor
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -83,6 +84,8 @@ def _similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int, fo
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    if named.count() <= _MOST_SENT:
+        named = F.broadcast(named)  # spares a shuffle of all texts
     every = text_function("array<long>", lambda: lambda text: shingles(text, size))
     (documents.join(named, "id", "left_semi").select("id", every("text").alias("set"))
      .write.parquet(f"{folder}/sets"))
@@ -131,8 +134,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         """Whether documents that met ``count`` times in their first shingles can reach T.
         The one whose first shingles end earlier has shown all it shares up to there."""
         least = _needed(percent, F.col(n), F.col(m))
-        return (F.col(n) - F.ceil(percent * F.col(n) / F.lit(100)) + 1 - F.col("count") <= F.col(n) - least) | (
-            F.col(m) - F.ceil(percent * F.col(m) / F.lit(100)) + 1 - F.col("count") <= F.col(m) - least)
+
+        def not_shared(count: str) -> Column:
+            return F.col(count) - F.ceil(percent * F.col(count) / F.lit(100)) + 1 - F.col("count")
+
+        return ((F.least(n, m) >= least)
+                & ((not_shared(n) <= F.col(n) - least) | (not_shared(m) <= F.col(m) - least)))
 
     heads = (met.groupBy(F.col("head.id").alias("a"), F.col("id").alias("b"), F.col("head.n").alias("n"),
                          F.col("n").alias("m")).count().filter(able("n", "m")).select("a", "b"))
