@@ -113,7 +113,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     documents = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     every = text_function("array<long>", lambda: lambda t: shingles(t, size))
     often = (hashed_sample(documents, "id", sample_rows).select(F.explode(every("text")).alias("shingle"))
-             .groupBy("shingle").count().filter("count > 3").select("shingle").toArrow()["shingle"])
+             .groupBy("shingle").count().filter("count > 1").select("shingle").toArrow()["shingle"])
     frequent = spark.sparkContext.broadcast(np.sort(often.to_numpy()))
     first = text_function("n long, content string, first array<long>",
                           lambda: _first_shingles(size, percent, frequent.value))
@@ -124,22 +124,22 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     whole = first_of.filter("n > 0 and id is not null")
     smallest = whole.groupBy("content").agg(F.min("id").alias("same"))
     alone = whole.join(smallest.select(F.col("same").alias("id")), "id", "left_semi")
-    lists = alone.select("id", F.col("n").cast("int").alias("n"), F.explode("first").alias("shingle"))
+    lists = alone.select("id", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("rank", "shingle"))
     up_to_here = Window.partitionBy("shingle").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    (lists.withColumn("head", F.first(F.struct("id", "n")).over(up_to_here)).filter("id != head.id")
+    (lists.withColumn("head", F.first(F.struct("id", "n", "rank")).over(up_to_here)).filter("id != head.id")
      .write.parquet(f"{folder}/met"))
     met = spark.read.parquet(f"{folder}/met")
 
+    def unmatched(n: str) -> Column:
+        """How many of a document's first shingles are not among those it shares."""
+        return F.col(n) - F.ceil(percent * F.col(n) / F.lit(100)) + 1 - F.col("count")
+
     def able(n: str, m: str) -> Column:
         """Whether documents that met ``count`` times in their first shingles can reach T.
         The one whose first shingles end earlier has shown all it shares up to there."""
         least = _needed(percent, F.col(n), F.col(m))
-
-        def not_shared(count: str) -> Column:
-            return F.col(count) - F.ceil(percent * F.col(count) / F.lit(100)) + 1 - F.col("count")
-
-        return ((F.least(n, m) >= least)
-                & ((not_shared(n) <= F.col(n) - least) | (not_shared(m) <= F.col(m) - least)))
+        return ((F.least(n, m) >= least) & ((unmatched(n) <= F.col(n) - least)
+                                            | (unmatched(m) <= F.col(m) - least)))
 
     heads = (met.groupBy(F.col("head.id").alias("a"), F.col("id").alias("b"), F.col("head.n").alias("n"),
                          F.col("n").alias("m")).count().filter(able("n", "m")).select("a", "b"))
@@ -147,16 +147,22 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     groups = connected_components(links)
 
     # Members of lists that hold more than one group, and then pairs across groups.
-    members = (met.select("shingle", "id", "n").union(met.select("shingle", "head.id", "head.n").distinct())
-               .join(groups.withColumnRenamed("node", "id"), "id", "left")
+    # The first shingle that two similar sets share has a low rank in both, so the first
+    # one that a document shares with anyone rules out partners that need a lower rank.
+    every = (met.select("shingle", "id", "n", "rank")
+             .union(met.select("shingle", "head.id", "head.n", "head.rank").distinct()))
+    lead = every.groupBy("id").agg(F.min("rank").alias("lead"))
+    members = (every.drop("rank").join(lead, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
-    mixed = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .filter("low != high").select("shingle")
+    mixed = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low != high").select("shingle"))
     members = members.join(mixed, "shingle", "left_semi")
     other = members.toDF(*(f"other_{c}" for c in members.columns))
+    least = _needed(percent, F.col("n"), F.col("other_n"))
     across = (members.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("id") < F.col("other_id"))
                            & (F.col("component") != F.col("other_component"))
-                           & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent))
+                           & (F.col("lead") <= F.col("n") - least)
+                           & (F.col("other_lead") <= F.col("other_n") - least))
               .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"), "n", F.col("other_n").alias("m")).count()
               .filter(able("n", "m")).select("a", "b"))
     links = links.union(_similar(across, documents, size, percent, f"{folder}/across"))
