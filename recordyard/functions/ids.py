@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordyard.session import run_folder
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -55,22 +57,25 @@ def consecutive_ids(df: DataFrame, order_col: str, id_col: str = "row_id",
     """Number rows 1, 2, 3, ... (plus ``start`` - 1) in ``order_col`` order with no
     gaps, without sending all rows through one task.
 
-    Rows are range-partitioned on the order column and sorted inside each
-    partition; a row's place is its partition's offset (a running sum over
-    the per-partition counts, one small row per partition) plus its index
-    inside the partition. ``order_col`` must be unique.
+    Rows are range-partitioned on the order column once and written with their
+    partition and place in it. Counts and numbers both come from what was
+    written, since a second partitioning may draw other borders. A row's number
+    is the running sum of the counts before its partition (one small row per
+    partition) plus its place. ``order_col`` must be unique.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, order_col)
-              .sortWithinPartitions(order_col)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _POS_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    folder = run_folder(spark, "numbering")
+    (df.repartitionByRange(n_parts, order_col).sortWithinPartitions(order_col)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .withColumn("_part", F.shiftright("_mid", _POS_BITS))
+     .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)).drop("_mid")
+     .write.parquet(folder))
+    placed = spark.read.parquet(folder)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
     base = start if isinstance(start, Column) else F.lit(start)
-    return (ranged.join(F.broadcast(offsets), "_part")
+    return (placed.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (base + F.col("_off") + F.col("_pos")).cast("bigint"))
-            .drop("_mid", "_part", "_pos", "_off"))
+            .drop("_part", "_pos", "_off"))

@@ -103,6 +103,22 @@ def json_text(v: Column) -> Column:
     return F.to_json(v)
 
 
+def number_text(body: Column, key: str) -> Column:
+    """A JSON number under a top-level key as the body writes it (``1e3`` stays
+    ``1e3``), else null. The text counts only if it has the parsed value, so a
+    key of the same name inside another object isn't taken for it."""
+    pattern = f'"{key}"' + r"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    value = as_double(field(parse_object(body), key))
+    return F.get(F.filter(F.regexp_extract_all(body, F.lit(pattern), F.lit(1)),
+                          lambda t: t.try_cast("double") == value), 0)
+
+
+def without_password(body: Column) -> Column:
+    """The body's text with the value of every ``password`` key hidden, also when
+    the text breaks off inside it."""
+    return F.regexp_replace(body, r'("password"\s*:\s*)("(?:[^"\\]|\\.)*(?:"|\\?$)|[^",}\s][^,}]*)', '$1"***"')
+
+
 def object_keys(obj: Column) -> Column:
     """Top-level keys of an object, sorted by code point."""
     return F.sort_array(F.json_object_keys(F.to_json(obj)))

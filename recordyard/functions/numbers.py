@@ -61,4 +61,4 @@ def round_half_up(x: Column) -> Column:
 def fixed_text(exact: Column, digits: int) -> Column:
     """x rounded half away from zero to ``digits`` decimals, shown with exactly
     that many decimals and no exponent. ``exact`` must be a decimal."""
-    return F.round(exact, digits).cast(f"decimal(38,{digits})").cast("string")
+    return F.round(exact, digits).try_cast(f"decimal(38,{digits})").cast("string")

@@ -82,6 +82,19 @@ SELECT id, {'id': id, 'title': title, 'price': price, 'stock': stock} AS origina
 FROM products"""
 
 
+PRODUCT_LABELS = {"title": "Product name", "price": "Unit price"}
+
+
+def project_fields(spark: SparkSession, tables_dir: str, names: dict[str, str] | None = None) -> DataFrame:
+    """The catalogue's ids and some of its fields under other names, which may
+    hold spaces. Only the chosen columns are read."""
+    names = PRODUCT_LABELS if names is None else names
+    return _products(spark, tables_dir).select("id", *(F.col(old).alias(new) for old, new in names.items()))
+
+
+PROJECT_FIELDS_SQL = 'SELECT id, title AS "Product name", price AS "Unit price" FROM products'
+
+
 def price_with_vat(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _products(spark, tables_dir)
     return p.select("id", "price", pricing.with_vat(F.col("price")).alias("price_with_vat"))

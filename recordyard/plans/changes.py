@@ -47,7 +47,8 @@ def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, t
     created = spark.read.parquet(f"{out_dir}/created")
     ch.new_snapshot(table_df, outcomes, created, spec).write.parquet(f"{out_dir}/snapshot")
     (outcomes.filter(F.col("outcome") == "rejected")
-     .select("seq", "received_at", "route", "target_id", "body", "error_code")
+     .select("seq", "received_at", "route", "target_id", J.without_password(F.col("body")).alias("body"),
+             "error_code")
      .write.parquet(f"{out_dir}/rejected"))
     new_ids = created.select("seq", F.col("_id").alias("_new_id"))
     return (outcomes.join(new_ids, "seq", "left")
@@ -270,10 +271,12 @@ def users_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     req = [F.when(~F.coalesce(J.as_string(J.field(obj, k)) != "", F.lit(False)), F.lit(f"{k}.required"))
            for k in ("name", "email", "password")]
     err = F.coalesce(F.when(obj.isNull(), F.lit("body.malformed")), *req)
-    checked = batch.select("seq", "route", "received_at", "body", err.alias("error_code"),
+    checked = batch.select("seq", "route", "received_at", J.without_password(F.col("body")).alias("body"),
+                           err.alias("error_code"),
                            *[J.as_string(J.field(obj, k)).alias(k) for k in ("name", "email", "password")])
     checked = first_claims(checked, users)
     checked = checked.withColumn("status", F.when(F.col("error_code").isNull(), "accepted").otherwise("rejected"))
+    checked = checked.withColumn("password", F.when(F.col("error_code").isNull(), F.col("password")))
     checked.write.parquet(f"{out_dir}/calls")
     checked = spark.read.parquet(f"{out_dir}/calls")
     accepted = fresh_object_ids(checked.filter(F.col("status") == "accepted"), "users", ["route", "seq"],

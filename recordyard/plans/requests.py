@@ -90,9 +90,12 @@ def round_numbers(values: DataFrame, digits: int = 1) -> DataFrame:
     """Whole rounding with halves up, and fixed-decimal text of each value.
 
     ``values`` holds ``x`` (double) and ``exact`` (the decimal as written);
-    fixed text is computed on the exact decimal."""
+    fixed text is computed on the exact decimal, and on ``x`` where that is
+    too large for one (such a double is a whole number)."""
     return values.select("seq", "field", "x", numbers.round_half_up(F.col("x")).alias("rounded"),
-                         numbers.fixed_text(F.col("exact"), digits).alias("fixed_text"))
+                         F.coalesce(numbers.fixed_text(F.col("exact"), digits),
+                                    numbers.fixed_text(F.col("x").try_cast(f"decimal(38,{digits})"), digits))
+                         .alias("fixed_text"))
 
 
 def classify_errors(errors: DataFrame) -> DataFrame:
@@ -200,12 +203,12 @@ def product_call_checks(product_calls: DataFrame) -> DataFrame:
     cents and the stock truncated toward zero."""
     obj = J.parse_object(F.col("body"))
     title = J.as_string(J.field(obj, "title"))
-    price = J.as_decimal(J.field(obj, "price"))
+    price = J.as_decimal(J.field(obj, "price"), scale=18)
     price_d = J.as_double(J.field(obj, "price"))
-    stock = J.as_decimal(J.field(obj, "stock"))
+    stock = J.as_decimal(J.field(obj, "stock"), scale=18)
     stock_d = J.as_double(J.field(obj, "stock"))
-    price_pos = F.coalesce(price > 0, price_d > 0, F.lit(False))
-    stock_pos = F.coalesce(stock > 0, stock_d > 0, F.lit(False))
+    price_pos = F.coalesce(price_d > 0, F.lit(False))
+    stock_pos = F.coalesce(stock_d > 0, F.lit(False))
     err = validation.first_error(
         F.when(obj.isNull(), F.lit("body.malformed")),
         F.when(~F.coalesce(utf16_length(title) >= TITLE_MIN_UNITS, F.lit(False)), F.lit("title.invalid")),

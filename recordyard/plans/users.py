@@ -122,7 +122,8 @@ def split_users_by_rules(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     out_dir = out_dir or run_folder(spark, "split_users_by_rules")
     checked = user_rule_errors(_users(spark, tables_dir))
-    checked = checked.withColumn("status", validation.status_of(F.col("error_code")))
+    checked = (checked.withColumn("status", validation.status_of(F.col("error_code")))
+               .withColumn("password", F.when(F.col("error_code").isNull(), F.col("password"))))
     checked.write.partitionBy("status").parquet(f"{out_dir}/checked")
     written = spark.read.parquet(f"{out_dir}/checked")
     (written.filter(F.col("status") == "accepted").drop("status", "error_code")
@@ -157,10 +158,10 @@ def registration_errors(calls: DataFrame) -> DataFrame:
         F.when(F.size(unknown) > 0, F.lit("body.unknown_key")),
     )
     return calls.select(
-        "*",
+        *(c for c in calls.columns if c != "body"), J.without_password(F.col("body")).alias("body"),
         J.as_string(J.field(obj, "email")).alias("email"),
         J.as_string(J.field(obj, "name")).alias("name"),
-        J.as_string(J.field(obj, "password")).alias("password"),
+        F.when(err.isNull(), J.as_string(J.field(obj, "password"))).alias("password"),
         err.alias("error_code"))
 
 
@@ -198,7 +199,8 @@ def register_users(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     # The rule checks are written once; the uniqueness step reads them twice.
     registration_errors(calls).write.parquet(f"{out_dir}/checked")
     checked = first_claims(spark.read.parquet(f"{out_dir}/checked"), users)
-    checked = checked.withColumn("status", validation.status_of(F.col("error_code")))
+    checked = (checked.withColumn("status", validation.status_of(F.col("error_code")))
+               .withColumn("password", F.when(F.col("error_code").isNull(), F.col("password"))))
     checked.write.parquet(f"{out_dir}/calls")
     calls_out = spark.read.parquet(f"{out_dir}/calls")
     accepted = calls_out.filter(F.col("status") == "accepted")
@@ -228,16 +230,19 @@ def migrate_users(current: DataFrame, v1: DataFrame, sql_rows: DataFrame,
     times) users into the current schema and keep email unique.
 
     SQL ids become 24-digit zero-padded hex object ids and their zone-less
-    times are read in the session time zone, which jobs run in UTC. Rows without an email, and all but the first holder of an
+    times are UTC, whatever the session time zone. Rows without an email, and all but the first holder of an
     email (earliest created_at, then smallest _id), are rejected; with
     ``rejected_dir`` they are written there with their reason.
     """
+    def utc_instant(name: str):
+        local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(name).cast("timestamp_ntz"))
+        return local.cast("timestamp").alias(name)
+
     cols = [f.name for f in table_schema("users").fields]
     old = v1.withColumnRenamed("create_at", "created_at").select(*cols).withColumn("source", F.lit("v1"))
     sql = sql_rows.select(
         F.lpad(F.lower(F.hex(F.col("id"))), 24, "0").alias("_id"), "name", "email", "password",
-        F.col("created_at").cast("timestamp").alias("created_at"),
-        F.col("modified_at").cast("timestamp").alias("modified_at"),
+        utc_instant("created_at"), utc_instant("modified_at"),
         "active").withColumn("source", F.lit("sql"))
     cur = current.select(*cols).withColumn("source", F.lit("current"))
     every = cur.unionByName(old).unionByName(sql)
@@ -286,7 +291,8 @@ def create_users_sql_table(spark: SparkSession, tables_dir: str, table: str | No
     checked = validation.first_holders(_users(spark, tables_dir), "email", ["created_at", "_id"], "_id")
     reason = validation.first_error(F.get(missing, 0), F.get(lengths, 0),
                                     F.when(F.col("_id") != F.col("first_id"), F.lit("email.unique")))
-    checked.withColumn("reason", reason).drop("first_id").write.parquet(f"{out_dir}/checked")
+    (checked.withColumn("reason", reason).drop("first_id")
+     .withColumn("password", F.when(F.col("reason").isNull(), F.col("password"))).write.parquet(f"{out_dir}/checked"))
     checked = spark.read.parquet(f"{out_dir}/checked")
     checked.filter(F.col("reason").isNotNull()).drop("password").write.parquet(f"{out_dir}/rejected")
     fit = checked.filter(F.col("reason").isNull()).withColumn("_order", F.struct("created_at", "_id"))

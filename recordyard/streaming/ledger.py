@@ -10,8 +10,8 @@ on how the log is cut into micro-batches.
 
 Per store the state is its cash, its lots and the last applied ``seq``:
 
-* a row whose ``seq`` equals the last applied one is a repeated delivery and
-  is dropped, also when the copy opens the next micro-batch;
+* a repeated delivery (same store, kind and ``seq``) is dropped by Spark's
+  streaming deduplication, however long after the first one it comes;
 * an operation whose ``seq`` is below the last applied one arrived after a
   later operation was applied: it is reported as ``late`` and changes nothing;
 * state never expires (no timeout, no watermark): balances live forever.
@@ -51,7 +51,7 @@ _INT_COLS = ("store_id", "kind", "seq", "item_id", "qty", "stock")
 
 def _records(pdf: pd.DataFrame) -> list[dict]:
     """Rows as plain Python values: None for nulls, int for integer columns
-    (pandas turns integer columns holding nulls into floats)."""
+    (which arrive as text, as pandas would turn those with nulls into floats)."""
     out = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
     for r in out:
         for c in _INT_COLS:
@@ -75,7 +75,7 @@ def _restore(store_id: int, saved: tuple | None) -> tuple[inv.LedgerReplay, int
 
 def _save(book: inv.LedgerReplay, last_seq: int | None) -> tuple:
     lots = [[lot.seq, lot.item_id, lot.name, lot.description, str(lot.price), lot.stock, str(lot.margin)]
-            for lot in book.lots]
+            for lot in book.lots.values()]
     return (book.known, None if book.cash is None else str(book.cash), last_seq, json.dumps(lots))
 
 
@@ -90,8 +90,6 @@ def _fold_store(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
         if r["kind"] != 2:
             book.apply(r)
             continue
-        if last_seq is not None and r["seq"] == last_seq:
-            continue
         if last_seq is not None and r["seq"] < last_seq:
             out.append({"kind": "op", "seq": r["seq"], "store_id": store_id, "op": r["op"], "outcome": "late",
                         "cash_after": book.cash_out() if book.known else None, "lot_stock": None})
@@ -99,7 +97,7 @@ def _fold_store(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
         out.extend(book.apply(r))
         last_seq = r["seq"]
     lots = [{"seq": lot.seq, "item_id": lot.item_id, "name": lot.name, "description": lot.description,
-             "price": lot.price, "stock": lot.stock, "margin": lot.margin} for lot in book.lots]
+             "price": lot.price, "stock": lot.stock, "margin": lot.margin} for lot in book.lots.values()]
     out.append({"kind": "state", "seq": last_seq, "store_id": store_id,
                 "cash_after": book.cash_out() if book.known else None, "lots": lots})
     state.update(_save(book, last_seq))
@@ -108,7 +106,9 @@ def _fold_store(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
 
 def ledger_stream(events: DataFrame) -> DataFrame:
     """Fold a streaming DataFrame of store events into outcome and state rows."""
-    return (events.groupBy("store_id")
+    once = events.dropDuplicates(["store_id", "kind", "seq"])
+    as_text = {c: F.col(c).cast("string") for c in _INT_COLS if c != "store_id"}
+    return (once.withColumns(as_text).groupBy("store_id")
             .applyInPandasWithState(_fold_store, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 

@@ -97,3 +97,15 @@ def test_product_ingestion_numbers_across_batches(spark):
     assert sorted(r["seq"] for r in sp.rejected(spark, out).collect()) == [2, 4]
     base = spark.createDataFrame([(10, "Vieja", Decimal("1.00"), 1)], sp.PRODUCT_SCHEMA)
     assert sorted(r["id"] for r in sp.catalogue(spark, out, base).collect()) == [10, 11, 12]
+
+
+def test_a_copy_of_an_older_operation_adds_no_row(spark):
+    root, big = _root(), 2**53 + 1
+    sale = {"store_id": 1, "kind": 2, "op": "sell", "item_id": 1}
+    pieces = [[{"store_id": 1, "kind": 0, "seq": -1, "cash": Decimal("10")},
+               {**sale, "seq": 5, "qty": big}, {**sale, "seq": 6, "qty": None}],
+              [{**sale, "seq": 5, "qty": big}, {**sale, "seq": 7, "qty": 1}]]
+    for piece in pieces:
+        _events(spark, piece).write.mode("append").parquet(f"{root}/inbox")
+        ledger.start_ledger(ledger.events_source(spark, f"{root}/inbox"), f"{root}/out", f"{root}/chk").awaitTermination()
+    assert sorted(r["seq"] for r in ledger.ledger_outcomes(spark, f"{root}/out").collect()) == [5, 6, 7]
