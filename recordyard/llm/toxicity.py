@@ -11,8 +11,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordyard.llm.training import labelled_texts
 from recordyard.llm.words import plain_words, text_function
@@ -43,19 +45,17 @@ def text_terms(text: bytes) -> list[int]:
     return [xxhash.xxh3_64_intdigest(term) >> 1 for term in words | stems]
 
 
-def fit(rows: list[tuple[float, list[int]]], size: int = 4, least: int = 4, most_terms: int = 20_000,
+def fit(y: np.ndarray, terms: np.ndarray, owner: np.ndarray, size: int = 4, least: int = 4, most_terms: int = 20_000,
         epochs: int = 30, rate: float = 0.2, decay: float = 1e-6, seed: int = 5) -> FactorizationMachine:
-    """Fit by AdaGrad on (label, term hashes). Terms in fewer than ``least``
+    """Fit by AdaGrad. Text ``owner[i]`` (in ascending order) holds the term hash
+    ``terms[i]`` and has the label ``y[owner[i]]``. Terms in fewer than ``least``
     texts, or spread over both labels as chance would have it, get no weight,
     so that long neutral texts aren't moved by many small errors. Without
     rows, or with one label only, every text gets the same score."""
-    y = np.array([row[0] for row in rows], float)
     share = (y.sum() + 0.5) / (len(y) + 1)
     bias = float(np.log(share / (1 - share)))
-    terms = np.array([t for row in rows for t in row[1]], np.int64)
-    owner = np.repeat(np.arange(len(rows)), [len(row[1]) for row in rows])
     known, place, seen = np.unique(terms, return_inverse=True, return_counts=True)
-    with_label = np.bincount(place, y[owner] if len(rows) else None, len(known))
+    with_label = np.bincount(place, y[owner], len(known)) if len(known) else seen
     surprise = np.abs(with_label - seen * share) / np.sqrt(seen * share * (1 - share) + 1e-9)
     kept = np.flatnonzero((seen >= least) & (surprise > 4))
     kept = np.sort(kept[np.argsort(-surprise[kept], kind="stable")[:most_terms]])
@@ -69,9 +69,9 @@ def fit(rows: list[tuple[float, list[int]]], size: int = 4, least: int = 4, most
     if not len(kept):
         return model
     past_w, past_v = np.full(len(kept), 1e-6), np.full((len(kept), size), 1e-6)
-    starts = np.searchsorted(owner, np.arange(len(rows) + 1))
+    starts = np.searchsorted(owner, np.arange(len(y) + 1))
     for _ in range(epochs):
-        for batch in np.array_split(random.permutation(len(rows)), -(-len(rows) // 512)):
+        for batch in np.array_split(random.permutation(len(y)), -(-len(y) // 512)):
             at = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in batch])
             p, o = place[at], np.repeat(np.arange(len(batch)), starts[batch + 1] - starts[batch])
             error = (1 / (1 + np.exp(-model.score(p, o, len(batch)))) - y[batch]) / len(batch)
@@ -91,9 +91,10 @@ def fit(rows: list[tuple[float, list[int]]], size: int = 4, least: int = 4, most
 def train(documents: DataFrame, labels: DataFrame, target: str = "toxic", max_rows: int = 12_000) -> FactorizationMachine:
     """A model from at most ``max_rows`` labelled texts, of which only term hashes reach the driver."""
     terms = text_function("array<long>", lambda: text_terms)
-    sample = labelled_texts(documents, labels, target, max_rows=max_rows).select("y", terms("text").alias("terms"))
-    table = sample.toArrow()
-    return fit(sorted(zip(table["y"].to_pylist(), map(sorted, table["terms"].to_pylist()), strict=True)))
+    table = (labelled_texts(documents, labels, target, max_rows=max_rows).orderBy(F.xxhash64("text"))
+             .select("y", terms("text").alias("terms")).toArrow().combine_chunks())
+    counts = pc.list_value_length(table["terms"]).to_numpy()
+    return fit(table["y"].to_numpy(), pc.list_flatten(table["terms"]).to_numpy(), np.repeat(np.arange(len(counts)), counts))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:

@@ -135,11 +135,9 @@ def test_trees_and_factors_learn_what_lines_cannot():
     assert ((trees.probability(random_rows[1500:]) > 0.5) == y[1500:]).mean() > 0.95
 
     rng = random.Random(2)
-    rows = []
-    for _ in range(3000):  # terms 1 and 2 matter only together
-        terms = sorted({t for t in (1, 2) if rng.random() < 0.5} | {rng.randint(3, 40)})
-        rows.append((float(1 in terms and 2 in terms), terms))
-    model = toxicity.fit(rows)
+    rows = [sorted({t for t in (1, 2) if rng.random() < 0.5} | {rng.randint(3, 40)}) for _ in range(3000)]
+    both = np.array([float(1 in terms and 2 in terms) for terms in rows])  # terms 1 and 2 matter only together
+    model = toxicity.fit(both, np.concatenate(rows), np.repeat(np.arange(3000), [len(terms) for terms in rows]))
 
     def score(terms):
         places = np.searchsorted(model.terms, terms)
@@ -152,7 +150,7 @@ def test_models_of_no_or_one_label_score_every_text(spark):
     rows = texts(spark, "a b", "", None)
     model = quality.fit(np.empty((0, 16)), np.empty(0))
     assert [round(r[0], 3) for r in rows.select(quality.quality(F.col("text"), model)).collect()] == [0.5] * 3
-    model = toxicity.fit([(1.0, [5])] * 9)
+    model = toxicity.fit(np.ones(9), np.full(9, 5), np.arange(9))
     assert all(0 < r[0] < 1 for r in rows.select(toxicity.toxicity(F.col("text"), model)).collect())
 
 
