@@ -9,7 +9,10 @@ by binary search for the shingles of one set in the other.
 
 Groups of copies stay cheap. Equal sets count as one document. In each list
 all members are first compared with the smallest document only, and after that
-only members of different groups are compared with each other.
+only members of different groups are compared with each other. Most of those
+pairs are told apart by a sketch: bit i says whether an odd number of a set's
+shingles fall on i. Two sketches never differ in more bits than the sets differ
+in shingles, so no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from recordyard.llm.words import spaced_words, text_function
 from recordyard.session import run_folder
 
 _MOST_SENT = 1_000_000  # document keys that may go to every executor
+_SKETCH_LONGS = 16  # 1024 bits tell sets of up to some 700 shingles apart; beyond that fewer pairs are spared
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -47,6 +51,13 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     return np.unique((total * _FACTORS[-1] >> np.uint64(1)).astype(np.int64))
 
 
+def _sketch(every: np.ndarray) -> np.ndarray:
+    """Which of the sketch's bits an odd number of shingles fall on, as longs."""
+    bits = 64 * _SKETCH_LONGS
+    odd = np.bincount((every >> 16) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _first_shingles(size: int, percent: int, frequent: np.ndarray) -> Callable[[bytes], tuple]:
     def pick(text: bytes) -> tuple:
         every = shingles(text, size)
@@ -57,7 +68,7 @@ def _first_shingles(size: int, percent: int, frequent: np.ndarray) -> Callable[[
             first = np.concatenate((every[~common], every[common]))[:count]
         else:
             first = every[:count]
-        return len(every), xxhash.xxh3_128_hexdigest(every.tobytes()), first
+        return len(every), xxhash.xxh3_128_hexdigest(every.tobytes()), first, _sketch(every)
 
     return pick
 
@@ -115,7 +126,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     often = (hashed_sample(documents, "id", sample_rows).select(F.explode(every("text")).alias("shingle"))
              .groupBy("shingle").count().filter("count > 1").select("shingle").toArrow()["shingle"])
     frequent = spark.sparkContext.broadcast(np.sort(often.to_numpy()))
-    first = text_function("n long, content string, first array<long>",
+    first = text_function("n long, content string, first array<long>, sketch array<long>",
                           lambda: _first_shingles(size, percent, frequent.value))
     documents.select("id", first("text").alias("s")).select("id", "s.*").write.parquet(f"{folder}/first")
     first_of = spark.read.parquet(f"{folder}/first")
@@ -156,13 +167,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                .withColumn("component", F.coalesce("component", "id")))
     mixed = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("shingle"))
-    members = members.join(mixed, "shingle", "left_semi")
+    members = members.join(mixed, "shingle", "left_semi").join(alone.select("id", "sketch"), "id")
     other = members.toDF(*(f"other_{c}" for c in members.columns))
     least = _needed(percent, F.col("n"), F.col("other_n"))
+    differing = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))))
+                    for i in range(_SKETCH_LONGS))
     across = (members.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("id") < F.col("other_id"))
                            & (F.col("component") != F.col("other_component"))
                            & (F.col("lead") <= F.col("n") - least)
-                           & (F.col("other_lead") <= F.col("other_n") - least))
+                           & (F.col("other_lead") <= F.col("other_n") - least)
+                           & (differing <= F.col("n") + F.col("other_n") - 2 * least))
               .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"), "n", F.col("other_n").alias("m")).count()
               .filter(able("n", "m")).select("a", "b"))
     links = links.union(_similar(across, documents, size, percent, f"{folder}/across"))

@@ -42,6 +42,10 @@ def test_near_duplicates_equal_brute_force(spark):
         for _ in range(random.randint(1, 8)):
             copy = [w if random.random() > 0.02 else f"x{random.randint(0, 99999)}" for w in base]
             texts.append(" ".join(copy))
+    base = [f"w{random.randint(0, 5000)}" for _ in range(100)]
+    for n in range(60):  # one group around the limit: two of them link if they have about two changed words in all
+        changed = set(random.sample(range(100), n % 4))
+        texts.append(" ".join(f"y{n}" if k in changed else w for k, w in enumerate(base)))
     texts += [texts[0].upper(), texts[3], "one", "ONE ", "one two", "", None, "  \n ", "word " * 30_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n", F.lit("clash"))
 
