@@ -123,7 +123,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-duplicates")
     documents = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     every = text_function("array<long>", lambda: lambda t: shingles(t, size))
-    often = (hashed_sample(documents, "id", sample_rows).select(F.explode(every("text")).alias("shingle"))
+    often = (hashed_sample(documents, "id", sample_rows).repartition(32, "id")  # the sample comes as one partition
+             .select(F.explode(every("text")).alias("shingle"))
              .groupBy("shingle").count().filter("count > 1").select("shingle").toArrow()["shingle"])
     frequent = spark.sparkContext.broadcast(np.sort(often.to_numpy()))
     first = text_function("n long, content string, first array<long>, sketch array<long>",
