@@ -168,7 +168,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                .withColumn("component", F.coalesce("component", "id")))
     mixed = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("shingle"))
-    members = members.join(mixed, "shingle", "left_semi").join(alone.select("id", "sketch"), "id")
+    sketches = alone.select("id", "sketch").distinct()  # repeated rows count once
+    members = members.join(mixed, "shingle", "left_semi").join(sketches, "id")
     other = members.toDF(*(f"other_{c}" for c in members.columns))
     least = _needed(percent, F.col("n"), F.col("other_n"))
     differing = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))))
