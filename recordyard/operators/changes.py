@@ -71,6 +71,7 @@ SPECS = {
 }
 
 _SQL_TYPES = {"string": "string", "boolean": "boolean"}
+_MOST_SENT = 1_000_000  # target ids that may go to every executor
 
 
 def _typed(v: Column, json_type: str) -> Column:
@@ -117,7 +118,11 @@ def resolve_outcomes(parsed: DataFrame, table: DataFrame) -> DataFrame:
     """Outcome and error code of every call, and ``_deleted_at`` per target.
 
     A target exists when it is stored and no valid delete came before."""
-    ids = table.select(F.col("_id").alias("_tid")).distinct().withColumn("_stored", F.lit(True))
+    called = parsed.filter("target_id is not null").select(F.col("target_id").alias("_id")).distinct()
+    if called.count() <= _MOST_SENT:
+        called = F.broadcast(called)  # so that only stored ids with a call are shuffled
+    ids = (table.select("_id").join(called, "_id", "left_semi").distinct()
+           .select(F.col("_id").alias("_tid"), F.lit(True).alias("_stored")))
     p = parsed.join(ids, parsed["target_id"] == ids["_tid"], "left").drop("_tid")
     p = p.withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False)))
     valid_delete = (F.col("action") == "delete") & ~F.col("_malformed") & F.col("_stored")
@@ -140,19 +145,17 @@ def resolve_outcomes(parsed: DataFrame, table: DataFrame) -> DataFrame:
 
 def last_values(patches: DataFrame, spec: TableSpec, key: str = "target_id") -> DataFrame:
     """Per target, the last set value of each patchable column (a struct, null
-    when no patch sets it)."""
+    when no patch sets it), and whether a delete is among the calls (``_gone``)."""
     aggs = [F.max_by(F.struct(F.col(f"val_{c}").alias("v")), F.when(F.col(f"set_{c}"), F.col("seq"))).alias(f"last_{c}")
             for c in spec.patchable]
-    return patches.groupBy(key).agg(*aggs)
+    return patches.groupBy(key).agg(*aggs, F.max(F.col("action") == "delete").alias("_gone"))
 
 
 def new_snapshot(table: DataFrame, outcomes: DataFrame, created: DataFrame, spec: TableSpec) -> DataFrame:
     """Stored rows minus applied deletes, with applied updates, plus created rows."""
-    deleted = outcomes.filter((F.col("action") == "delete") & (F.col("outcome") == "applied")).select(
-        F.col("target_id").alias("_id"))
-    patches = outcomes.filter((F.col("action") == "update") & (F.col("outcome") == "applied"))
-    last = last_values(patches, spec).withColumnRenamed("target_id", "_id")
-    kept = table.join(deleted, "_id", "left_anti").join(last, "_id", "left")
+    applied = outcomes.filter((F.col("action") != "create") & (F.col("outcome") == "applied"))
+    last = last_values(applied, spec).withColumnRenamed("target_id", "_id")
+    kept = table.join(last, "_id", "left").filter(~F.coalesce("_gone", F.lit(False)))
     cols = []
     for c in spec.columns:
         if c in spec.patchable:

@@ -29,9 +29,10 @@ def table_calls(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, taken: DataFrame,
-                  out_dir: str) -> DataFrame:
-    """Apply one table's calls in seq order; write ``snapshot/`` and
-    ``rejected/`` under ``out_dir`` and return one outcome row per call."""
+                  out_dir: str, rewrite: bool = True) -> DataFrame:
+    """Apply one table's calls in seq order; write ``created/``, ``snapshot/`` and
+    ``rejected/`` under ``out_dir`` and return one outcome row per call. Without
+    ``rewrite`` there is no snapshot: new rows are only in ``created/``."""
     spark = table_df.sparkSession
     parsed = ch.parse_calls(call_df, spec)
     outcomes = ch.resolve_outcomes(parsed, table_df)
@@ -45,7 +46,8 @@ def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, t
     created = ch.created_rows(outcomes, spec, taken)
     created.write.parquet(f"{out_dir}/created")
     created = spark.read.parquet(f"{out_dir}/created")
-    ch.new_snapshot(table_df, outcomes, created, spec).write.parquet(f"{out_dir}/snapshot")
+    if rewrite:
+        ch.new_snapshot(table_df, outcomes, created, spec).write.parquet(f"{out_dir}/snapshot")
     (outcomes.filter(F.col("outcome") == "rejected")
      .select("seq", "received_at", "route", "target_id", J.without_password(F.col("body")).alias("body"),
              "error_code")
@@ -93,11 +95,13 @@ def apply_action(spark: SparkSession, tables_dir: str, table: str, action: str,
                  out_dir: str | None = None) -> DataFrame:
     """Apply only one kind of call ('create', 'update' or 'delete') for one
     chat table, in call order against the stored table; writes the new
-    snapshot and the rejected calls like the full change jobs."""
+    snapshot and the rejected calls like the full change jobs. Creates only
+    add rows, so they leave the stored ones alone: ``created/`` holds what is
+    to be appended, each row with its call's ``seq``."""
     out_dir = out_dir or run_folder(spark, f"{table}_{action}")
     return apply_changes(load(spark, tables_dir, table, distinct=True),
                          calls(spark, tables_dir, f"{table}.{action}"), ch.SPECS[table],
-                         chat_ids(spark, tables_dir), out_dir)
+                         chat_ids(spark, tables_dir), out_dir, rewrite=action != "create")
 
 
 def workspaces_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

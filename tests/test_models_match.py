@@ -1,5 +1,6 @@
 """Jobs against plain sequential replays over the stored tables."""
 
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -38,7 +39,6 @@ def test_sum_requests_matches_replay(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_store_ledger_matches_replay(spark, folder, out_dir):
-    import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = _by_seq(inventory.store_ledger(spark, root, out_dir), "outcome", "cash_after", "lot_stock")
     want, closing, _ = models.store_ledger(models.rows(root, "stores"), models.rows(root, "store_items"),
@@ -96,7 +96,6 @@ def test_store_revenue_by_day_matches_replay(spark, sf001, out_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_store_sale_matches_replay(spark, folder):
-    import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = _by_seq(inventory.store_sale(spark, root), "outcome", "revenue", "cash_after", "stock_after")
     want = models.store_sales(models.rows(root, "stores"), models.rows(root, "store_items"),
@@ -120,12 +119,15 @@ def test_single_action_jobs_match_replay(spark, sf001, out_dir, key):
     stored = models.distinct_by(models.rows(sf001, table), "_id")
     want, final = models.apply_changes(stored, calls, table)
     assert got == want
-    assert spark.read.parquet(f"{out_dir}/snapshot").count() == len(final)
+    if action == "create":  # stored rows are left alone and new ones appended
+        assert not os.path.exists(f"{out_dir}/snapshot")
+        assert len(stored) + spark.read.parquet(f"{out_dir}/created").count() == len(final)
+    else:
+        assert spark.read.parquet(f"{out_dir}/snapshot").count() == len(final)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_users_insert_matches_reading(spark, folder, out_dir):
-    import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = {r["seq"]: (r["status"], r["error_code"], r["new_id"] is not None)
            for r in changes.users_insert(spark, root, out_dir).collect()}
@@ -153,7 +155,6 @@ def test_users_insert_matches_reading(spark, folder, out_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_users_update_matches_replay(spark, folder, out_dir):
-    import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = _by_seq(changes.users_update(spark, root, out_dir), "_id", "old_name", "old_email", "old_active",
                   "new_name", "new_email", "new_active")
@@ -167,7 +168,6 @@ def test_users_update_matches_replay(spark, folder, out_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_store_closing_lots_matches_replay(spark, folder, out_dir):
-    import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = {r["lot_seq"]: (r["stock"], r["closing_cash"])
            for r in inventory.store_closing_lots(spark, root, out_dir).collect()}
