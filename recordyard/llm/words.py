@@ -48,6 +48,9 @@ def text_function(returns: str, prepare: Callable[[], Callable[[bytes], object]]
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function, arrow = prepare(), to_arrow_type(kind)
         for batch in batches:
-            yield pa.array([function(text) for text in texts_of(batch)], type=arrow)
+            # Results leave Python slice by slice: as lists they take many times their size.
+            parts = [pa.array([function(text) for text in texts_of(batch.slice(start, _SLICE))], type=arrow)
+                     for start in range(0, len(batch), _SLICE)]
+            yield pa.concat_arrays(parts or [pa.array([], type=arrow)])
 
     return run.asNondeterministic()
