@@ -23,6 +23,7 @@ from recordyard.llm.components import connected_components, local_roots
 from recordyard.llm.training import hashed_sample
 
 _BLOCK = 1500  # vectors of a list that are compared at a time
+_APART = 0.9  # pivots have a smaller cosine than this with each other
 
 
 def _unit(vectors: list[np.ndarray]) -> np.ndarray:
@@ -31,6 +32,17 @@ def _unit(vectors: list[np.ndarray]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _spread(units: np.ndarray) -> np.ndarray:
+    """The vectors without those that lie close to an earlier one. A dense group
+    would otherwise supply many pivots, and noise would decide which of them a
+    member gets, so that similar vectors shared too few."""
+    kept: list[int] = []
+    for i, close in enumerate(units @ units.T >= _APART):
+        if not close[kept].any():
+            kept.append(i)
+    return units[kept]
+
+
 def _linked_part(near: int, shared: int, least: float):
     """Links within one block, or between two blocks, of one pivot's list."""
 
@@ -74,7 +86,8 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     or has no label links with nothing, and so do vectors of different length.
     Rows that share a key don't link with each other. Pairs that share fewer
     than ``shared`` of their ``near`` nearest pivots are missed; links that are
-    found are always right. Pivots are at most ``max_pivots`` vectors.
+    found are always right. Pivots are at most ``max_pivots`` vectors, of which
+    no two lie close together.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"),
@@ -89,7 +102,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     found: dict[int, list] = {}
     for row in sample:
         found.setdefault(len(row.vector), []).append(np.array(row.vector))
-    pivots = spark.sparkContext.broadcast({size: _unit(own) for size, own in found.items()})
+    pivots = spark.sparkContext.broadcast({size: _spread(_unit(own)) for size, own in found.items()})
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

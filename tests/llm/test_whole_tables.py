@@ -79,6 +79,18 @@ def test_similar_vectors_reach_the_recall_and_never_link_wrongly(spark):
     assert got[606]["component_id"] == 605 and not got[606]["kept"]
 
 
+def test_links_within_a_large_noisy_group_are_found(spark):
+    rng = np.random.default_rng(8)
+    units = rng.normal(size=(4500, 64))
+    units[::3] = units[0] + rng.normal(scale=0.12, size=(1500, 64))  # a third of all rows
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(units)],
+                                    "vec_id long, embedding array<double>, label int")
+    links = (units @ units.T >= 0.98).sum() - len(units)
+    assert 0.9 * links <= similar_vectors(vectors).agg(F.sum("n_links")).first()[0] <= links
+    assert links > 1_000_000
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     def day(n):
         return dt.datetime(2025, 1, n)
