@@ -31,7 +31,6 @@ _SECRET = re.compile(r"(?:token|secret|password|key)[\"']?\s?[=:]\s?[\"']?([A-Za
 _SEED = re.compile(r"[0-9@]+")
 _ATOM = re.compile(r"[A-Za-z]+|[0-9]+|.", re.DOTALL)
 _REACH = 64  # characters of context around a digit or @, and the longest candidate
-_ATOMS = 24  # most parts of a candidate
 _N_FEATURES = 18
 
 Span = tuple[int, int, int]  # start, stop, place in KINDS
@@ -90,7 +89,7 @@ def _candidates(text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray
         if not (text[start].isalnum() and text[start].isascii() or text[start] == "+"):
             continue
         letters = digits = ats = 0
-        for j in range(i + 1, min(i + _ATOMS, len(borders) - 1) + 1):
+        for j in range(i + 1, len(borders)):
             atom = text[borders[j - 1]:borders[j]]
             if borders[j] - start > _REACH:
                 break

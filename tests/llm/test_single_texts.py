@@ -110,6 +110,9 @@ def test_the_field_learns_tokens_from_examples():
     text = f'my token = "{random.getrandbits(160):040x}" ok'
     assert [(text[a:b], pii.KINDS[k]) for a, b, k in pii.field_spans(text, weights)] == [(text[12:52], "secret")]
     assert pii.field_spans("about 71 apples", weights) == []
+    for token in ("3f" * 20, "e07b" * 16, "a1" * 32):  # letters and digits may take turns all the way
+        text = f'my token = "{token}" ok'
+        assert pii.field_spans(text, weights) == [(12, 12 + len(token), 4)]
 
 
 # -- tokens ------------------------------------------------------------------
