@@ -10,14 +10,14 @@ another.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from recordyard.llm.words import plain_words, text_function, texts_of
 from recordyard.session import run_folder
@@ -40,6 +40,23 @@ def item_windows(benchmark: DataFrame, window: int, item_id: str = "item_id", te
             .distinct())
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch made one."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], stop)
+        else:
+            out.append((start, stop))
+    return out
+
+
+@F.arrow_udf(ArrayType(StructType().add("start", "integer").add("stop", "integer")))
+def _merged_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield pa.array([_merged((s["start"], s["stop"]) for s in spans) for spans in batch.to_pylist()], batch.type)
+
+
 def _scanner(windows: list[tuple[str, list[str]]]) -> Callable[[bytes], tuple]:
     """A function from a text to its word count, hit spans and items."""
     numbers: dict[bytes, int] = {}
@@ -74,13 +91,7 @@ def _scanner(windows: list[tuple[str, list[str]]]) -> Callable[[bytes], tuple]:
                 if names := items.get(tuple(ids[start:start + length].tolist())):
                     hits.append((start, start + length))
                     found.update(names)
-        spans: list[list[int]] = []
-        for start, stop in sorted(hits):
-            if spans and start <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], stop)
-            else:
-                spans.append([start, stop])
-        return len(words), [tuple(s) for s in spans], sorted(found)
+        return len(words), _merged(hits), sorted(found)
 
     return scan
 
@@ -113,8 +124,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
         both = spark.read.parquet(folder)
         out = both.withColumn(into, F.struct(
             F.col(f"{into}.n_words").alias("n_words"),
-            F.concat(f"{into}.spans", "_more.spans").alias("spans"),
-            F.array_distinct(F.concat(f"{into}.items", "_more.items")).alias("items"))).drop("_more")
+            _merged_spans.asNondeterministic()(F.concat(f"{into}.spans", "_more.spans")).alias("spans"),
+            F.array_sort(F.array_union(f"{into}.items", "_more.items")).alias("items"))).drop("_more")
     return out
 
 

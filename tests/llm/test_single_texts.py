@@ -58,6 +58,17 @@ def test_passages_can_be_cut_out(spark):
     assert [r[0] for r in found.select(without_spans("text", "leak.spans")).collect()] == ["Say: ! Done.", ""]
 
 
+def test_passages_don_t_depend_on_how_many_windows_are_scanned_at_a_time(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    benchmark = spark.createDataFrame([(1, passage), (2, passage)], "item_id long, text string")
+    docs = texts(spark, f"a b {passage} c d e f g {passage} h i j k", "a b", None)
+    for most in (1000, 5):  # one block of windows, and several
+        found = find_passages(docs, benchmark, window=3, max_windows=most)
+        got = found.select("leak.spans", "leak.items", without_spans("text", "leak.spans")).collect()
+        assert [tuple(r) for r in got] == [([(2, 14), (19, 31)], ["1", "2"], "a b  c d e f g  h i j k"),
+                                           ([], [], "a b"), ([], [], "")]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(texts(spark, "a b"), nothing).first()["leak"]["spans"] == []
