@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from recordyard.llm.training import hashed_sample
@@ -212,10 +213,21 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     return base, sorted(base + more, key=lambda s: (s[0], s[2]))
 
 
+def examples(text: str, count: int, length: int) -> list[str]:
+    """At most ``count`` stretches around digits and ``@``, chosen by their hash
+    from the whole text. Those over ``length`` characters are cut where a line
+    ends, or else between words."""
+    piece = re.compile(rf"(?s:.{{1,{length}}}(?:(?<=\n)|\Z)|.{{1,{length}}}(?!\S)|.{{1,{length}}})")
+    pieces = {p for _, part in regions(text) for p in piece.findall(part) if _SEED.search(p)}
+    return sorted(pieces, key=lambda p: (xxhash.xxh3_64_intdigest(p.encode()), p))[:count]
+
+
 def train(documents: DataFrame, key: str = "doc_id", text: str = "text", max_rows: int = 20_000,
-          max_regions: int = 1_500) -> np.ndarray:
-    """Weights learnt from stretches around digits in at most ``max_rows`` documents."""
-    cut = text_function("array<string>", lambda: lambda t: [part[:400] for _, part in regions(t.decode())][:4])
+          max_regions: int = 1_500, per_text: int = 4, length: int = 400) -> np.ndarray:
+    """Weights learnt from at most ``max_regions`` stretches around digits in at
+    most ``max_rows`` documents. A document gives up to ``per_text`` stretches of
+    up to ``length`` characters, from anywhere in its text."""
+    cut = text_function("array<string>", lambda: lambda t: examples(t.decode(), per_text, length))
     rows = hashed_sample(documents.select(key, text), key, max_rows).select(cut(text).alias("parts")).toArrow()
     found = sorted({part for parts in rows["parts"].to_pylist() for part in parts or []})
     return learn(found[::-(-len(found) // max_regions) or 1])

@@ -126,6 +126,17 @@ def test_the_field_learns_tokens_from_examples():
         assert pii.field_spans(text, weights) == [(12, 12 + len(token), 4)]
 
 
+def test_the_field_learns_from_the_whole_text(spark):
+    # Made-up access tokens, behind many numbers that stand apart or close together.
+    random.seed(6)
+    apart, close = ("about {} apples" + " and so on" * 15) * 5, "about {} apples\n" * 60
+    lines = [(apart if n % 2 else close).replace("{}", str(n)) + f'\ntoken = "{random.getrandbits(160):040x}"'
+             for n in range(300)]
+    weights = pii.train(texts(spark, *lines), per_text=2)
+    assert pii.field_spans(f'my token = "{"3f" * 20}" ok', weights) == [(12, 52, 4)]
+    assert {len(p) <= 50 for p in pii.examples(lines[0] + "1" * 120, 99, 50)} == {True}
+
+
 # -- tokens ------------------------------------------------------------------
 
 def test_tokens_equal_those_of_the_library(spark):
