@@ -23,9 +23,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies. Rows without an id stay."""
-    copies = shingle_join.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one document of each group of near copies: the one with the
+    smallest id. Rows without an id come last, and of rows that share an id any
+    one stays. Texts without words are no copies and all stay."""
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:  # ids don't tell the rows apart, so these get numbers in the order of their ids
+        folder = run_folder(spark, "numbered")
+        (docs.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(0))  # by chance, so that a frequent id fills many tasks
+         .withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder))
+        rows = spark.read.parquet(folder)
+    copies = shingle_join.near_duplicates(rows, "_row").filter("_row != component_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from recordyard.llm.components import connected_components
 from recordyard.llm.pivot_index import similar_vectors
 from recordyard.llm.shingle_join import near_duplicates
@@ -62,6 +63,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(5, first), (5, first + " x"), (5, first), (3, first + " y"), (3, first + " y"), (None, first),
+            (None, second), (None, second + " x"), (None, second), (5, third), (7, ""), (7, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    groups = sorted((text[:2], key or 0) for key, text in kept if text)
+    assert groups == [("a0", 3), ("b0", 0), ("c0", 5)]
+    assert len(kept) == 6  # with the three that have no words
+    unique = docs.filter("doc_id = 3").limit(1).union(docs.filter("text = ''").limit(1))
+    assert corpus_pipeline.drop_near_copies(spark, unique, "").count() == 2
+
+
 def test_similar_vectors_reach_the_recall_and_never_link_wrongly(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 16))
