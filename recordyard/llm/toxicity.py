@@ -2,7 +2,9 @@
 
 A linear model adds up single words. The factorization machine also learns a
 short vector per term, whose products score pairs of terms: an insult beside
-the mention of a group counts differently from either alone.
+the mention of a group counts differently from either alone. The pairs of a
+text are divided by its number of terms, or those of long texts would drown
+everything else.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ class FactorizationMachine:
         for f in self.factors.T:
             own = f[places]
             pairs += np.bincount(owner, own, count) ** 2 - np.bincount(owner, own**2, count)
-        return self.bias + linear + pairs / 2
+        return self.bias + linear + pairs / 2 / np.maximum(np.bincount(owner, minlength=count), 1)
 
 
 def text_terms(text: bytes) -> list[int]:
@@ -48,17 +50,22 @@ def text_terms(text: bytes) -> list[int]:
 def fit(y: np.ndarray, terms: np.ndarray, owner: np.ndarray, size: int = 4, least: int = 4, most_terms: int = 20_000,
         epochs: int = 30, rate: float = 0.2, decay: float = 1e-6, seed: int = 5) -> FactorizationMachine:
     """Fit by AdaGrad. Text ``owner[i]`` (in ascending order) holds the term hash
-    ``terms[i]`` and has the label ``y[owner[i]]``. Terms in fewer than ``least``
-    texts, or spread over both labels as chance would have it, get no weight,
-    so that long neutral texts aren't moved by many small errors. Without
-    rows, or with one label only, every text gets the same score."""
+    ``terms[i]`` and has the label ``y[owner[i]]``. Every term in at least ``least``
+    texts gets factors, since it may matter only beside another one. At most
+    ``most_terms`` also get a weight of their own, and none that is spread over
+    both labels as chance would have it, so that long neutral texts aren't moved
+    by many small errors. Without rows, or with one label only, every text gets
+    the same score."""
     share = (y.sum() + 0.5) / (len(y) + 1)
     bias = float(np.log(share / (1 - share)))
     known, place, seen = np.unique(terms, return_inverse=True, return_counts=True)
     with_label = np.bincount(place, y[owner], len(known)) if len(known) else seen
     surprise = np.abs(with_label - seen * share) / np.sqrt(seen * share * (1 - share) + 1e-9)
-    kept = np.flatnonzero((seen >= least) & (surprise > 4))
-    kept = np.sort(kept[np.argsort(-surprise[kept], kind="stable")[:most_terms]])
+    kept = np.flatnonzero((seen >= least) & (0 < y.sum() < len(y)))
+    telling = np.flatnonzero(surprise[kept] > 4)
+    telling = telling[np.argsort(-surprise[kept][telling], kind="stable")[:most_terms]]
+    weighted = np.zeros(len(kept))
+    weighted[telling] = 1
     number = np.full(len(known), -1)
     number[kept] = np.arange(len(kept))
     used = number[place] >= 0
@@ -75,14 +82,15 @@ def fit(y: np.ndarray, terms: np.ndarray, owner: np.ndarray, size: int = 4, leas
             at = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in batch])
             p, o = place[at], np.repeat(np.arange(len(batch)), starts[batch + 1] - starts[batch])
             error = (1 / (1 + np.exp(-model.score(p, o, len(batch)))) - y[batch]) / len(batch)
-            step = np.bincount(p, error[o], len(kept)) + decay * model.weights
+            step = weighted * np.bincount(p, error[o], len(kept)) + decay * model.weights
             past_w += step**2
             model.weights -= rate * step / np.sqrt(past_w)
             model.bias -= rate * error.sum()
+            pull = (error / np.maximum(np.bincount(o, minlength=len(batch)), 1))[o]
             for k in range(size):
                 f = model.factors[:, k]
                 total = np.bincount(o, f[p], len(batch))
-                step = np.bincount(p, error[o] * (total[o] - f[p]), len(kept)) + decay * f
+                step = np.bincount(p, pull * (total[o] - f[p]), len(kept)) + decay * f
                 past_v[:, k] += step**2
                 model.factors[:, k] -= rate * step / np.sqrt(past_v[:, k])
     return model

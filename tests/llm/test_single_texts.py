@@ -171,6 +171,22 @@ def test_trees_and_factors_learn_what_lines_cannot():
     assert score([1, 2]) > 0 > max(score([1]), score([2]), score([]))
 
 
+def test_terms_that_are_neutral_alone_count_as_a_pair():
+    rng = random.Random(0)
+    # Terms 1 and 2 are in 150 texts each and in 12 together; term 3 makes about a tenth of all texts toxic.
+    rows = [sorted({rng.randint(10, 60) for _ in range(6)} | {t for t, held in (
+        (1, n < 150), (2, 138 <= n < 288), (3, rng.random() < 0.1)) if held}) for n in range(3000)]
+    rng.shuffle(rows)
+    y = np.array([float({1, 2} <= set(terms) or 3 in terms) for terms in rows])
+    model = toxicity.fit(y, np.concatenate(rows), np.repeat(np.arange(3000), [len(terms) for terms in rows]))
+
+    def score(*terms):
+        places = np.flatnonzero(np.isin(model.terms, terms))
+        return model.score(places, np.zeros(len(places), int), 1)[0]
+
+    assert score(1, 2) > 0 > max(score(1), score(2), score())
+
+
 def test_models_of_no_or_one_label_score_every_text(spark):
     rows = texts(spark, "a b", "", None)
     model = quality.fit(np.empty((0, 16)), np.empty(0))
