@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordyard.llm import bpe, chat_format, decontamination, license_scan, pii, pivot_index
-from recordyard.llm import quality, shingle_join, toxicity, url_filter
+from recordyard.llm import bpe, chat_format, decontamination, fill_in_middle, license_scan, merkle, packing
+from recordyard.llm import pii, pivot_index, quality, shingle_join, toxicity, url_filter
 from recordyard.llm.training import held_out
 
 
@@ -113,3 +113,38 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Links between near-identical embeddings of the same label, and which to keep."""
     return pivot_index.similar_vectors(_table(spark, tables, "embeddings"))
+
+
+def checked_copies(copies: DataFrame) -> DataFrame:
+    """Checks copies of documents against the manifest of the originals.
+
+    ``copies`` are documents with ``received``, the text as it arrived elsewhere.
+    """
+    def digest(text: str) -> Column:
+        return merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+
+    leaves = copies.select("doc_id", "source", digest("text").alias("leaf"), digest("received").alias("received"))
+    return (merkle.with_proofs(leaves, "leaf", "source", "doc_id")
+            .withColumn("folded_root", merkle.folded(F.col("received"), F.col("proof.path")))
+            .select("doc_id", "leaf", "proof.subroot", "proof.root", merkle.path_digest(F.col("proof.path")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("proof.root")).alias("verified")))
+
+
+def packed_documents(spark: SparkSession, tables: str, tokenizer: str | None = None, end: int = 2) -> DataFrame:
+    """Where the tokens of each document go when all are packed for training."""
+    vocabulary = bpe.read_vocabulary(tokenizer or tokenizer_file())
+    pieces = (_table(spark, tables, "documents")
+              .select("doc_id", F.posexplode(packing.token_pieces(F.col("text"), vocabulary, end)).alias("piece", "p"))
+              .select("doc_id", "piece", F.col("p.start").cast("long").alias("start"), F.col("p.length").cast("long").alias("length"),
+                      F.crc32("p.ids").alias("ids_crc32")))
+    return packing.pack(pieces)
+
+
+def middle_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text restored from it."""
+    example = fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id"))
+    original = fill_in_middle.restored(F.col("e.output"), F.col("e.form"))
+    return (_table(spark, tables, "documents").select("doc_id", example.alias("e"))
+            .select("doc_id", "e.n", "e.form", "e.prefix_chars", "e.middle_chars",
+                    F.sha2(F.col("e.output").cast("binary"), 256).alias("output_sha256"),
+                    F.sha2(original.cast("binary"), 256).alias("restored_sha256")))
