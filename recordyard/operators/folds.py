@@ -71,6 +71,18 @@ def _chunked(df: DataFrame, order_col: str, width: int) -> DataFrame:
     return df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(width)))
 
 
+def with_ranges(df: DataFrame, key: str, order_col: str, rows: int) -> DataFrame:
+    """Add ``range``, from 0 per key: consecutive stretches in ``order_col`` order
+    with fewer than twice ``rows`` rows each. ``order_col`` is a unique integer.
+    A key with up to ``rows`` rows within ``rows`` values has the range 0 only.
+    """
+    d = _chunked(df, order_col, rows)
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (d.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+              .select(key, "_chunk", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / rows).alias("range")))
+    return d.join(ranges, [key, "_chunk"]).drop("_chunk")
+
+
 def running_sum(df: DataFrame, key_cols: list[str], order_col: str, value: Column, out_col: str,
                 width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Add ``out_col``: the running sum of ``value`` per key in ``order_col``

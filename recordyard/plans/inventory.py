@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordyard.functions.text import decimal_text, text_or_null, utc_day
-from recordyard.operators import aggregates, folds
+from recordyard.operators import aggregates, busy_stores, folds
 from recordyard.operators import inventory as inv
 from recordyard.session import run_folder
 from recordyard.sources.files import read_text_lines, write_text_lines
@@ -152,17 +152,32 @@ JOIN k ON r.store_id = k.store_id AND r.item_id = k.item_id WHERE r.rk <= k.k"""
 
 # -- replays ---------------------------------------------------------------------
 
-def replay_ledger(stores: DataFrame, lots: DataFrame, ops: DataFrame) -> DataFrame:
+def _split_busy(ops: DataFrame, most: int, *tables: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """``tables`` without and with the rows of stores that have more than ``most``
+    operations; the second list is empty when there are none."""
+    busy = ops.groupBy("store_id").count().filter(F.col("count") > most).select("store_id")
+    if busy.isEmpty():
+        return list(tables), []
+    return [t.join(busy, "store_id", "left_anti") for t in tables], [t.join(busy, "store_id", "left_semi") for t in tables]
+
+
+def replay_ledger(stores: DataFrame, lots: DataFrame, ops: DataFrame, folder: str,
+                  busy: int = busy_stores.RANGE_ROWS) -> DataFrame:
     """Replay every store's operations in seq order; one row per operation
-    (kind 'op') plus the closing lots (kind 'lot') and cash (kind 'cash')."""
-    events = inv.store_events(stores, lots, ops)
-    return folds.sorted_fold(events, ["store_id"], ["kind", "seq"], inv.LedgerReplay, inv.LEDGER_SCHEMA)
+    (kind 'op') plus the closing lots (kind 'lot') and cash (kind 'cash').
+
+    A store is replayed in one task unless it has more than ``busy``
+    operations; then its items are replayed apart from each other.
+    """
+    usual, large = _split_busy(ops, busy, stores, lots, ops)
+    replay = folds.sorted_fold(inv.store_events(*usual), ["store_id"], ["kind", "seq"], inv.LedgerReplay, inv.LEDGER_SCHEMA)
+    return replay.unionByName(busy_stores.replay_by_item(*large, folder, busy)) if large else replay
 
 
 def _ledger_run(spark, tables_dir, out_dir):
     stores = load(spark, tables_dir, "stores")
     lots = load(spark, tables_dir, "store_items")
-    replay = replay_ledger(stores, lots, _ops(spark, tables_dir))
+    replay = replay_ledger(stores, lots, _ops(spark, tables_dir), f"{out_dir}/busy")
     replay.write.partitionBy("kind").parquet(f"{out_dir}/replay")
     return spark.read.parquet(f"{out_dir}/replay")
 
@@ -229,12 +244,20 @@ r AS (
 SELECT seq, store_id, item_id, outcome, stock_after FROM r"""
 
 
+def replay_purchases(stores: DataFrame, buys: DataFrame, folder: str, busy: int = busy_stores.RANGE_ROWS) -> DataFrame:
+    """Purchases in seq order per store against its opening cash. Those of a
+    store with more than ``busy`` of them are replayed in ranges."""
+    usual, large = _split_busy(buys, busy, stores, buys)
+    events = inv.store_events(usual[0], None, usual[1])
+    replay = folds.sorted_fold(events, ["store_id"], ["kind", "seq"], inv.PurchaseReplay, inv.PURCHASE_SCHEMA)
+    return replay.unionByName(busy_stores.replay_purchases(*large, folder, busy)) if large else replay
+
+
 def store_purchase(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Purchases against opening cash; writes the bought lots to ``out_dir/lots``."""
     out_dir = out_dir or run_folder(spark, "store_purchase")
-    events = inv.store_events(load(spark, tables_dir, "stores"), None, _ops(spark, tables_dir, "buy"))
-    folds.sorted_fold(events, ["store_id"], ["kind", "seq"], inv.PurchaseReplay,
-                      inv.PURCHASE_SCHEMA).write.parquet(f"{out_dir}/purchases")
+    replay = replay_purchases(load(spark, tables_dir, "stores"), _ops(spark, tables_dir, "buy"), f"{out_dir}/busy")
+    replay.write.parquet(f"{out_dir}/purchases")
     done = spark.read.parquet(f"{out_dir}/purchases")
     (done.filter(F.col("outcome") == "ok")
      .select("seq", "store_id", "item_id", "name", "description", "price", "stock", "margin")
