@@ -1,8 +1,8 @@
-"""Bulk create, update and delete of table snapshots from a call log.
+"""Bulk create, update and delete of table rows from a call log.
 
-Parquet tables cannot be updated in place, so a change job reads the
-current snapshot and the calls, and writes a new snapshot. The jobs are
-joins and aggregates, not a row-by-row replay:
+Parquet tables cannot be updated in place, so a change job reads the current
+rows and the calls, and writes what changes. The jobs are joins and aggregates,
+not a row-by-row replay:
 
 * a call's outcome depends on its own body and on whether its target row
   still exists at that point of the log; a row exists from the start (when
@@ -151,18 +151,11 @@ def last_values(patches: DataFrame, spec: TableSpec, key: str = "target_id") ->
     return patches.groupBy(key).agg(*aggs, F.max(F.col("action") == "delete").alias("_gone"))
 
 
-def new_snapshot(table: DataFrame, outcomes: DataFrame, created: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stored rows minus applied deletes, with applied updates, plus created rows."""
-    applied = outcomes.filter((F.col("action") != "create") & (F.col("outcome") == "applied"))
-    last = last_values(applied, spec).withColumnRenamed("target_id", "_id")
+def patched(table: DataFrame, last: DataFrame, spec: TableSpec) -> DataFrame:
+    """Stored rows with the ``last`` values set for their ``_id``, without deleted ones."""
     kept = table.join(last, "_id", "left").filter(~F.coalesce("_gone", F.lit(False)))
-    cols = []
-    for c in spec.columns:
-        if c in spec.patchable:
-            cols.append(F.when(F.col(f"last_{c}").isNotNull(), F.col(f"last_{c}.v")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return kept.select(*cols).unionByName(created.select(*spec.columns))
+    return kept.select(*(F.when(F.col(f"last_{c}").isNotNull(), F.col(f"last_{c}.v")).otherwise(F.col(c)).alias(c)
+                         if c in spec.patchable else F.col(c) for c in spec.columns))
 
 
 def created_rows(outcomes: DataFrame, spec: TableSpec, taken: DataFrame) -> DataFrame:

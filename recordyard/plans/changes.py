@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from recordyard.functions import jsonbody as J
 from recordyard.functions.ids import fresh_object_ids
 from recordyard.operators import changes as ch
-from recordyard.operators import folds, reads
+from recordyard.operators import folds, reads, versions
 from recordyard.plans.requests import calls, chat_ids
 from recordyard.session import run_folder
 from recordyard.sources.files import write_json_records
-from recordyard.sources.tables import load
+from recordyard.sources.tables import load, table_path
 
 OUTCOME_COLS = ["seq", "route", "outcome", "error_code", "row_id"]
 
@@ -28,80 +28,99 @@ def table_calls(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return calls(spark, tables_dir, f"{table}.create", f"{table}.update", f"{table}.delete")
 
 
-def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, taken: DataFrame,
-                  out_dir: str, rewrite: bool = True) -> DataFrame:
-    """Apply one table's calls in seq order; write ``created/``, ``snapshot/`` and
-    ``rejected/`` under ``out_dir`` and return one outcome row per call. Without
-    ``rewrite`` there is no snapshot: new rows are only in ``created/``."""
+def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, taken: DataFrame, out_dir: str) -> DataFrame:
+    """Apply one table's calls in seq order and return one outcome row per call.
+
+    Under ``out_dir``, ``created/`` holds the new rows with their call's ``seq``,
+    ``layer/`` what changes in the table, and ``rejected/`` the rejected calls.
+    Passwords are written for applied calls only.
+    """
     spark = table_df.sparkSession
-    parsed = ch.parse_calls(call_df, spec)
-    outcomes = ch.resolve_outcomes(parsed, table_df)
+    outcomes = ch.resolve_outcomes(ch.parse_calls(call_df, spec), table_df)
     if spec.unique == "email":
-        # Uniqueness rounds read the outcomes many times; parse them once.
-        outcomes.write.parquet(f"{out_dir}/resolved")
-        outcomes = resolve_unique_emails(spark.read.parquet(f"{out_dir}/resolved"), table_df,
-                                         f"{out_dir}/email_rounds")
-    outcomes.write.parquet(f"{out_dir}/calls")
+        # Uniqueness takes several passes, so what it needs of the calls is written once.
+        (outcomes.select("seq", "action", "outcome", "target_id", "set_email", "new_email", "val_email")
+         .write.parquet(f"{out_dir}/claims"))
+        refused = refused_emails(spark.read.parquet(f"{out_dir}/claims"), table_df, f"{out_dir}/email_rounds")
+        outcomes = outcomes.join(refused.withColumn("_refused", F.lit(True)), "seq", "left")
+        outcomes = (outcomes.withColumn("outcome", F.when(F.col("_refused"), "rejected").otherwise(F.col("outcome")))
+                    .withColumn("error_code", F.when(F.col("_refused"), "email.unique").otherwise(F.col("error_code")))
+                    .drop("_refused"))
+    secrets = [c for c in ("new_password", "val_password") if c in outcomes.columns]
+    (outcomes.withColumns({c: F.when(F.col("outcome") == "applied", F.col(c)) for c in secrets})
+     .withColumn("body", J.without_password(F.col("body"))).write.parquet(f"{out_dir}/calls"))
     outcomes = spark.read.parquet(f"{out_dir}/calls")
-    created = ch.created_rows(outcomes, spec, taken)
-    created.write.parquet(f"{out_dir}/created")
+    ch.created_rows(outcomes, spec, taken).write.parquet(f"{out_dir}/created")
     created = spark.read.parquet(f"{out_dir}/created")
-    if rewrite:
-        ch.new_snapshot(table_df, outcomes, created, spec).write.parquet(f"{out_dir}/snapshot")
+    versions.write_layer(outcomes, created, spec.name, f"{out_dir}/layer")
     (outcomes.filter(F.col("outcome") == "rejected")
-     .select("seq", "received_at", "route", "target_id", J.without_password(F.col("body")).alias("body"),
-             "error_code")
-     .write.parquet(f"{out_dir}/rejected"))
+     .select("seq", "received_at", "route", "target_id", "body", "error_code").write.parquet(f"{out_dir}/rejected"))
     new_ids = created.select("seq", F.col("_id").alias("_new_id"))
     return (outcomes.join(new_ids, "seq", "left")
             .select("seq", "route", "outcome", "error_code",
                     F.when(F.col("action") == "create", F.col("_new_id")).otherwise(F.col("target_id")).alias("row_id")))
 
 
-def _apply(spark, tables_dir, table, out_dir):
-    out_dir = out_dir or run_folder(spark, f"apply_{table}_changes")
-    return apply_changes(load(spark, tables_dir, table, distinct=True), table_calls(spark, tables_dir, table),
-                         ch.SPECS[table], chat_ids(spark, tables_dir), out_dir)
+def _apply(spark: SparkSession, tables_dir: str, table: str, call_df: DataFrame, out_dir: str, previous: str | None = None,
+           rewrite: bool = True) -> DataFrame:
+    """Apply calls to a stored table, or to what an earlier job left under
+    ``previous``. The new table is described by ``version/``; its ``snapshot/``
+    holds the buckets that changed, which at first are all."""
+    old = (versions.load(spark, f"{previous}/version") if previous
+           else versions.first_version(table, table_path(tables_dir, table)))
+    outcomes = apply_changes(versions.read(spark, old), call_df, ch.SPECS[table], chat_ids(spark, tables_dir), out_dir)
+    new = versions.with_layer(old, f"{out_dir}/layer")
+    versions.save(spark, versions.compacted(spark, new, f"{out_dir}/snapshot") if rewrite else new, f"{out_dir}/version")
+    return outcomes
+
+
+def changed_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table as a change job left it under ``out_dir``."""
+    return versions.read(spark, versions.load(spark, f"{out_dir}/version"))
+
+
+def _apply_all(spark, tables_dir, table, out_dir):
+    return _apply(spark, tables_dir, table, table_calls(spark, tables_dir, table),
+                  out_dir or run_folder(spark, f"apply_{table}_changes"))
 
 
 def apply_user_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Users create/update/delete in call order, email kept unique."""
-    return _apply(spark, tables_dir, "users", out_dir)
+    return _apply_all(spark, tables_dir, "users", out_dir)
 
 
 def apply_workspace_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Workspace calls in call order; deletes do not cascade."""
-    return _apply(spark, tables_dir, "workspaces", out_dir)
+    return _apply_all(spark, tables_dir, "workspaces", out_dir)
 
 
 def apply_channel_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Channel calls in call order; a create's workspace_id becomes id_workspace."""
-    return _apply(spark, tables_dir, "channels", out_dir)
+    return _apply_all(spark, tables_dir, "channels", out_dir)
 
 
 def apply_member_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Membership calls in call order; role defaults to 'user' when left out."""
-    return _apply(spark, tables_dir, "members", out_dir)
+    return _apply_all(spark, tables_dir, "members", out_dir)
 
 
 def apply_message_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Message calls in call order; repeated stored copies count as one row."""
-    return _apply(spark, tables_dir, "messages", out_dir)
+    return _apply_all(spark, tables_dir, "messages", out_dir)
 
 
 # -- email uniqueness across a sequence of user calls --------------------------
 
-def apply_action(spark: SparkSession, tables_dir: str, table: str, action: str,
-                 out_dir: str | None = None) -> DataFrame:
-    """Apply only one kind of call ('create', 'update' or 'delete') for one
-    chat table, in call order against the stored table; writes the new
-    snapshot and the rejected calls like the full change jobs. Creates only
-    add rows, so they leave the stored ones alone: ``created/`` holds what is
-    to be appended, each row with its call's ``seq``."""
-    out_dir = out_dir or run_folder(spark, f"{table}_{action}")
-    return apply_changes(load(spark, tables_dir, table, distinct=True),
-                         calls(spark, tables_dir, f"{table}.{action}"), ch.SPECS[table],
-                         chat_ids(spark, tables_dir), out_dir, rewrite=action != "create")
+def apply_action(spark: SparkSession, tables_dir: str, table: str, action: str, out_dir: str | None = None,
+                 previous: str | None = None) -> DataFrame:
+    """Apply only one kind of call ('create', 'update' or 'delete') for one chat
+    table, in call order; writes the changed table and the rejected calls like
+    the full change jobs. Creates leave stored rows alone, so they only add a
+    layer to the version. ``previous`` is the folder of an earlier change job on
+    the same table: its result is changed, and only the buckets that hold called
+    rows are written."""
+    return _apply(spark, tables_dir, table, calls(spark, tables_dir, f"{table}.{action}"),
+                  out_dir or run_folder(spark, f"{table}_{action}"), previous, rewrite=action != "create")
 
 
 def workspaces_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,9 +158,10 @@ def members_update(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return apply_action(spark, tables_dir, "members", "update", out_dir)
 
 
-def messages_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def messages_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    previous: str | None = None) -> DataFrame:
     """Patch messages in call order."""
-    return apply_action(spark, tables_dir, "messages", "update", out_dir)
+    return apply_action(spark, tables_dir, "messages", "update", out_dir, previous)
 
 
 def channels_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,9 +174,10 @@ def members_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return apply_action(spark, tables_dir, "members", "delete", out_dir)
 
 
-def messages_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def messages_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    previous: str | None = None) -> DataFrame:
     """Remove messages."""
-    return apply_action(spark, tables_dir, "messages", "delete", out_dir)
+    return apply_action(spark, tables_dir, "messages", "delete", out_dir, previous)
 
 
 # Sequence number standing for 'before every call' (stored emails); times 4
@@ -164,8 +185,8 @@ def messages_delete(spark: SparkSession, tables_dir: str, out_dir: str | None =
 _BEFORE_ALL = -(1 << 59)
 
 
-def resolve_unique_emails(outcomes: DataFrame, users: DataFrame, work_dir: str) -> DataFrame:
-    """Reject creates and email updates whose email another user holds at
+def refused_emails(outcomes: DataFrame, users: DataFrame, work_dir: str) -> DataFrame:
+    """``seq`` of creates and email updates whose email another user holds at
     that point of the log.
 
     Who holds an email at a given call depends on which earlier email claims
@@ -192,7 +213,7 @@ def resolve_unique_emails(outcomes: DataFrame, users: DataFrame, work_dir: str)
     claims.write.parquet(f"{work_dir}/claims")
     claims = spark.read.parquet(f"{work_dir}/claims")
     if claims.limit(1).count() == 0:
-        return outcomes  # no call claims an email: nothing can clash
+        return claims.select("seq")  # no call claims an email: nothing can clash
     decided = claims.select("seq", F.lit(True).alias("ok"))
     rounds = 0
     while True:
@@ -206,12 +227,7 @@ def resolve_unique_emails(outcomes: DataFrame, users: DataFrame, work_dir: str)
         decided = nxt
         if changed == 0:
             break
-    refused = decided.filter(~F.col("ok")).select("seq", F.lit(True).alias("_refused"))
-    out = outcomes.join(refused, "seq", "left")
-    bad = F.coalesce(F.col("_refused"), F.lit(False))
-    return (out.withColumn("outcome", F.when(bad, F.lit("rejected")).otherwise(F.col("outcome")))
-            .withColumn("error_code", F.when(bad, F.lit("email.unique")).otherwise(F.col("error_code")))
-            .drop("_refused"))
+    return decided.filter(~F.col("ok")).select("seq")
 
 
 def _decide(claims: DataFrame, decided: DataFrame, deletes: DataFrame, initial: DataFrame) -> DataFrame:

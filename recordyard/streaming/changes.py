@@ -3,85 +3,72 @@ keeps the five chat tables current.
 
 Each micro-batch takes the calls it has not seen and, for every table that
 has calls in it, runs the batch change job (``plans.changes.apply_changes``)
-against that table's current snapshot, which applies the calls in seq order
-exactly as the batch job does over the whole log. The new snapshots, the
-rejected calls and the outcomes go into the batch's attempt folder; the
-progress record then names the current snapshot of every table, so a table
-without calls in a batch is carried forward without being rewritten.
+against that table as it stands, which applies the calls in seq order exactly
+as the batch job does over the whole log. Only the changes are written, as a
+new layer over the table, and the progress record names the current version of
+every table. Readers merge the layers. After every so many layers the buckets
+that they touch are written anew (``operators.versions``).
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordyard.operators import changes as ch
+from recordyard.operators import versions
 from recordyard.plans.changes import OUTCOME_COLS, apply_changes
-from recordyard.sources.tables import CHAT_TABLES, distinct_records, table_schema
+from recordyard.sources.tables import CHAT_TABLES
 from recordyard.streaming import batches
 
 ROUTES = tuple(f"{t}.{a}" for t in CHAT_TABLES for a in ("create", "update", "delete"))
+MOST_LAYERS = 20  # of changes over a table before they are merged into its buckets
 OUTCOME_SCHEMA = "seq bigint, route string, outcome string, error_code string, row_id string"
 
 
-def _snapshot(spark: SparkSession, path: str, table: str, initial: bool) -> DataFrame:
-    df = spark.read.schema(table_schema(table)).parquet(path)
-    return distinct_records(df, table) if initial else df
-
-
-def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, str]) -> None:
-    """Apply one micro-batch of request-log rows to the five snapshots.
+def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, str], most_layers: int = MOST_LAYERS) -> None:
+    """Apply one micro-batch of request-log rows to the five tables.
     ``initial`` maps each chat table to its Parquet path at stream start."""
     spark = batch.sparkSession
     if batches.is_committed(spark, root, batch_id):
         return
     prev = batches.latest_before(spark, root, batch_id)
     last_seq = prev["last_seq"] if prev else None
-    current = prev["info"]["snapshots"] if prev else {t: {"path": p, "initial": True} for t, p in initial.items()}
+    current = prev["info"]["versions"] if prev else {t: versions.first_version(t, p) for t, p in initial.items()}
     seen = batches.read_committed(spark, root, "outcomes", OUTCOME_SCHEMA) if prev else None
     calls = batches.unseen(batch.filter(F.col("route").isin(*ROUTES)), last_seq, seen)
-    calls = calls.withColumn("_table", F.substring_index("route", ".", 1))
+    # Kept in the session, not written: the bodies hold passwords.
+    calls = calls.withColumn("_table", F.substring_index("route", ".", 1)).persist()
+    touched = [r["_table"] for r in calls.select("_table").distinct().collect()]
+    tables = {t: versions.read(spark, v) for t, v in current.items()}
+    taken = reduce(DataFrame.unionByName, (df.select("_id") for df in tables.values()))
 
     attempt = batches.new_attempt(root, batch_id)
-    work = f"{root}/work/{attempt}"
-    calls.write.parquet(f"{work}/calls")
-    calls = spark.read.parquet(f"{work}/calls")
-    touched = [r["_table"] for r in calls.select("_table").distinct().collect()]
-    snaps = {t: _snapshot(spark, s["path"], t, s["initial"]) for t, s in current.items()}
-    taken = None
-    for t in CHAT_TABLES:
-        ids = snaps[t].select("_id")
-        taken = ids if taken is None else taken.unionByName(ids)
-
-    parts, after = [], dict(current)
-    for t in CHAT_TABLES:
-        if t not in touched:
-            continue
-        out = f"{work}/{t}"
-        parts.append(apply_changes(snaps[t], calls.filter(F.col("_table") == t).drop("_table"),
-                                   ch.SPECS[t], taken, out))
-        after[t] = {"path": f"{out}/snapshot", "initial": False}
-    if parts:
-        outcomes = parts[0]
-        for p in parts[1:]:
-            outcomes = outcomes.unionByName(p)
-    else:
-        outcomes = spark.createDataFrame([], OUTCOME_SCHEMA)
-    outcomes.select(*OUTCOME_COLS).write.parquet(f"{root}/outcomes/{attempt}")
+    parts, after = [spark.createDataFrame([], OUTCOME_SCHEMA)], dict(current)
+    for t in sorted(touched):
+        out = f"{root}/work/{attempt}/{t}"
+        parts.append(apply_changes(tables[t], calls.filter(F.col("_table") == t).drop("_table"), ch.SPECS[t], taken, out))
+        after[t] = versions.with_layer(current[t], f"{out}/layer")
+        if len(after[t]["layers"]) > most_layers:
+            after[t] = versions.compacted(spark, after[t], f"{out}/snapshot")
+    reduce(DataFrame.unionByName, parts).select(*OUTCOME_COLS).write.parquet(f"{root}/outcomes/{attempt}")
     max_seq = calls.agg(F.max("seq")).first()[0]
+    calls.unpersist()
     seqs = [s for s in (last_seq, max_seq) if s is not None]
     batches.commit(spark, root, batch_id, attempt, max(seqs) if seqs else None,
-                   {"snapshots": after, "touched": sorted(touched)})
+                   {"versions": after, "touched": sorted(touched)})
 
 
 def start_changes(requests: DataFrame, root: str, initial: dict[str, str], checkpoint: str,
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                  available_now: bool = True, processing_time: str | None = None,
+                  most_layers: int = MOST_LAYERS) -> StreamingQuery:
     """Keep the chat tables current from a streaming DataFrame of request-log rows."""
     writer = (requests.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root, initial)))
+              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root, initial, most_layers)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
         availableNow=available_now)
     return writer.start()
@@ -92,11 +79,10 @@ def applied(spark: SparkSession, root: str) -> DataFrame:
     return batches.read_committed(spark, root, "outcomes", OUTCOME_SCHEMA)
 
 
-def current_snapshot(spark: SparkSession, root: str, table: str, initial: dict[str, str]) -> DataFrame:
+def current_table(spark: SparkSession, root: str, table: str, initial: dict[str, str]) -> DataFrame:
     """A chat table as of the latest committed micro-batch."""
     prev = batches.latest_before(spark, root, 1 << 62)
-    snap = prev["info"]["snapshots"][table] if prev else {"path": initial[table], "initial": True}
-    return _snapshot(spark, snap["path"], table, snap["initial"])
+    return versions.read(spark, prev["info"]["versions"][table] if prev else versions.first_version(table, initial[table]))
 
 
 REJECTED_SCHEMA = ("seq bigint, received_at timestamp, route string, target_id string, body string, "
