@@ -7,11 +7,18 @@ as a whole (how many digits, which separators, what stands before it), and
 dynamic programming picks the best set of spans and their kinds together. It
 learns from the rules' own matches. A text without digits and ``@`` holds no
 candidates and costs one search.
+
+An unbroken run of letters and digits is one unit: it is a candidate at any
+length, and no candidate ends inside it. Candidates made of several units have
+up to 64 characters, and numbers among them up to 19 digits or little more; the
+rules have no such bounds. Texts of any length are
+searched whole, with candidates scored in blocks.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,22 +30,26 @@ from recordyard.llm.words import text_function
 
 KINDS = ("email", "ip", "card", "phone", "secret")  # also the order of spans that start together
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
-_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Possessive repeats take no memory for a match of millions of characters.
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SECRET = re.compile(r"(?:token|secret|password|key)[\"']?\s?[=:]\s?[\"']?([A-Za-z0-9]{16,64})(?![A-Za-z0-9])"
+_SECRET = re.compile(r"(?:token|secret|password|key)[\"']?\s?[=:]\s?[\"']?([A-Za-z0-9]{16,}+)"
                      r"|(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16})(?![A-Za-z0-9])")
 _SEED = re.compile(r"[0-9@]+")
-_ATOM = re.compile(r"[A-Za-z]+|[0-9]+|.", re.DOTALL)
-_REACH = 64  # characters of context around a digit or @, and the longest candidate
+_ATOM = re.compile(r"[A-Za-z0-9]+|.", re.DOTALL)
+_RUN = re.compile(r"[A-Za-z0-9]*")
+_REACH = 64  # characters of context around a digit or @, and the longest candidate of several parts
+_MOST_DIGITS = 19  # of a number in several parts
+_BLOCK = 4096  # candidates scored at a time
 _N_FEATURES = 18
 
 Span = tuple[int, int, int]  # start, stop, place in KINDS
 
 
 def _digits(text: str) -> str:
-    return "".join(re.findall("[0-9]", text))
+    return re.sub("[^0-9]+", "", text)
 
 
 def _luhn(digits: str) -> bool:
@@ -70,41 +81,66 @@ def rule_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _plain(char: str) -> bool:
+    return char.isalnum() and char.isascii()
+
+
 def regions(text: str) -> list[tuple[int, str]]:
-    """Stretches of text around digits and ``@``, with their start."""
+    """Stretches of text around digits and ``@``, with their start. They don't
+    begin or end within a run of letters and digits."""
     out: list[list[int]] = []
     for seed in _SEED.finditer(text):
         start, stop = max(0, seed.start() - _REACH), seed.end() + _REACH
         if out and start <= out[-1][1]:
-            out[-1][1] = stop
+            out[-1][1] = max(stop, out[-1][1])
+            continue
+        if out:
+            out[-1][1] = _RUN.match(text, out[-1][1]).end()
+        least = out[-1][1] if out else 0
+        while start > least and _plain(text[start - 1]) and _plain(text[start]):
+            start -= 1
+        if out and start <= least:
+            out[-1][1] = max(stop, least)
         else:
             out.append([start, stop])
+    if out and out[-1][1] < len(text):
+        out[-1][1] = _RUN.match(text, out[-1][1]).end()
     return [(start, text[start:stop]) for start, stop in out]
 
 
-def _candidates(text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Atom borders, spans between borders that may be entities, and their features."""
-    borders = [m.start() for m in _ATOM.finditer(text)] + [len(text)]
+def _borders(text: str) -> array:
+    return array("q", (*(m.start() for m in _ATOM.finditer(text)), len(text)))
+
+
+def _candidates(text: str, borders: array) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
+    """Blocks of spans between borders that may be entities, with their
+    features, in ascending order of their first border."""
     spans, rows = [], []
-    for i, start in enumerate(borders[:-1]):
-        if not (text[start].isalnum() and text[start].isascii() or text[start] == "+"):
+    for i in range(len(borders) - 1):
+        start = borders[i]
+        if not (_plain(text[start]) or text[start] == "+"):
             continue
         letters = digits = ats = 0
         for j in range(i + 1, len(borders)):
-            atom = text[borders[j - 1]:borders[j]]
-            if borders[j] - start > _REACH:
+            if j > i + 1 and (borders[j] - start > _REACH or digits > _MOST_DIGITS and not letters):
                 break
+            atom = text[borders[j - 1]:borders[j]]
             if not atom.isascii() or not (atom.isalnum() or atom in "@._%+-() ") or atom == " " and (letters or ats):
                 break
-            letters += atom.isalpha()
+            numbers = sum(map(atom.count, "0123456789"))
+            letters += numbers < len(atom) and atom.isalnum()
             ats += atom == "@"
-            digits += len(atom) if atom.isdigit() else 0
+            digits += numbers
             length = borders[j] - start
             if atom.isalnum() and (ats == 1 or digits >= 7 and not letters or length >= 16 and digits and letters
                                    or not letters and text.count(".", start, borders[j]) == 3):
                 spans.append((i, j))
                 rows.append(_features(text, start, borders[j]))
-    return borders, spans, np.array(rows, float).reshape(-1, _N_FEATURES)
+        if len(spans) >= _BLOCK:
+            yield spans, np.array(rows, float)
+            spans, rows = [], []
+    if spans:
+        yield spans, np.array(rows, float)
 
 
 def _features(text: str, start: int, stop: int) -> list[bool]:
@@ -134,7 +170,9 @@ def learn(texts: list[str], epochs: int = 12, rate: float = 0.5, decay: float =
     """Weights (a row per kind) that make the rules' spans likely in ``texts``."""
     cases = []
     for text in texts:
-        borders, spans, rows = _candidates(text)
+        borders = _borders(text)
+        blocks = list(_candidates(text, borders))
+        spans = [span for block, _ in blocks for span in block]
         place = {border: i for i, border in enumerate(borders)}
         secrets = [(*m.span(m.lastindex), 4) for m in _SECRET.finditer(text)]
         gold, done = {}, 0
@@ -142,7 +180,7 @@ def learn(texts: list[str], epochs: int = 12, rate: float = 0.5, decay: float =
             if start >= done and (at := (place.get(start), place.get(stop))) in spans:
                 gold[spans.index(at)], done = kind, stop
         if spans:
-            cases.append((len(borders), spans, rows, gold))
+            cases.append((len(borders), spans, np.concatenate([rows for _, rows in blocks]), gold))
     weights = np.zeros((len(KINDS), _N_FEATURES))
     weights[:, 0] = -2.0  # without evidence a span is no entity
     past = np.full(weights.shape, 1e-6)
@@ -174,28 +212,32 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
     """The best set of spans that don't overlap, by the field's scores."""
     out = []
     for offset, part in regions(text):
-        borders, spans, rows = _candidates(part)
-        if not spans:
-            continue
-        scores = rows @ weights.T
-        kinds, best = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
-        total, choice = [0.0] * len(borders), [-1] * len(borders)
-        ending: dict[int, list[int]] = {}
-        for n, (_, j) in enumerate(spans):
-            ending.setdefault(j, []).append(n)
-        for j in range(1, len(borders)):
-            total[j] = total[j - 1]
-            for n in ending.get(j, ()):
-                if total[spans[n][0]] + best[n] > total[j]:
-                    total[j], choice[j] = total[spans[n][0]] + best[n], n
-        j = len(borders) - 1
-        while j:
-            if choice[j] < 0:
-                j -= 1
-                continue
-            i, stop = spans[choice[j]]
-            out.append((offset + borders[i], offset + borders[stop], kinds[choice[j]]))
-            j = i
+        borders = _borders(part)
+        total = array("d", bytes(8 * len(borders)))  # the best score up to each border
+        chosen: dict[int, tuple[int, int]] = {}  # the span that ends at a border and gives its score
+        at = 0
+        for spans, rows in _candidates(part, borders):
+            scores = rows @ weights.T
+            for (i, j), kind, best in zip(spans, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
+                while at < i:  # nothing that ends by here can follow
+                    at += 1
+                    if total[at - 1] >= total[at]:
+                        total[at] = total[at - 1]
+                        chosen.pop(at, None)
+                if total[i] + best > max(total[j], 0.0):
+                    total[j], chosen[j] = total[i] + best, (i, kind)
+        while at < len(borders) - 1:
+            at += 1
+            if total[at - 1] >= total[at]:
+                total[at] = total[at - 1]
+                chosen.pop(at, None)
+        while at:
+            if at in chosen:
+                i, kind = chosen[at]
+                out.append((offset + borders[i], offset + borders[at], kind))
+                at = i
+            else:
+                at -= 1
     return sorted(out)
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -126,6 +127,44 @@ def test_the_field_learns_tokens_from_examples():
         assert pii.field_spans(text, weights) == [(12, 12 + len(token), 4)]
 
 
+def test_long_keys_are_found_whole_and_long_texts_take_little_memory():
+    # Made-up keys.
+    random.seed(9)
+    lines = [f'token = "{random.getrandbits(160):040x}"' for _ in range(60)] + [f"about {n} apples" for n in range(60)]
+    weights = pii.learn(lines)
+    for size in (65, 128, 500, 5000):
+        for key in ("".join(random.choices("0123456789abcdef", k=size)), "a" * (size - 1) + "7", "7" + "a" * (size - 1)):
+            text = f'Here: token = "{key}" ok'
+            assert pii.field_spans(text, weights) == [(15, 15 + size, 4)]
+    tracemalloc.start()
+    for text in ("".join(random.choices("0123456789abcdef", k=5_000_000)), "7" * 1_000_000, "x@y." * 500, "7.1 " * 500):
+        pii.all_spans(text, weights)
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
+
+
+def test_the_best_spans_equal_those_of_all_sets(monkeypatch):
+    rng = random.Random(3)
+    monkeypatch.setattr(pii, "_BLOCK", 2)
+    for _ in range(150):
+        text = "".join(rng.choices(["12", "345", "a@b.cd", " ", ".", "-", "+4", "k1x9" * 4, "\n"], k=9))
+        weights = np.array([[rng.gauss(0, 1) for _ in range(pii._N_FEATURES)] for _ in pii.KINDS])
+        score = {}
+        for offset, part in pii.regions(text):
+            borders = pii._borders(part)
+            for spans, rows in pii._candidates(part, borders):
+                for (i, j), row in zip(spans, rows):
+                    score[offset + borders[i], offset + borders[j]] = max(weights @ row)
+
+        def best(start):  # over all sets of spans from here on
+            ways = [best(min((a for a, _ in score if a > start), default=len(text) + 1))] if start <= len(text) else [0]
+            return max([*ways, *(v + best(b) for (a, b), v in score.items() if a == start)])
+
+        found = pii.field_spans(text, weights)
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+        assert abs(sum(score[a, b] for a, b, _ in found) - best(0)) < 1e-9
+
+
 def test_the_field_learns_from_the_whole_text(spark):
     # Made-up access tokens, behind many numbers that stand apart or close together.
     random.seed(6)
