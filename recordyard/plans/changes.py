@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from recordyard.functions import jsonbody as J
 from recordyard.functions.ids import fresh_object_ids
 from recordyard.operators import changes as ch
-from recordyard.operators import folds, reads, versions
+from recordyard.operators import reads, versions
+from recordyard.operators.emails import refused_claims
 from recordyard.plans.requests import calls, chat_ids
 from recordyard.session import run_folder
 from recordyard.sources.files import write_json_records
@@ -38,10 +39,11 @@ def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, t
     spark = table_df.sparkSession
     outcomes = ch.resolve_outcomes(ch.parse_calls(call_df, spec), table_df)
     if spec.unique == "email":
-        # Uniqueness takes several passes, so what it needs of the calls is written once.
-        (outcomes.select("seq", "action", "outcome", "target_id", "set_email", "new_email", "val_email")
-         .write.parquet(f"{out_dir}/claims"))
-        refused = refused_emails(spark.read.parquet(f"{out_dir}/claims"), table_df, f"{out_dir}/email_rounds")
+        new = F.col("action") == "create"
+        claims = outcomes.filter("outcome = 'applied' and (action != 'update' or set_email)").select(
+            "seq", "action", F.when(new, F.concat(F.lit("new:"), "seq")).otherwise(F.col("target_id")).alias("user"),
+            F.when(new, F.col("new_email")).when(F.col("action") == "update", F.col("val_email")).alias("email"))
+        refused = refused_claims(claims, table_df, f"{out_dir}/emails")
         outcomes = outcomes.join(refused.withColumn("_refused", F.lit(True)), "seq", "left")
         outcomes = (outcomes.withColumn("outcome", F.when(F.col("_refused"), "rejected").otherwise(F.col("outcome")))
                     .withColumn("error_code", F.when(F.col("_refused"), "email.unique").otherwise(F.col("error_code")))
@@ -109,8 +111,6 @@ def apply_message_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
     return _apply_all(spark, tables_dir, "messages", out_dir)
 
 
-# -- email uniqueness across a sequence of user calls --------------------------
-
 def apply_action(spark: SparkSession, tables_dir: str, table: str, action: str, out_dir: str | None = None,
                  previous: str | None = None) -> DataFrame:
     """Apply only one kind of call ('create', 'update' or 'delete') for one chat
@@ -180,104 +180,6 @@ def messages_delete(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return apply_action(spark, tables_dir, "messages", "delete", out_dir, previous)
 
 
-# Sequence number standing for 'before every call' (stored emails); times 4
-# it still fits a BIGINT.
-_BEFORE_ALL = -(1 << 59)
-
-
-def refused_emails(outcomes: DataFrame, users: DataFrame, work_dir: str) -> DataFrame:
-    """``seq`` of creates and email updates whose email another user holds at
-    that point of the log.
-
-    Who holds an email at a given call depends on which earlier email claims
-    were accepted, which in turn depends on earlier claims. The decisions are
-    found as a fixpoint: start by accepting every claim, recompute each
-    claim's decision from the holders implied by the current decisions, and
-    repeat until nothing changes. A claim's decision depends only on earlier
-    claims, so every round fixes at least the earliest wrong decision and the
-    fixpoint is exactly the in-order result; in practice clashes are rare and
-    two or three rounds suffice. Every round is a set of joins, aggregates
-    and chunked scans, written out so lineage stays short.
-    """
-    spark = outcomes.sparkSession
-    claims = (outcomes.filter((F.col("outcome") == "applied")
-                              & ((F.col("action") == "create")
-                                 | ((F.col("action") == "update") & F.col("set_email"))))
-              .select("seq", F.when(F.col("action") == "create", F.concat(F.lit("new:"), F.col("seq").cast("string")))
-                      .otherwise(F.col("target_id")).alias("user"),
-                      F.col("action"),
-                      F.when(F.col("action") == "create", F.col("new_email")).otherwise(F.col("val_email")).alias("email")))
-    deletes = (outcomes.filter((F.col("action") == "delete") & (F.col("outcome") == "applied"))
-               .select("seq", F.col("target_id").alias("user")))
-    initial = users.select(F.lit(_BEFORE_ALL).alias("seq"), F.col("_id").alias("user"), F.col("email"))
-    claims.write.parquet(f"{work_dir}/claims")
-    claims = spark.read.parquet(f"{work_dir}/claims")
-    if claims.limit(1).count() == 0:
-        return claims.select("seq")  # no call claims an email: nothing can clash
-    decided = claims.select("seq", F.lit(True).alias("ok"))
-    rounds = 0
-    while True:
-        rounds += 1
-        nxt = _decide(claims, decided, deletes, initial)
-        path = f"{work_dir}/round{rounds}"
-        nxt.write.parquet(path)
-        nxt = spark.read.parquet(path)
-        changed = (nxt.join(decided.withColumnRenamed("ok", "_prev"), "seq")
-                   .filter(F.col("ok") != F.col("_prev")).limit(1).count())
-        decided = nxt
-        if changed == 0:
-            break
-    return decided.filter(~F.col("ok")).select("seq")
-
-
-def _decide(claims: DataFrame, decided: DataFrame, deletes: DataFrame, initial: DataFrame) -> DataFrame:
-    accepted = claims.join(decided.filter("ok"), "seq", "left_semi").select("seq", "user", "email")
-    # Email spans per user: from each accepted claim (or the stored email) to
-    # the user's next accepted claim or delete.
-    marks = (initial.select("seq", "user", "email", F.lit(False).alias("_end"))
-             .unionByName(accepted.withColumn("_end", F.lit(False)))
-             .unionByName(deletes.select("seq", "user", F.lit(None).cast("string").alias("email"), F.lit(True).alias("_end"))))
-    # The next mark of the same user, as a chunked scan in reverse seq order
-    # (a user with very many changes is spread over chunks).
-    marks = marks.withColumn("_rev", -F.col("seq"))
-    spans = (folds.running_last(marks, ["user"], "_rev", {"_until": (F.col("seq"), False)})
-             .drop("_rev").filter(~F.col("_end") & F.col("email").isNotNull()))
-    # Holder counts per email over time: +1 where a span starts, -1 where it
-    # ends, probes at each claim; ties on seq order end, probe, start.
-    starts = spans.select("email", (F.col("seq") * 4 + 2).alias("_o"), F.lit(1).alias("_d"),
-                          F.lit(None).cast("bigint").alias("_probe"))
-    # Stored holders all start before every call: one pre-aggregated +n per email.
-    starts = (starts.filter(F.col("_o") < _BEFORE_ALL * 4 + 4)
-              .groupBy("email", "_o").agg(F.sum("_d").alias("_d"), F.lit(None).cast("bigint").alias("_probe"))
-              .unionByName(starts.filter(F.col("_o") >= _BEFORE_ALL * 4 + 4)))
-    ends = spans.filter(F.col("_until").isNotNull()).select(
-        "email", (F.col("_until") * 4).alias("_o"), F.lit(-1).alias("_d"), F.lit(None).cast("bigint").alias("_probe"))
-    probes = claims.filter(F.col("email").isNotNull()).select(
-        "email", (F.col("seq") * 4 + 1).alias("_o"), F.lit(0).alias("_d"), F.col("seq").alias("_probe"))
-    events = starts.unionByName(ends).unionByName(probes)
-    counted = folds.running_sum(events, ["email"], "_o", F.col("_d"), "_holders")
-    holders = counted.filter(F.col("_probe").isNotNull()).select(F.col("_probe").alias("seq"), "_holders")
-    return _judge(claims, holders, accepted, initial, deletes)
-
-
-def _judge(claims, holders, accepted, initial, deletes):
-    # Current email of the claiming user just before its claim: the last
-    # accepted claim or the stored email, unless deleted (creates have none).
-    history = (initial.select("seq", "user", "email", F.lit(False).alias("_probe"))
-               .unionByName(accepted.select("seq", "user", "email", F.lit(False).alias("_probe")))
-               .unionByName(claims.select("seq", "user", F.lit(None).cast("string").alias("email"),
-                                          F.lit(True).alias("_probe"))))
-    # A probe sorts before the claim at its own seq: it sees the email before it.
-    history = history.withColumn("_ord", F.col("seq") * 2 + F.when(F.col("_probe"), 0).otherwise(1))
-    history = folds.running_last(history, ["user"], "_ord",
-                                 {"_current": (F.when(~F.col("_probe"), F.struct("email")), False)})
-    current = history.filter("_probe").select("seq", F.col("_current.email").alias("_own"))
-    j = claims.join(holders, "seq", "left").join(current, "seq", "left")
-    ok = (F.col("email").isNull() | F.coalesce(F.col("_own") == F.col("email"), F.lit(False))
-          | (F.coalesce(F.col("_holders"), F.lit(0)) == 0))
-    return j.select("seq", ok.alias("ok"))
-
-
 # -- one-step batches ------------------------------------------------------------
 
 def users_insert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
