@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from recordyard.llm.components import connected_components, local_roots
+from recordyard.llm.components import local_roots
 from recordyard.llm.training import hashed_sample
+from recordyard.operators.components import connected_components
 
 _BLOCK = 1500  # vectors of a list that are compared at a time
 _APART = 0.9  # pivots have a smaller cosine than this with each other
