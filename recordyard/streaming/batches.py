@@ -1,13 +1,17 @@
 """Exactly-once bookkeeping for ``foreachBatch`` jobs.
 
-Spark may run a micro-batch again after a failure (same batch id). Each run
-of a batch writes its outputs into a fresh attempt folder and, as its very
-last step, a one-row progress record naming that attempt. Readers take only
-the attempts named by progress records, so the leftovers of an interrupted
-attempt are never read, and a batch whose progress record already exists is
-skipped when Spark runs it again. Progress records are tiny (one row per
-micro-batch) and carry what the next batch needs: the largest ``seq`` seen
-and job-specific counters.
+Spark may run a micro-batch again after a failure (same batch id). Each run of
+a batch writes its outputs into fresh folders and, as its very last step, a
+one-row record that names them. Readers take only folders that the latest
+record names, so what an interrupted run leaves is never read, and a batch that
+has a record is skipped when Spark runs it again.
+
+A record holds all that the next batch and readers need: the largest ``seq``
+seen, job-specific counters, and the folders of every output so far. Whenever
+``MERGED`` folders of an output have come together, their rows are written once
+more as one folder, and so on with those, so after ten thousand batches some
+dozens are left. Records lie in folders by the digits of their batch number,
+and the latest is found without listing the others.
 """
 
 from __future__ import annotations
@@ -16,78 +20,89 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-PROGRESS_SCHEMA = "batch_id bigint, attempt string, last_seq bigint, info string"
+RECORD_SCHEMA = "batch_id bigint, last_seq bigint, info string, parts string"
+MERGED = 20
 
 
-def new_attempt(root: str, batch_id: int) -> str:
+def new_attempt(batch_id: int) -> str:
     return f"{batch_id:012d}-{uuid.uuid4().hex}"
 
 
-def _progress_path(root: str) -> str:
-    return f"{root}/progress"
+def _record_folder(root: str, batch_id: int) -> str:
+    digits = f"{batch_id:012d}"
+    return "/".join([root, "progress", *(digits[k:k + 2] for k in range(0, 12, 2))])
 
 
-def _exists(path: str) -> bool:
-    from pyarrow import fs as pafs
-    filesystem, base = pafs.FileSystem.from_uri(path)
-    return filesystem.get_file_info(base).type != pafs.FileType.NotFound
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """What lies in a folder, in order; nothing if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
 
 
-def progress(spark: SparkSession, root: str) -> DataFrame:
-    """All committed progress records (empty before the first commit)."""
-    path = _progress_path(root)
-    if not _exists(path):
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-
-
-def latest_before(spark: SparkSession, root: str, batch_id: int) -> dict | None:
-    """The committed record of the latest batch before ``batch_id``, if any."""
-    rows = (progress(spark, root).filter(F.col("batch_id") < batch_id)
-            .orderBy(F.col("batch_id").desc()).limit(1).collect())
-    if not rows:
+def _record(spark: SparkSession, root: str, batch_id: int) -> dict | None:
+    folder = _record_folder(root, batch_id)
+    done = [name for name in _names(spark, folder) if "_SUCCESS" in _names(spark, f"{folder}/{name}")]
+    if not done:
         return None
-    r = rows[0].asDict()
-    r["info"] = json.loads(r["info"]) if r["info"] else {}
-    return r
+    row = spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/{done[0]}").first().asDict()
+    return row | {"info": json.loads(row["info"]), "parts": json.loads(row["parts"])}
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return progress(spark, root).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, last_seq: int | None,
-           info: dict) -> None:
-    """Record the batch as done; written once, after all of its outputs."""
-    (spark.createDataFrame([(batch_id, attempt, last_seq, json.dumps(info))], PROGRESS_SCHEMA)
-     .coalesce(1).write.parquet(f"{_progress_path(root)}/{attempt}"))
+    return _record(spark, root, batch_id) is not None
 
 
-def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Folders ``root/name/<attempt>`` of all committed attempts."""
-    return [f"{root}/{name}/{r['attempt']}"
-            for r in progress(spark, root).select("attempt").collect()]
-
-
-def read_committed(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """Union of the committed attempts' ``name`` outputs."""
-    paths = committed_paths(spark, root, name)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def unseen(batch: DataFrame, last_seq: int | None, seen: DataFrame | None) -> DataFrame:
+def latest_before(spark: SparkSession, root: str, batch_id: int) -> dict | None:
+    """The record of the batch before ``batch_id``, if there is one."""
+    return _record(spark, root, batch_id - 1) if batch_id else None
+
+
+def latest(spark: SparkSession, root: str) -> dict | None:
+    """The record of the last finished batch, if any."""
+    folder, digits = f"{root}/progress", ""
+    while len(digits) < 12:
+        names = _names(spark, folder)
+        if not names:
+            return None
+        digits, folder = digits + names[-1], f"{folder}/{names[-1]}"
+    # The last batch may have been interrupted while its record was written.
+    return _record(spark, root, int(digits)) or latest_before(spark, root, int(digits))
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, previous: dict | None, last_seq: int | None, info: dict,
+           outputs: dict[str, tuple[str, list[str]]]) -> None:
+    """Record the batch as done, after all of its outputs are written.
+    ``outputs`` maps names to their schema and this batch's folders."""
+    attempt = new_attempt(batch_id)
+    parts = dict(previous["parts"]) if previous else {}
+    for name, (schema, folders) in outputs.items():
+        own = [*parts.get(name, []), *([0, folder] for folder in folders)]
+        while len(own) >= MERGED and own[-MERGED][0] == own[-1][0]:
+            level, folder = own[-1][0] + 1, f"{root}/merged/{name}/{attempt}-{own[-1][0] + 1}"
+            (spark.read.schema(schema).parquet(*(f for _, f in own[-MERGED:])).hint("rebalance").write.parquet(folder))
+            own[-MERGED:] = [[level, folder]]
+        parts[name] = own
+    (spark.createDataFrame([(batch_id, last_seq, json.dumps(info), json.dumps(parts))], RECORD_SCHEMA)
+     .coalesce(1).write.parquet(f"{_record_folder(root, batch_id)}/{attempt}"))
+
+
+def output(spark: SparkSession, record: dict | None, name: str, schema: str) -> DataFrame:
+    """All rows of an output up to the batch of ``record``."""
+    folders = [folder for _, folder in record["parts"].get(name, [])] if record else []
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def unseen(batch: DataFrame, last_seq: int | None, seen: DataFrame) -> DataFrame:
     """Drop repeated deliveries: rows equal in ``seq`` count once, and a row
     at or below the largest seq of earlier batches is dropped only when an
     earlier batch already handled its seq."""
     batch = batch.dropDuplicates(["seq"])
-    if last_seq is None or seen is None:
+    if last_seq is None:
         return batch
-    fresh = batch.filter(F.col("seq") > F.lit(last_seq))
-    older = batch.filter(F.col("seq") <= F.lit(last_seq))
-    if older.limit(1).count() == 0:
+    fresh = batch.filter(batch["seq"] > last_seq)
+    older = batch.filter(batch["seq"] <= last_seq)
+    if older.isEmpty():
         return fresh
     return fresh.unionByName(older.join(seen.select("seq"), "seq", "left_anti"))

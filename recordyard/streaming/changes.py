@@ -12,7 +12,6 @@ that they touch are written anew (``operators.versions``).
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,8 @@ from recordyard.streaming import batches
 
 ROUTES = tuple(f"{t}.{a}" for t in CHAT_TABLES for a in ("create", "update", "delete"))
 MOST_LAYERS = 20  # of changes over a table before they are merged into its buckets
+REJECTED_SCHEMA = ("seq bigint, received_at timestamp, route string, target_id string, body string, "
+                   "error_code string")
 OUTCOME_SCHEMA = "seq bigint, route string, outcome string, error_code string, row_id string"
 
 
@@ -39,7 +40,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, s
     prev = batches.latest_before(spark, root, batch_id)
     last_seq = prev["last_seq"] if prev else None
     current = prev["info"]["versions"] if prev else {t: versions.first_version(t, p) for t, p in initial.items()}
-    seen = batches.read_committed(spark, root, "outcomes", OUTCOME_SCHEMA) if prev else None
+    seen = batches.output(spark, prev, "outcomes", OUTCOME_SCHEMA)
     calls = batches.unseen(batch.filter(F.col("route").isin(*ROUTES)), last_seq, seen)
     # Kept in the session, not written: the bodies hold passwords.
     calls = calls.withColumn("_table", F.substring_index("route", ".", 1)).persist()
@@ -47,7 +48,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, s
     tables = {t: versions.read(spark, v) for t, v in current.items()}
     taken = reduce(DataFrame.unionByName, (df.select("_id") for df in tables.values()))
 
-    attempt = batches.new_attempt(root, batch_id)
+    attempt = batches.new_attempt(batch_id)
     parts, after = [spark.createDataFrame([], OUTCOME_SCHEMA)], dict(current)
     for t in sorted(touched):
         out = f"{root}/work/{attempt}/{t}"
@@ -59,8 +60,9 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, s
     max_seq = calls.agg(F.max("seq")).first()[0]
     calls.unpersist()
     seqs = [s for s in (last_seq, max_seq) if s is not None]
-    batches.commit(spark, root, batch_id, attempt, max(seqs) if seqs else None,
-                   {"versions": after, "touched": sorted(touched)})
+    batches.commit(spark, root, batch_id, prev, max(seqs) if seqs else None, {"versions": after},
+                   {"outcomes": (OUTCOME_SCHEMA, [f"{root}/outcomes/{attempt}"]),
+                    "rejected": (REJECTED_SCHEMA, [f"{root}/work/{attempt}/{t}/rejected" for t in sorted(touched)])})
 
 
 def start_changes(requests: DataFrame, root: str, initial: dict[str, str], checkpoint: str,
@@ -76,25 +78,16 @@ def start_changes(requests: DataFrame, root: str, initial: dict[str, str], check
 
 def applied(spark: SparkSession, root: str) -> DataFrame:
     """One outcome row per chat call handled so far."""
-    return batches.read_committed(spark, root, "outcomes", OUTCOME_SCHEMA)
+    return batches.output(spark, batches.latest(spark, root), "outcomes", OUTCOME_SCHEMA)
 
 
 def current_table(spark: SparkSession, root: str, table: str, initial: dict[str, str]) -> DataFrame:
     """A chat table as of the latest committed micro-batch."""
-    prev = batches.latest_before(spark, root, 1 << 62)
+    prev = batches.latest(spark, root)
     return versions.read(spark, prev["info"]["versions"][table] if prev else versions.first_version(table, initial[table]))
 
 
-REJECTED_SCHEMA = ("seq bigint, received_at timestamp, route string, target_id string, body string, "
-                   "error_code string")
-
-
 def rejected_calls(spark: SparkSession, root: str) -> DataFrame:
     """The side sink: every rejected call of the committed micro-batches,
     across the five tables, with its error code."""
-    paths = [f"{root}/work/{r['attempt']}/{t}/rejected"
-             for r in batches.progress(spark, root).select("attempt", "info").collect()
-             for t in json.loads(r["info"]).get("touched", [])]
-    if not paths:
-        return spark.createDataFrame([], REJECTED_SCHEMA)
-    return spark.read.schema(REJECTED_SCHEMA).parquet(*paths)
+    return batches.output(spark, batches.latest(spark, root), "rejected", REJECTED_SCHEMA)

@@ -22,6 +22,7 @@ from recordyard.streaming import batches
 OUTCOME_SCHEMA = ("seq bigint, received_at timestamp, body string, status string, error_code string, "
                   "title string, price decimal(18,2), stock bigint, product_id bigint")
 PRODUCT_SCHEMA = "id bigint, title string, price decimal(18,2), stock bigint"
+REJECTED_SCHEMA = "seq bigint, received_at timestamp, body string, error_code string"
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, root: str, first_id: int) -> None:
@@ -32,10 +33,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, first_id: int) -> N
     prev = batches.latest_before(spark, root, batch_id)
     last_seq = prev["last_seq"] if prev else None
     next_id = prev["info"]["next_id"] if prev else first_id
-    seen = batches.read_committed(spark, root, "outcomes", OUTCOME_SCHEMA) if prev else None
+    seen = batches.output(spark, prev, "outcomes", OUTCOME_SCHEMA)
     product_calls = batches.unseen(batch.filter(F.col("route") == "products.create"), last_seq, seen)
 
-    attempt = batches.new_attempt(root, batch_id)
+    attempt = batches.new_attempt(batch_id)
     product_call_checks(product_calls).write.parquet(f"{root}/checked/{attempt}")
     numbered = number_products(spark.read.parquet(f"{root}/checked/{attempt}"), next_id)
     numbered.select(*[f.split()[0] for f in OUTCOME_SCHEMA.split(", ")]).write.parquet(
@@ -49,8 +50,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, first_id: int) -> N
     summary = outcomes.agg(F.max("seq").alias("max_seq"),
                            F.count(F.when(F.col("status") == "accepted", 1)).alias("n_accepted")).first()
     seqs = [s for s in (last_seq, summary["max_seq"]) if s is not None]
-    batches.commit(spark, root, batch_id, attempt, max(seqs) if seqs else None,
-                   {"next_id": next_id + summary["n_accepted"]})
+    schemas = {"outcomes": OUTCOME_SCHEMA, "products": PRODUCT_SCHEMA, "rejected": REJECTED_SCHEMA}
+    batches.commit(spark, root, batch_id, prev, max(seqs) if seqs else None, {"next_id": next_id + summary["n_accepted"]},
+                   {name: (schema, [f"{root}/{name}/{attempt}"]) for name, schema in schemas.items()})
 
 
 def start_ingest(requests: DataFrame, root: str, first_id: int, checkpoint: str,
@@ -74,15 +76,14 @@ def requests_source(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def ingested(spark: SparkSession, root: str) -> DataFrame:
     """One outcome row per product-creation call handled so far."""
-    return batches.read_committed(spark, root, "outcomes", OUTCOME_SCHEMA).select(*OUTCOME_COLS)
+    return batches.output(spark, batches.latest(spark, root), "outcomes", OUTCOME_SCHEMA).select(*OUTCOME_COLS)
 
 
 def catalogue(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
     """The catalogue now: the rows at stream start plus every accepted call."""
     return products.select("id", "title", "price", "stock").unionByName(
-        batches.read_committed(spark, root, "products", PRODUCT_SCHEMA))
+        batches.output(spark, batches.latest(spark, root), "products", PRODUCT_SCHEMA))
 
 
 def rejected(spark: SparkSession, root: str) -> DataFrame:
-    return batches.read_committed(spark, root, "rejected",
-                                  "seq bigint, received_at timestamp, body string, error_code string")
+    return batches.output(spark, batches.latest(spark, root), "rejected", REJECTED_SCHEMA)

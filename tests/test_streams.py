@@ -6,7 +6,7 @@ import tempfile
 from decimal import Decimal
 
 from recordyard.operators import inventory as inv
-from recordyard.streaming import ledger
+from recordyard.streaming import batches, ledger
 from recordyard.streaming import products as sp
 
 
@@ -109,3 +109,19 @@ def test_a_copy_of_an_older_operation_adds_no_row(spark):
         _events(spark, piece).write.mode("append").parquet(f"{root}/inbox")
         ledger.start_ledger(ledger.events_source(spark, f"{root}/inbox"), f"{root}/out", f"{root}/chk").awaitTermination()
     assert sorted(r["seq"] for r in ledger.ledger_outcomes(spark, f"{root}/out").collect()) == [5, 6, 7]
+
+
+def test_few_folders_are_left_after_many_batches(spark, monkeypatch):
+    root, previous = _root(), None
+    monkeypatch.setattr(batches, "MERGED", 3)
+    for number in range(14):
+        folder = f"{root}/rows/{number}"
+        spark.createDataFrame([(number,)], "seq bigint").coalesce(1).write.parquet(folder)
+        batches.commit(spark, root, number, previous, number, {"n": number}, {"rows": ("seq bigint", [folder])})
+        previous = batches.latest_before(spark, root, number + 1)
+    assert [level for level, _ in previous["parts"]["rows"]] == [2, 1, 0, 0]
+    assert sorted(r[0] for r in batches.output(spark, batches.latest(spark, root), "rows", "seq bigint").collect()) == list(range(14))
+    # A record that was cut off while it was written doesn't count.
+    os.makedirs(f"{batches._record_folder(root, 14)}/cut-off")
+    assert not batches.is_committed(spark, root, 14) and batches.latest(spark, root) == previous
+    assert batches.latest(spark, f"{root}/none") is None
