@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECORD_SCHEMA = "batch_id bigint, last_seq bigint, info string, parts string"
 MERGED = 20
@@ -72,16 +74,19 @@ def latest(spark: SparkSession, root: str) -> dict | None:
 
 
 def commit(spark: SparkSession, root: str, batch_id: int, previous: dict | None, last_seq: int | None, info: dict,
-           outputs: dict[str, tuple[str, list[str]]]) -> None:
+           outputs: dict[str, tuple[str, list[str]]],
+           merges: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
     """Record the batch as done, after all of its outputs are written.
-    ``outputs`` maps names to their schema and this batch's folders."""
+    ``outputs`` maps names to their schema and this batch's folders. ``merges``
+    may say which rows of an output still count when folders become one."""
     attempt = new_attempt(batch_id)
     parts = dict(previous["parts"]) if previous else {}
     for name, (schema, folders) in outputs.items():
         own = [*parts.get(name, []), *([0, folder] for folder in folders)]
         while len(own) >= MERGED and own[-MERGED][0] == own[-1][0]:
             level, folder = own[-1][0] + 1, f"{root}/merged/{name}/{attempt}-{own[-1][0] + 1}"
-            (spark.read.schema(schema).parquet(*(f for _, f in own[-MERGED:])).hint("rebalance").write.parquet(folder))
+            rows = spark.read.schema(schema).parquet(*(f for _, f in own[-MERGED:]))
+            (merges or {}).get(name, lambda df: df)(rows).hint("rebalance").write.parquet(folder)
             own[-MERGED:] = [[level, folder]]
         parts[name] = own
     (spark.createDataFrame([(batch_id, last_seq, json.dumps(info), json.dumps(parts))], RECORD_SCHEMA)
@@ -103,6 +108,8 @@ def unseen(batch: DataFrame, last_seq: int | None, seen: DataFrame) -> DataFrame
         return batch
     fresh = batch.filter(batch["seq"] > last_seq)
     older = batch.filter(batch["seq"] <= last_seq)
-    if older.isEmpty():
+    first = older.agg(F.min("seq")).first()[0]
+    if first is None:
         return fresh
-    return fresh.unionByName(older.join(seen.select("seq"), "seq", "left_anti"))
+    # The filter spares files that hold earlier calls only.
+    return fresh.unionByName(older.join(seen.filter(F.col("seq") >= first).select("seq"), "seq", "left_anti"))

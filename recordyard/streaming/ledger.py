@@ -1,116 +1,110 @@
 """Continuous store ledger: the store operation log as a stream, with each
-store's cash and lots carried across micro-batches in Spark's state store.
+store's cash and lots carried from one micro-batch to the next.
 
 The stream carries rows of the common event shape (``operators.inventory.
 EVENT_COLUMNS``): a store's opening cash (kind 0) and opening lots (kind 1)
 arrive first, then its operations (kind 2) in ``seq`` order. Each micro-batch
-is grouped by store and folded with ``applyInPandasWithState``, using the
-same state machine as the batch ledger, so a store's outcomes do not depend
-on how the log is cut into micro-batches.
-
-Per store the state is its cash, its lots and the last applied ``seq``:
-
-* a repeated delivery (same store, kind and ``seq``) is dropped by Spark's
-  streaming deduplication, however long after the first one it comes;
-* an operation whose ``seq`` is below the last applied one arrived after a
-  later operation was applied: it is reported as ``late`` and changes nothing;
-* state never expires (no timeout, no watermark): balances live forever.
-
-Besides one row per operation, every micro-batch emits one ``state`` row per
-store it touched, holding the store's cash and lots afterwards; the closing
-state is the latest such row per store. The sink is a Parquet folder written
-in append mode, whose commit log together with the checkpoint gives
-exactly-once output across restarts.
+reads the state of the stores it touches, replays their operations with the
+batch job's replay, and writes the outcomes and what changed: a row per lot
+that is new, gone or has another stock, and a row per store. So a store's
+outcomes don't depend on how the log is cut into micro-batches, and a large
+store costs no more to write than its changes.
+
+* A repeated delivery is dropped, however long after the first one it comes.
+  Outcomes tell which operations were seen, and are read only from the smallest
+  ``seq`` on that comes again.
+* An operation whose ``seq`` is below the last applied one of its store is
+  reported as ``late`` and changes nothing.
+* State never expires: balances live forever.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recordyard.operators import inventory as inv
-
-LOT_TYPE = ("struct<seq:bigint,item_id:bigint,name:string,description:string,"
-            "price:decimal(18,2),stock:bigint,margin:decimal(9,4)>")
-
-OUTPUT_SCHEMA = ("kind string, seq bigint, store_id bigint, op string, outcome string, "
-                 f"cash_after decimal(38,6), lot_stock bigint, lots array<{LOT_TYPE}>")
-
-STATE_SCHEMA = "known boolean, cash string, last_seq bigint, lots string"
-
-_OUT_COLS = ["kind", "seq", "store_id", "op", "outcome", "cash_after", "lot_stock", "lots"]
-_INT_COLS = ("store_id", "kind", "seq", "item_id", "qty", "stock")
-
-
-def _records(pdf: pd.DataFrame) -> list[dict]:
-    """Rows as plain Python values: None for nulls, int for integer columns
-    (which arrive as text, as pandas would turn those with nulls into floats)."""
-    out = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
-    for r in out:
-        for c in _INT_COLS:
-            if r.get(c) is not None:
-                r[c] = int(r[c])
-    return out
-
-
-def _restore(store_id: int, saved: tuple | None) -> tuple[inv.LedgerReplay, int | None]:
-    book = inv.LedgerReplay((store_id,))
-    if saved is None:
-        return book, None
-    known, cash, last_seq, lots = saved
-    book.known = bool(known)
-    book.cash = None if cash is None else Decimal(cash)
-    for seq, item_id, name, description, price, stock, margin in json.loads(lots):
-        book.append({"seq": seq, "item_id": item_id, "name": name, "description": description,
-                     "price": Decimal(price), "stock": stock, "margin": Decimal(margin)})
-    return book, last_seq
-
-
-def _save(book: inv.LedgerReplay, last_seq: int | None) -> tuple:
-    lots = [[lot.seq, lot.item_id, lot.name, lot.description, str(lot.price), lot.stock, str(lot.margin)]
-            for lot in book.lots.values()]
-    return (book.known, None if book.cash is None else str(book.cash), last_seq, json.dumps(lots))
-
-
-def _fold_store(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    store_id = int(key[0])
-    book, last_seq = _restore(store_id, state.get if state.exists else None)
-    frames = [b for b in batches if len(b)]
-    rows = _records(pd.concat(frames, ignore_index=True)) if frames else []
-    rows.sort(key=lambda r: (r["kind"], r["seq"]))
-    out = []
-    for r in rows:
-        if r["kind"] != 2:
-            book.apply(r)
-            continue
-        if last_seq is not None and r["seq"] < last_seq:
-            out.append({"kind": "op", "seq": r["seq"], "store_id": store_id, "op": r["op"], "outcome": "late",
-                        "cash_after": book.cash_out() if book.known else None, "lot_stock": None})
-            continue
-        out.extend(book.apply(r))
-        last_seq = r["seq"]
-    lots = [{"seq": lot.seq, "item_id": lot.item_id, "name": lot.name, "description": lot.description,
-             "price": lot.price, "stock": lot.stock, "margin": lot.margin} for lot in book.lots.values()]
-    out.append({"kind": "state", "seq": last_seq, "store_id": store_id,
-                "cash_after": book.cash_out() if book.known else None, "lots": lots})
-    state.update(_save(book, last_seq))
-    yield pd.DataFrame([[r.get(c) for c in _OUT_COLS] for r in out], columns=_OUT_COLS, dtype=object)
-
-
-def ledger_stream(events: DataFrame) -> DataFrame:
-    """Fold a streaming DataFrame of store events into outcome and state rows."""
-    once = events.dropDuplicates(["store_id", "kind", "seq"])
-    as_text = {c: F.col(c).cast("string") for c in _INT_COLS if c != "store_id"}
-    return (once.withColumns(as_text).groupBy("store_id")
-            .applyInPandasWithState(_fold_store, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+from recordyard.plans.inventory import replay_ledger
+from recordyard.streaming import batches
+
+OUTCOME_SCHEMA = "seq bigint, store_id bigint, op string, outcome string, cash_after decimal(38,6), lot_stock bigint"
+OPENED_SCHEMA = "store_id bigint, kind int, seq bigint"
+STORE_SCHEMA = "store_id bigint, known boolean, cash decimal(38,6), last_seq bigint, batch bigint"
+LOT_SCHEMA = ("store_id bigint, seq bigint, item_id bigint, name string, description string, price decimal(18,2), "
+              "stock bigint, margin decimal(9,4), gone boolean, batch bigint")
+_LOT = ["store_id", "seq", "item_id", "name", "description", "price", "stock", "margin"]
+
+
+def _latest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The last written row of each key."""
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("last")).select(*keys, "last.*").select(rows.columns)
+
+
+def _latest_stores(rows: DataFrame) -> DataFrame:
+    return _latest(rows, "store_id")
+
+
+def _latest_lots(rows: DataFrame) -> DataFrame:
+    return _latest(rows, "store_id", "seq")
+
+
+def _state(spark: SparkSession, record: dict | None) -> tuple[DataFrame, DataFrame]:
+    """Stores and held lots as of a batch."""
+    return (_latest_stores(batches.output(spark, record, "stores", STORE_SCHEMA)),
+            _latest_lots(batches.output(spark, record, "lots", LOT_SCHEMA)).filter("not gone"))
+
+
+def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Replay one micro-batch of store events and write what it changes under ``root``."""
+    spark = batch.sparkSession
+    if batches.is_committed(spark, root, batch_id):
+        return
+    prev = batches.latest_before(spark, root, batch_id)
+    folder = f"{root}/work/{batches.new_attempt(batch_id)}"
+    opened = batches.output(spark, prev, "opened", OPENED_SCHEMA)
+    openings = (batch.filter("kind < 2").withColumn("seq", F.coalesce("seq", F.lit(-1))).dropDuplicates(["store_id", "kind", "seq"])
+                .join(opened, ["store_id", "kind", "seq"], "left_anti"))
+    last_seq = prev["last_seq"] if prev else None
+    ops = batches.unseen(batch.filter("kind = 2"), last_seq, batches.output(spark, prev, "outcomes", OUTCOME_SCHEMA))
+    openings.unionByName(ops).write.parquet(f"{folder}/events")
+    events = spark.read.parquet(f"{folder}/events")
+
+    touched = events.select("store_id").distinct()
+    stores, lots = (df.join(touched, "store_id", "left_semi") for df in _state(spark, prev))
+    late = F.coalesce(F.col("seq") < F.col("last_seq"), F.lit(False))
+    ops = events.filter("kind = 2").join(stores.select("store_id", "last_seq", F.col("cash").alias("now")), "store_id", "left")
+    known = stores.filter("known").select("store_id", "cash").union(events.filter("kind = 0").select("store_id", "cash"))
+    held = lots.select(_LOT).unionByName(events.filter("kind = 1").select(_LOT))
+    (replay_ledger(known, held, ops.filter(~late).select(events.columns), f"{folder}/busy")
+     .write.partitionBy("kind").parquet(f"{folder}/replay"))
+    replay = spark.read.schema(inv.LEDGER_SCHEMA).parquet(f"{folder}/replay")
+
+    columns = [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
+    too_late = ops.filter(late).withColumns({"outcome": F.lit("late"), "cash_after": F.col("now"),
+                                             "lot_stock": F.lit(None).cast("bigint")})
+    (replay.filter("kind = 'op'").select(columns).unionByName(too_late.select(columns)).write.parquet(f"{folder}/outcomes"))
+    cash = replay.filter("kind = 'cash'").select("store_id", F.lit(True).alias("known"), F.col("cash_after").alias("cash"))
+    applied = replay.filter("kind = 'op'").groupBy("store_id").agg(F.max("seq").alias("last"))
+    (touched.join(stores.select("store_id", "last_seq"), "store_id", "left").join(cash, "store_id", "left")
+     .join(applied, "store_id", "left")
+     .select("store_id", F.coalesce("known", F.lit(False)).alias("known"), "cash",
+             F.greatest("last_seq", "last").alias("last_seq"), F.lit(batch_id).cast("bigint").alias("batch"))
+     .write.parquet(f"{folder}/stores"))
+    closing = replay.filter("kind = 'lot'").select(_LOT)
+    before = lots.select("store_id", "seq", F.col("stock").alias("was"), F.lit(True).alias("old"))
+    changed = closing.join(before, ["store_id", "seq"], "left").filter("old is null or stock != was").select(_LOT)
+    sold_off = lots.select(_LOT).join(closing, ["store_id", "seq"], "left_anti")
+    (changed.withColumn("gone", F.lit(False)).unionByName(sold_off.withColumn("gone", F.lit(True)))
+     .withColumn("batch", F.lit(batch_id).cast("bigint")).write.parquet(f"{folder}/lots"))
+    events.filter("kind < 2").select("store_id", "kind", "seq").write.parquet(f"{folder}/opened")
+
+    seqs = [s for s in (last_seq, events.filter("kind = 2").agg(F.max("seq")).first()[0]) if s is not None]
+    schemas = {"outcomes": OUTCOME_SCHEMA, "opened": OPENED_SCHEMA, "stores": STORE_SCHEMA, "lots": LOT_SCHEMA}
+    batches.commit(spark, root, batch_id, prev, max(seqs, default=None), {},
+                   {name: (schema, [f"{folder}/{name}"]) for name, schema in schemas.items()},
+                   {"stores": _latest_stores, "lots": _latest_lots})
 
 
 def events_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -121,38 +115,28 @@ def events_source(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def start_ledger(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+def start_ledger(events: DataFrame, root: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Start the ledger over a stream of events, appending to ``out_dir``.
-
-    The state is split into ``spark.sql.shuffle.partitions`` partitions at
-    the first start and keeps that number for the life of the checkpoint,
-    so size the setting for the number of stores before the first run."""
-    writer = (ledger_stream(events).writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    """Start the ledger over a stream of events, with outcomes and state under ``root``."""
+    writer = (events.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
         availableNow=available_now)
     return writer.start()
 
 
-def ledger_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per applied, refused or late operation written so far."""
-    return (spark.read.parquet(out_dir).filter(F.col("kind") == "op")
-            .select("seq", "store_id", "op", "outcome", "cash_after", "lot_stock"))
+def ledger_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per applied, refused or late operation so far."""
+    return batches.output(spark, batches.latest(spark, root), "outcomes", OUTCOME_SCHEMA)
 
 
-def closing_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each store's latest cash and lots: the state row with the largest seq
-    (state rows of one store never disagree at equal seq)."""
-    states = spark.read.parquet(out_dir).filter(F.col("kind") == "state")
-    last = states.groupBy("store_id").agg(
-        F.max_by(F.struct("cash_after", "lots"), F.coalesce(F.col("seq"), F.lit(-(1 << 62)))).alias("s"))
-    return last.select("store_id", F.col("s.cash_after").alias("cash"), F.col("s.lots").alias("lots"))
+def closing_lots(spark: SparkSession, root: str) -> DataFrame:
+    """The lots held now, with their store's cash."""
+    stores, lots = _state(spark, batches.latest(spark, root))
+    return (lots.join(stores.select("store_id", F.col("cash").alias("closing_cash")), "store_id", "left")
+            .select("store_id", F.col("seq").alias("lot_seq"), "item_id", "name", "price", "stock", "margin", "closing_cash"))
 
 
-def closing_lots(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The closing state as one row per lot, with the store's closing cash."""
-    return (closing_state(spark, out_dir)
-            .select("store_id", "cash", F.explode("lots").alias("lot"))
-            .select("store_id", F.col("lot.seq").alias("lot_seq"), "lot.item_id", "lot.name", "lot.price",
-                    "lot.stock", "lot.margin", F.col("cash").alias("closing_cash")))
+def closing_cash(spark: SparkSession, root: str) -> DataFrame:
+    """Each known store's cash now."""
+    return _state(spark, batches.latest(spark, root))[0].filter("known").select("store_id", "cash")

@@ -111,6 +111,23 @@ def test_a_copy_of_an_older_operation_adds_no_row(spark):
     assert sorted(r["seq"] for r in ledger.ledger_outcomes(spark, f"{root}/out").collect()) == [5, 6, 7]
 
 
+def test_a_batch_writes_only_the_lots_it_changes(spark):
+    root = _root()
+    lots = [{"store_id": 1, "kind": 1, "seq": n, "item_id": n, "name": "x", "price": Decimal("1.00"), "stock": 5,
+             "margin": Decimal("1")} for n in range(50)]
+    pieces = [[{"store_id": 1, "kind": 0, "cash": Decimal("10")}, *lots],
+              [{"store_id": 1, "kind": 2, "seq": 90, "op": "sell", "item_id": 3, "qty": 2}, lots[0]],
+              [{"store_id": 1, "kind": 2, "seq": 91, "op": "delete", "item_id": 4, "qty": 1}]]
+    for piece in pieces:
+        _events(spark, piece).write.mode("append").parquet(f"{root}/inbox")
+        ledger.start_ledger(ledger.events_source(spark, f"{root}/inbox"), f"{root}/out", f"{root}/chk").awaitTermination()
+    written = batches.output(spark, batches.latest(spark, f"{root}/out"), "lots", ledger.LOT_SCHEMA)
+    assert [(r["seq"], r["stock"], r["gone"]) for r in written.filter("batch > 0").orderBy("batch").collect()] == [
+        (3, 3, False), (4, 5, True)]
+    assert ledger.closing_lots(spark, f"{root}/out").count() == 49
+    assert ledger.closing_cash(spark, f"{root}/out").first()["cash"] == 12
+
+
 def test_few_folders_are_left_after_many_batches(spark, monkeypatch):
     root, previous = _root(), None
     monkeypatch.setattr(batches, "MERGED", 3)
