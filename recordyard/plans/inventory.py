@@ -458,8 +458,8 @@ SELECT DISTINCT seq, qty, CASE WHEN qty < 0 THEN 0 ELSE qty END AS clamped FROM
 
 
 def write_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each store's cash as shortest decimal text, one value per line,
-    into a new folder; return (store_id, text)."""
+    """Write each store's cash as shortest decimal text, one value per line, in
+    place of what ``out_dir/cash`` held; return (store_id, text)."""
     out_dir = out_dir or run_folder(spark, "write_text")
     stores = load(spark, tables_dir, "stores").select("store_id", decimal_text(F.col("cash")).alias("text"))
     write_text_lines(stores, "text", f"{out_dir}/cash")

@@ -23,6 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordyard.sources.files import folder_names
+
 RECORD_SCHEMA = "batch_id bigint, last_seq bigint, info string, parts string"
 MERGED = 20
 
@@ -36,16 +38,9 @@ def _record_folder(root: str, batch_id: int) -> str:
     return "/".join([root, "progress", *(digits[k:k + 2] for k in range(0, 12, 2))])
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    """What lies in a folder, in order; nothing if there is no such folder."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
-
-
 def _record(spark: SparkSession, root: str, batch_id: int) -> dict | None:
     folder = _record_folder(root, batch_id)
-    done = [name for name in _names(spark, folder) if "_SUCCESS" in _names(spark, f"{folder}/{name}")]
+    done = [name for name in folder_names(spark, folder) if "_SUCCESS" in folder_names(spark, f"{folder}/{name}")]
     if not done:
         return None
     row = spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/{done[0]}").first().asDict()
@@ -65,7 +60,7 @@ def latest(spark: SparkSession, root: str) -> dict | None:
     """The record of the last finished batch, if any."""
     folder, digits = f"{root}/progress", ""
     while len(digits) < 12:
-        names = _names(spark, folder)
+        names = folder_names(spark, folder)
         if not names:
             return None
         digits, folder = digits + names[-1], f"{folder}/{names[-1]}"

@@ -184,8 +184,10 @@ def test_store_closing_lots_matches_replay(spark, folder, out_dir):
 
 def test_write_text_reads_back(spark, sf001, out_dir):
     got = {r["store_id"]: r["text"] for r in inventory.write_text(spark, sf001, out_dir).collect()}
-    lines = [r["value"] for r in spark.read.text(f"{out_dir}/cash").collect()]
-    assert sorted(lines) == sorted(got.values())
+    assert sorted(r["value"] for r in inventory.read_back_text(spark, f"{out_dir}/cash").collect()) == sorted(got.values())
+    smaller = inventory.write_text(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), out_dir)
+    texts = sorted(r["text"] for r in smaller.collect())  # a second run replaces all lines of the first
+    assert sorted(r["value"] for r in inventory.read_back_text(spark, f"{out_dir}/cash").collect()) == texts
     for s in models.rows(sf001, "stores"):
         text = got[s["store_id"]]
         assert Decimal(text) == s["cash"] and "e" not in text.lower()
