@@ -52,6 +52,13 @@ def _base(spark: SparkSession, version: dict, only: set[int] | None = None) -> D
     return reader.parquet(*paths) if paths else spark.createDataFrame([], table_schema(table))
 
 
+def used_ids(spark: SparkSession, version: dict) -> DataFrame:
+    """Ids that new rows must not get: all stored ones, and some deleted since."""
+    paths = [f"{folder}/bucket={b}" for b, folder in version["buckets"].items()]
+    paths += [version["flat"]] * bool(version["flat"]) + [f"{folder}/created" for folder in version["layers"]]
+    return spark.read.schema("_id string").parquet(*paths) if paths else spark.createDataFrame([], "_id string")
+
+
 def _patches(spark: SparkSession, version: dict) -> DataFrame:
     """The changes of all layers, each with the number of its layer."""
     spec = ch.SPECS[version["table"]]
@@ -93,7 +100,8 @@ def compacted(spark: SparkSession, version: dict, folder: str, bucket_rows: int
     if only == set() or not (version["layers"] or version["flat"]):
         return {**version, "layers": []}
     rows = read(spark, version, only).withColumn("bucket", _bucket(n))
-    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+    # With several buckets, rows are dealt by bucket first, so that each has few files.
+    (rows.hint("rebalance", "bucket") if n > 1 else rows).write.partitionBy("bucket").parquet(folder)
     written = spark.read.schema(f"{TABLE_DDL[table]}, bucket int").parquet(folder).select("bucket").distinct().collect()
     kept = {b: f for b, f in version["buckets"].items() if only is not None and int(b) not in only}
     return {"table": table, "flat": None, "buckets": kept | {str(r[0]): folder for r in written}, "n_buckets": n, "layers": []}

@@ -45,14 +45,14 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, s
     # Kept in the session, not written: the bodies hold passwords.
     calls = calls.withColumn("_table", F.substring_index("route", ".", 1)).persist()
     touched = [r["_table"] for r in calls.select("_table").distinct().collect()]
-    tables = {t: versions.read(spark, v) for t, v in current.items()}
-    taken = reduce(DataFrame.unionByName, (df.select("_id") for df in tables.values()))
+    taken = reduce(DataFrame.unionByName, (versions.used_ids(spark, v) for v in current.values()))
 
     attempt = batches.new_attempt(batch_id)
     parts, after = [spark.createDataFrame([], OUTCOME_SCHEMA)], dict(current)
     for t in sorted(touched):
         out = f"{root}/work/{attempt}/{t}"
-        parts.append(apply_changes(tables[t], calls.filter(F.col("_table") == t).drop("_table"), ch.SPECS[t], taken, out))
+        own = calls.filter(F.col("_table") == t).drop("_table")
+        parts.append(apply_changes(versions.read(spark, current[t]), own, ch.SPECS[t], taken, out))
         after[t] = versions.with_layer(current[t], f"{out}/layer")
         if len(after[t]["layers"]) > most_layers:
             after[t] = versions.compacted(spark, after[t], f"{out}/snapshot")
