@@ -48,15 +48,18 @@ def apply_changes(table_df: DataFrame, call_df: DataFrame, spec: ch.TableSpec, t
         outcomes = (outcomes.withColumn("outcome", F.when(F.col("_refused"), "rejected").otherwise(F.col("outcome")))
                     .withColumn("error_code", F.when(F.col("_refused"), "email.unique").otherwise(F.col("error_code")))
                     .drop("_refused"))
-    secrets = [c for c in ("new_password", "val_password") if c in outcomes.columns]
-    (outcomes.withColumns({c: F.when(F.col("outcome") == "applied", F.col(c)) for c in secrets})
-     .withColumn("body", J.without_password(F.col("body"))).write.parquet(f"{out_dir}/calls"))
+    if "password" in spec.columns:
+        applied, rejected = F.col("outcome") == "applied", F.col("outcome") == "rejected"
+        outcomes = (outcomes.withColumns({c: F.when(applied, F.col(c)) for c in ("new_password", "val_password")})
+                    .withColumn("body", F.when(rejected, J.without_password(F.col("body")))))
+    outcomes.write.parquet(f"{out_dir}/calls")
     outcomes = spark.read.parquet(f"{out_dir}/calls")
     ch.created_rows(outcomes, spec, taken).write.parquet(f"{out_dir}/created")
     created = spark.read.parquet(f"{out_dir}/created")
     versions.write_layer(outcomes, created, spec.name, f"{out_dir}/layer")
     (outcomes.filter(F.col("outcome") == "rejected")
-     .select("seq", "received_at", "route", "target_id", "body", "error_code").write.parquet(f"{out_dir}/rejected"))
+     .select("seq", "received_at", "route", "target_id", J.without_password(F.col("body")).alias("body"), "error_code")
+     .write.parquet(f"{out_dir}/rejected"))
     new_ids = created.select("seq", F.col("_id").alias("_new_id"))
     return (outcomes.join(new_ids, "seq", "left")
             .select("seq", "route", "outcome", "error_code",
