@@ -11,6 +11,7 @@ up word by word beside that.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable
 from itertools import repeat
 
@@ -34,15 +35,29 @@ TEMPLATES = [
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                  "except in compliance with the License."),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
+    ("apache-1.1", "Licensed under the Apache License, Version 1.1."),
     ("gpl", "This work is licensed under the GNU General Public License"),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License"),
+    ("agpl", "This work is licensed under the GNU Affero General Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                    "International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                    "International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
 ]
 
@@ -125,15 +140,17 @@ def _scanner(phrases: dict[str, str], templates: list[tuple[str, str]], least: i
     fixed = [(np.array(numbered(phrase)), label) for phrase, label in phrases.items()]
 
     def chained(ids: np.ndarray) -> list[tuple[str, int, int, float]]:
-        """Template spans: matches in the same order in text and template."""
+        """Template spans: matches in the same order in text and template. Of
+        spans that overlap, only the best covered one counts."""
         known = np.flatnonzero(np.diff(np.concatenate(([0], ids > 0, [0]))))
         chains: dict[int, list[int]] = {}  # sequence -> [start, stop, end in it, words covered]
         spans = []
 
         def close(number: int) -> None:
             start, stop, _, covered = chains.pop(number)
-            if covered >= max(least, share * len(sequences[number])):
-                spans.append((templates[number][0], start, stop, min(1.0, covered / len(sequences[number]))))
+            score = covered / (len(sequences[number]) + stop - start - covered)  # inserted words count against it
+            if covered >= least and score >= share:
+                spans.append((templates[number][0], start, stop, score))
 
         for begin, end in known.reshape(-1, 2).tolist():
             if end - begin < least:
@@ -151,7 +168,12 @@ def _scanner(phrases: dict[str, str], templates: list[tuple[str, str]], least: i
                     chains[number] = [start, stop, place, stop - start]
         for number in list(chains):
             close(number)
-        return sorted(spans, key=lambda s: (s[1], s[2], s[0], -s[3]))
+        kept: list[tuple[int, int, str, float]] = []
+        for label, start, stop, score in sorted(spans, key=lambda s: (-s[3], s[1] - s[2], s[1], s[0])):
+            at = bisect(kept, (start, stop))
+            if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= stop):
+                kept.insert(at, (start, stop, label, score))
+        return [(label, start, stop, score) for start, stop, label, score in kept]
 
     def scan(text: bytes) -> tuple:
         words = plain_words(text)
@@ -181,7 +203,8 @@ def license_notices(text: Column, phrases: dict[str, str] = PHRASES, templates:
     ``labels`` with those found by templates too; ``spans`` in words; and
     ``score``, the largest covered share, 1 with a set phrase. A chain joins
     stretches of at least ``least`` words with gaps of up to ``gap`` words and
-    counts from ``share`` of its template. Null and empty texts have no words
-    and score 0.
+    counts if it covers ``share`` of its template and of the words inserted into
+    it. Null and empty texts have no words and score 0; texts of any length are
+    scanned whole.
     """
     return text_function(_FOUND, lambda: _scanner(phrases, templates, least, gap, share))(text)

@@ -86,6 +86,22 @@ def test_licences_are_found_by_phrase_and_by_template(spark):
     assert all(f["labels"] == [] and f["score"] == 0 and f["first_word"] is None for f in found[2:])
 
 
+def test_variants_of_a_licence_have_their_own_labels(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation": ["lgpl"],
+        "This work is licensed under the GNU Affero General Public License": ["agpl"],
+        "This work is licensed under the GNU General Public License": ["gpl"],
+        "Licensed under the Apache License, Version 1.1": ["apache-1.1"],
+        "Licensed under the Apache License, Version 2.0": ["apache-2"]}
+    both = " and more. ".join(notices)
+    found = [r[0]["labels"] for r in texts(spark, *notices, both).select(license_scan.license_notices(F.col("text"))).collect()]
+    assert found == [*notices.values(), sorted({label for labels in notices.values() for label in labels})]
+
+
 def test_the_automaton_gives_the_longest_stretches():
     random.seed(2)
     templates = [[random.randint(1, 3) for _ in range(12)] for _ in range(3)]
