@@ -50,19 +50,17 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     blocked. Entries are looked up once per distinct host, and captures meet
     them in one join on the host, which Spark can split when a host is busy.
     """
-    labels = F.split("_host", r"\.")
+    labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    hosts = captures.select(url_host(F.col(url)).alias("_host")).filter("_host is not null").distinct()
-    known = (hosts.select("_host", F.explode(above).alias("domain"))
+    kept = F.struct(*(name for name in captures.columns if name != into)).alias("capture")  # so that no name clashes
+    rows = captures.select(kept, url_host(F.col(url)).alias("host"), F.col(fetched).alias("fetched"))
+    known = (rows.select("host").filter("host is not null").distinct().select("host", F.explode(above).alias("domain"))
              .join(listed_intervals(entries), "domain")
-             .groupBy("_host").agg(F.array_sort(F.collect_list(F.struct("list", "domain", "since", "until")))
-                                   .alias("_known")))
-    held = F.filter("_known", lambda e: (e["since"] <= F.col(fetched))
-                    & (e["until"].isNull() | (F.col(fetched) < e["until"])))
+             .groupBy("host").agg(F.array_sort(F.collect_list(F.struct("list", "domain", "since", "until"))).alias("known")))
+    held = F.filter("known", lambda e: (e["since"] <= F.col("fetched"))
+                    & (e["until"].isNull() | (F.col("fetched") < e["until"])))
     pairs = F.coalesce(F.transform(held, lambda e: F.struct(e["list"].alias("list"), e["domain"].alias("domain"))),
                        F.array().cast("array<struct<list: string, domain: string>>"))
-    return (captures.withColumn("_host", url_host(F.col(url))).join(known, "_host", "left")
-            .withColumn(into, F.struct(F.col("_host").alias("host"), (F.size(pairs) > 0).alias("blocked"),
-                                       pairs.alias("entries")))
-            .drop("_host", "_known"))
+    judged = F.struct("host", (F.size(pairs) > 0).alias("blocked"), pairs.alias("entries")).alias("judged")
+    return rows.join(known, "host", "left").select("capture", judged).select("capture.*", F.col("judged").alias(into))

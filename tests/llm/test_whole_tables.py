@@ -115,7 +115,9 @@ def test_urls_are_judged_by_the_lists_of_their_day(spark):
     captures = [(1, "https://user@a.BAD.example.com:80/x", day(7)), (2, "http://bad.example.com/", day(10)),
                 (3, "http://bad.example.com", day(25)), (4, "http://notbad.example.org/", day(7)), (5, None, day(7)),
                 (6, "no url", day(7)), (7, "http://bad.example.com", None), (8, "http://bad.example.com", day(4))]
-    got = filter_urls(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
-                      spark.createDataFrame(entries, "list string, domain string, at timestamp, listed boolean"))
+    pages = spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp")
+    pages = pages.withColumns({name: F.lit("clash") for name in ("host", "known", "_host", "_known", "fetched", "filtered")})
+    got = filter_urls(pages, spark.createDataFrame(entries, "list string, domain string, at timestamp, listed boolean"))
+    assert set(got.columns) == set(pages.columns) and got.filter("host != 'clash' or _known != 'clash'").isEmpty()
     lists = {r["page_id"]: [e["list"] for e in r["filtered"]["entries"]] for r in got.collect()}
     assert lists == {1: ["ads"], 2: [], 3: ["ads", "spam"], 4: [], 5: [], 6: [], 7: [], 8: []}
