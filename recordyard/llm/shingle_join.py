@@ -65,10 +65,10 @@ def _first_shingles(size: int, percent: int, frequent: np.ndarray) -> Callable[[
         if len(frequent):
             at = np.searchsorted(frequent, every).clip(max=len(frequent) - 1)
             common = frequent[at] == every
-            first = np.concatenate((every[~common], every[common]))[:count]
         else:
-            first = every[:count]
-        return len(every), xxhash.xxh3_128_hexdigest(every.tobytes()), first, _sketch(every)
+            common = np.zeros(len(every), bool)
+        first = np.concatenate((every[~common], every[common]))[:count]
+        return len(every), xxhash.xxh3_128_hexdigest(every.tobytes()), first, int((~common).sum()), _sketch(every)
 
     return pick
 
@@ -107,6 +107,26 @@ def _similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int, fo
     return spark.read.parquet(f"{folder}/links")
 
 
+def _with_heads(lists: DataFrame, frequent: int) -> DataFrame:
+    """Every entry of the inverted lists with the ``head`` of its list, which is
+    the smallest document on it.
+
+    Only lists of the ``frequent`` shingles may be long; one may hold a third of
+    all documents. Their heads are aggregated where the rows lie, so that no
+    task reads such a list as a whole.
+    """
+    up_to_here = Window.partitionBy("shingle").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    short = (lists.filter("rank < rare").select("id", "n", "rank", "shingle")
+             .withColumn("head", F.first(F.struct("id", "n", "rank")).over(up_to_here)))
+    long = lists.filter("rank >= rare").select("id", "n", "rank", "shingle")
+    heads = (long.groupBy("shingle").agg(F.min("id").alias("id"), F.min_by("n", "id").alias("n"),
+                                         F.min_by("rank", "id").alias("rank"))
+             .select("shingle", F.struct("id", "n", "rank").alias("head")))
+    if frequent <= _MOST_SENT:
+        heads = F.broadcast(heads)
+    return short.unionByName(long.join(heads, "shingle"))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                     percent: int = 75, sample_rows: int = 20_000) -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` and ``component_id``, the
@@ -127,7 +147,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
              .select(F.explode(every("text")).alias("shingle"))
              .groupBy("shingle").count().filter("count > 1").select("shingle").toArrow()["shingle"])
     frequent = spark.sparkContext.broadcast(np.sort(often.to_numpy()))
-    first = text_function("n long, content string, first array<long>, sketch array<long>",
+    first = text_function("n long, content string, first array<long>, rare long, sketch array<long>",
                           lambda: _first_shingles(size, percent, frequent.value))
     documents.select("id", first("text").alias("s")).select("id", "s.*").write.parquet(f"{folder}/first")
     first_of = spark.read.parquet(f"{folder}/first")
@@ -136,10 +156,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     whole = first_of.filter("n > 0 and id is not null")
     smallest = whole.groupBy("content").agg(F.min("id").alias("same"))
     alone = whole.join(smallest.select(F.col("same").alias("id")), "id", "left_semi")
-    lists = alone.select("id", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("rank", "shingle"))
-    up_to_here = Window.partitionBy("shingle").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    (lists.withColumn("head", F.first(F.struct("id", "n", "rank")).over(up_to_here)).filter("id != head.id")
-     .write.parquet(f"{folder}/met"))
+    lists = alone.select("id", F.col("n").cast("int").alias("n"), "rare", F.posexplode("first").alias("rank", "shingle"))
+    _with_heads(lists, len(often)).filter("id != head.id").write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
     def unmatched(n: str) -> Column:
