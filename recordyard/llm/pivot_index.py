@@ -24,6 +24,7 @@ from recordyard.llm.training import hashed_sample
 from recordyard.operators.components import connected_components
 
 _BLOCK = 1500  # vectors of a list that are compared at a time
+_SLICE = 512  # vectors that are compared with all pivots at a time
 _APART = 0.9  # pivots have a smaller cosine than this with each other
 
 
@@ -37,11 +38,23 @@ def _spread(units: np.ndarray) -> np.ndarray:
     """The vectors without those that lie close to an earlier one. A dense group
     would otherwise supply many pivots, and noise would decide which of them a
     member gets, so that similar vectors shared too few."""
-    kept: list[int] = []
-    for i, close in enumerate(units @ units.T >= _APART):
-        if not close[kept].any():
-            kept.append(i)
-    return units[kept]
+    kept = units[:0]
+    for start in range(0, len(units), _SLICE):
+        new = units[start:start + _SLICE]
+        new = new[~(new @ kept.T >= _APART).any(axis=1)]
+        own: list[int] = []
+        for i, close in enumerate(new @ new.T >= _APART):
+            if not close[own].any():
+                own.append(i)
+        kept = np.concatenate((kept, new[own]))
+    return kept
+
+
+def pivots_wanted(vectors: int, largest: int, near: int) -> int:
+    """How many pivots to sample for ``vectors`` of which the most frequent label
+    has ``largest``: enough for its lists to fill half a block on average, so that
+    a vector is sent about ``near`` times however large the table is."""
+    return max(16 + int(2 * vectors**0.5), 2 * near * largest // _BLOCK)
 
 
 def _linked_part(near: int, shared: int, least: float):
@@ -78,7 +91,7 @@ def _linked_part(near: int, shared: int, least: float):
 
 
 def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-                    least: float = 0.98, near: int = 6, shared: int = 2, max_pivots: int = 1024) -> DataFrame:
+                    least: float = 0.98, near: int = 6, shared: int = 2, max_pivots: int = 16_384) -> DataFrame:
     """One row per vector: ``key``, ``n_links`` (other vectors of the same
     label with a cosine of at least ``least``), ``component_id`` (the smallest
     key that links lead to) and ``kept`` (whether that is its own).
@@ -88,7 +101,8 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     Rows that share a key don't link with each other. Pairs that share fewer
     than ``shared`` of their ``near`` nearest pivots are missed; links that are
     found are always right. Pivots are at most ``max_pivots`` vectors, of which
-    no two lie close together.
+    no two lie close together; their number grows with the table up to there, and
+    beyond it the lists grow instead.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"),
@@ -97,12 +111,11 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0))
-    # Lists grow with the root of the number of vectors, up to the bound on pivots.
-    count = whole.count()
-    sample = hashed_sample(whole, "id", min(max_pivots, 16 + int(2 * count**0.5))).select("vector").collect()
+    size = whole.groupBy("label").count().agg(F.sum("count").alias("all"), F.max("count").alias("largest")).first()
+    wanted = min(max_pivots, pivots_wanted(size["all"] or 0, size["largest"] or 0, near))
     found: dict[int, list] = {}
-    for row in sample:
-        found.setdefault(len(row.vector), []).append(np.array(row.vector))
+    for sampled in hashed_sample(whole, "id", wanted).select("vector").toArrow()["vector"]:
+        found.setdefault(len(sampled.values), []).append(sampled.values.to_numpy())
     pivots = spark.sparkContext.broadcast({size: _spread(_unit(own)) for size, own in found.items()})
 
     @F.arrow_udf(ArrayType(IntegerType()))
@@ -113,8 +126,9 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
                 if len(own := pivots.value.get(int(size), ())) > near:
-                    cosines = _unit([batch[int(i)].values.to_numpy() for i in at]) @ own.T
-                    out[at] = np.argpartition(-cosines, near, axis=1)[:, :near]
+                    for some in np.split(at, range(_SLICE, len(at), _SLICE)):
+                        cosines = _unit([batch[int(i)].values.to_numpy() for i in some]) @ own.T
+                        out[some] = np.argpartition(-cosines, near, axis=1)[:, :near]
             yield pa.array(list(out), pa.list_(pa.int32()))
 
     described = whole.withColumn("size", F.size("vector")).withColumn("pivots", nearest.asNondeterministic()("vector"))

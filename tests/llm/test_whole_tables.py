@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from recordyard.llm.pivot_index import similar_vectors
+from recordyard.llm.pivot_index import _APART, _BLOCK, _spread, pivots_wanted, similar_vectors
 from recordyard.llm.shingle_join import near_duplicates
 from recordyard.llm.url_filter import filter_urls
 from recordyard.operators.components import connected_components
@@ -105,6 +105,17 @@ def test_links_within_a_large_noisy_group_are_found(spark):
     assert links > 1_000_000
 
 
+def test_pivots_stay_apart_and_lists_stay_short():
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(1500, 6))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    kept = _spread(units)
+    assert (np.triu(kept @ kept.T, 1) < _APART).all()
+    assert ((units @ kept.T).max(axis=1) >= _APART).all()  # each one left out lies close to a pivot
+    for vectors in (100_000, 1_000_000):
+        assert 6 * vectors / pivots_wanted(vectors, vectors, 6) <= _BLOCK / 2 + 1
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     def day(n):
         return dt.datetime(2025, 1, n)
