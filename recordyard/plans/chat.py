@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordyard.functions.text import utc_day
+from recordyard.functions.text import JS_WHITESPACE_CLASS, utc_day
 from recordyard.operators import aggregates, reads, relations
 from recordyard.sources.tables import COPY_KEYS, distinct_records, load
 
@@ -316,6 +316,32 @@ FROM members m LEFT JOIN (SELECT DISTINCT _id FROM workspaces) w ON m.id_workspa
 GROUP BY m.id_workspace"""
 
 
+def workspace_listing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every active workspace with its number of memberships and channels, those
+    of missing users and inactive channels included."""
+    out = reads.only_active(load(spark, tables_dir, "workspaces"))
+    columns = out.columns
+    for table, name in (("members", "n_members"), ("channels", "n_channels")):
+        sizes = load(spark, tables_dir, table).groupBy(F.col("id_workspace").alias("_id")).agg(F.count("*").alias(name))
+        out = out.join(sizes, "_id", "left")
+    return out.select(*columns, *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_members", "n_channels")))
+
+
+WORKSPACE_LISTING_PAGE_SQL = """
+SELECT w.*, (SELECT count(*) FROM members m WHERE m.id_workspace = w._id) AS n_members,
+       (SELECT count(*) FROM channels c WHERE c.id_workspace = w._id) AS n_channels
+FROM workspaces w WHERE w.active"""
+
+
+def member_roles_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships with one of the known roles for permission checks: case and
+    surrounding white space don't matter, and anything else counts as 'user'."""
+    members = load(spark, tables_dir, "members")
+    space = f"[{JS_WHITESPACE_CLASS}]*"
+    role = F.lower(F.regexp_extract("role", rf"\A{space}((?i:{'|'.join(KNOWN_ROLES)})){space}\z", 1))
+    return members.withColumn("role", F.when(role != "", role).otherwise("user"))
+
+
 def sample_gate_sql(p: float = 0.5, seed: int = 42) -> str:
     """The gate in SQL: the same md5-based draw, over distinct messages."""
     return f"""

@@ -19,7 +19,8 @@ from recordyard.sources.tables import distinct_records, load
 LOT_FIELDS = ["item_id", "name", "description", "price", "stock", "margin"]
 
 
-def _ops(spark, tables_dir, *ops: str) -> DataFrame:
+def store_log(spark: SparkSession, tables_dir: str, *ops: str) -> DataFrame:
+    """The log's operations, each once; all of them or only those named."""
     df = load(spark, tables_dir, "store_ops")
     if ops:
         df = df.filter(F.col("op").isin(*ops))
@@ -32,7 +33,7 @@ def store_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each operation, the store's first opening lot of the item, or nulls."""
     lots = load(spark, tables_dir, "store_items")
     first = inv.first_per_key(lots, ["store_id", "item_id"], "seq", ["name", "price", "stock", "margin"])
-    ops = _ops(spark, tables_dir).select("seq", "store_id", "item_id")
+    ops = store_log(spark, tables_dir).select("seq", "store_id", "item_id")
     return (ops.join(first.withColumnRenamed("seq", "lot_seq"), ["store_id", "item_id"], "left")
             .select("seq", "store_id", "item_id", "lot_seq", "name", "price", "stock", "margin"))
 
@@ -90,7 +91,7 @@ FROM supplier_orders o LEFT JOIN first f ON o.supplier_id = f.supplier_id AND o.
 def store_items_add(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening lots plus one new lot per valid 'add' operation, never merged."""
     lots = load(spark, tables_dir, "store_items")
-    adds = (_ops(spark, tables_dir, "add")
+    adds = (store_log(spark, tables_dir, "add")
             .filter(F.col("qty").isNotNull() & F.col("price").isNotNull() & F.col("margin").isNotNull())
             .select("seq", "store_id", "item_id", "name", "description", "price",
                     F.col("qty").alias("stock"), "margin"))
@@ -106,7 +107,7 @@ WHERE op = 'add' AND qty IS NOT NULL AND price IS NOT NULL AND margin IS NOT NUL
 def store_items_set_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each first lot's stock becomes the latest requested value for its item."""
     lots = load(spark, tables_dir, "store_items")
-    reqs = _ops(spark, tables_dir, "set_stock").filter(F.col("qty").isNotNull())
+    reqs = store_log(spark, tables_dir, "set_stock").filter(F.col("qty").isNotNull())
     latest = inv.latest_per_key(reqs, ["store_id", "item_id"], "seq", "qty", "_new")
     first = inv.first_per_key(lots, ["store_id", "item_id"], "seq", []).select(
         F.col("seq").alias("_first_seq"), F.lit(True).alias("_is_first"))
@@ -132,7 +133,7 @@ def store_items_delete(spark: SparkSession, tables_dir: str, out_dir: str | None
     (all of them when there are fewer). Writes the remaining lots to
     ``out_dir/remaining`` and returns the removed lots."""
     lots = load(spark, tables_dir, "store_items")
-    k = _ops(spark, tables_dir, "delete").groupBy("store_id", "item_id").agg(F.count(F.lit(1)).alias("_k"))
+    k = store_log(spark, tables_dir, "delete").groupBy("store_id", "item_id").agg(F.count(F.lit(1)).alias("_k"))
     ranked = inv.rank_within(lots, ["store_id", "item_id"], "seq", "_rank").join(k, ["store_id", "item_id"], "left")
     removed_flag = F.col("_rank") <= F.coalesce(F.col("_k"), F.lit(0))
     out_dir = out_dir or run_folder(spark, "store_items_delete")
@@ -174,10 +175,11 @@ def replay_ledger(stores: DataFrame, lots: DataFrame, ops: DataFrame, folder: st
     return replay.unionByName(busy_stores.replay_by_item(*large, folder, busy)) if large else replay
 
 
-def _ledger_run(spark, tables_dir, out_dir):
+def ledger_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The full replay of the log, written to ``out_dir/replay``."""
     stores = load(spark, tables_dir, "stores")
     lots = load(spark, tables_dir, "store_items")
-    replay = replay_ledger(stores, lots, _ops(spark, tables_dir), f"{out_dir}/busy")
+    replay = replay_ledger(stores, lots, store_log(spark, tables_dir), f"{out_dir}/busy")
     replay.write.partitionBy("kind").parquet(f"{out_dir}/replay")
     return spark.read.parquet(f"{out_dir}/replay")
 
@@ -186,14 +188,14 @@ def store_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Outcome and cash after each store operation. Closing cash and lots are
     written under ``out_dir/replay`` (kind=cash, kind=lot)."""
     out_dir = out_dir or run_folder(spark, "store_ledger")
-    replay = _ledger_run(spark, tables_dir, out_dir)
+    replay = ledger_run(spark, tables_dir, out_dir)
     return replay.filter(F.col("kind") == "op").select("seq", "store_id", "op", "outcome", "cash_after", "lot_stock")
 
 
 def store_closing_lots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lots each store holds after its whole log, with the closing cash."""
     out_dir = out_dir or run_folder(spark, "store_closing_lots")
-    replay = _ledger_run(spark, tables_dir, out_dir)
+    replay = ledger_run(spark, tables_dir, out_dir)
     return replay.filter(F.col("kind") == "lot").select(
         "store_id", F.col("seq").alias("lot_seq"), "item_id", "name", "price", "stock", "margin",
         F.col("cash_after").alias("closing_cash"))
@@ -204,9 +206,9 @@ def store_revenue_by_day(spark: SparkSession, tables_dir: str, out_dir: str | No
     from the full ledger replay (so a sale refused for stock, or made
     possible by an earlier purchase, counts as it did in the replay)."""
     out_dir = out_dir or run_folder(spark, "store_revenue_by_day")
-    replay = _ledger_run(spark, tables_dir, out_dir)
+    replay = ledger_run(spark, tables_dir, out_dir)
     sales = replay.filter((F.col("kind") == "op") & (F.col("op") == "sell") & (F.col("outcome") == "ok"))
-    times = _ops(spark, tables_dir, "sell").select("seq", "op_time")
+    times = store_log(spark, tables_dir, "sell").select("seq", "op_time")
     return (sales.select("seq", "store_id", "revenue").join(times, "seq")
             .groupBy("store_id", utc_day(F.col("op_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("revenue").cast("decimal(38,6)").alias("revenue")))
@@ -215,7 +217,7 @@ def store_revenue_by_day(spark: SparkSession, tables_dir: str, out_dir: str | No
 def stock_decrement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decrements against each item's first opening lot, refused when short."""
     lots = load(spark, tables_dir, "store_items")
-    events = inv.store_events(None, lots, _ops(spark, tables_dir, "decrement"))
+    events = inv.store_events(None, lots, store_log(spark, tables_dir, "decrement"))
     return folds.sorted_fold(events, ["store_id", "item_id"], ["kind", "seq"], inv.DecrementReplay,
                              inv.DECREMENT_SCHEMA)
 
@@ -256,7 +258,7 @@ def replay_purchases(stores: DataFrame, buys: DataFrame, folder: str, busy: int
 def store_purchase(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Purchases against opening cash; writes the bought lots to ``out_dir/lots``."""
     out_dir = out_dir or run_folder(spark, "store_purchase")
-    replay = replay_purchases(load(spark, tables_dir, "stores"), _ops(spark, tables_dir, "buy"), f"{out_dir}/busy")
+    replay = replay_purchases(load(spark, tables_dir, "stores"), store_log(spark, tables_dir, "buy"), f"{out_dir}/busy")
     replay.write.parquet(f"{out_dir}/purchases")
     done = spark.read.parquet(f"{out_dir}/purchases")
     (done.filter(F.col("outcome") == "ok")
@@ -298,7 +300,7 @@ def store_sale(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     cash after each sale is the opening cash plus the running sum of the
     store's revenue, computed in seq-range chunks."""
     out_dir = out_dir or run_folder(spark, "store_sale")
-    events = inv.store_events(None, load(spark, tables_dir, "store_items"), _ops(spark, tables_dir, "sell"))
+    events = inv.store_events(None, load(spark, tables_dir, "store_items"), store_log(spark, tables_dir, "sell"))
     (folds.sorted_fold(events, ["store_id", "item_id"], ["kind", "seq"], inv.ItemSaleReplay,
                        inv.ITEM_SALE_SCHEMA).write.parquet(f"{out_dir}/sales"))
     sales = spark.read.parquet(f"{out_dir}/sales")
@@ -448,7 +450,7 @@ FROM store_items"""
 
 def clamp_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative quantities become 0; nulls stay null."""
-    ops = _ops(spark, tables_dir)
+    ops = store_log(spark, tables_dir)
     q = F.col("qty")
     return ops.select("seq", "qty", F.when(q < 0, F.lit(0).cast("bigint")).otherwise(q).alias("clamped"))
 
