@@ -1,9 +1,15 @@
-"""The chat history as nested daily records, filed by workspace."""
+"""The chat history in other forms: as nested daily records, filed by
+workspace, and as an index of its words."""
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from recordyard.functions.text import utc_day
 from recordyard.operators import relations
@@ -37,3 +43,33 @@ def export_chat_archive(spark: SparkSession, tables_dir: str, out_dir: str | Non
             .withColumn("messages", F.transform("messages", lambda m: F.struct(
                 *(m[c].alias(c) for c in ("_id", "created_at", "sender_member_id", "sender_name", "content"))))))
     return write_json_records(days.hint("rebalance", "id_workspace"), f"{out_dir}/archive", "id_workspace")
+
+
+# A letter or decimal digit, with the letters, marks and digits that follow it.
+WORD_PATTERN = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
+
+
+@F.arrow_udf(StringType())
+def _composed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts in composed form (NFC), for which Spark has no function."""
+    for batch in batches:
+        yield pa.array([text and unicodedata.normalize("NFC", text) for text in batch.to_pylist()], pa.string())
+
+
+def message_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every word the messages that hold it, and how often (``n``). Case and
+    composed or decomposed spelling don't matter; accents do.
+
+    The index in ``out_dir/index`` is sorted by word, so a lookup reads only the
+    files and row groups whose range holds the word. Files are cut by word and
+    message, so a word that most messages hold is spread over many.
+    """
+    path = f"{out_dir or run_folder(spark, 'message_search_index')}/index"
+    messages = load(spark, tables_dir, "messages", distinct=True)
+    # Letter by letter: Spark's lower() alone makes two characters of a dotted capital I
+    # and another letter of a sigma at a word's end.
+    text = F.lower(F.translate(_composed("content"), "İΣ", "iσ"))
+    words = messages.select("_id", "chanel_id", F.explode(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
+    (words.groupBy("_id", "chanel_id", "word").agg(F.count("*").alias("n")).select("word", "_id", "chanel_id", "n")
+     .repartitionByRange("word", "_id").sortWithinPartitions("word", "_id").write.parquet(path))
+    return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordyard.functions.text import JS_WHITESPACE_CLASS, utc_day
@@ -342,6 +342,41 @@ def member_roles_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.withColumn("role", F.when(role != "", role).otherwise("user"))
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month in which users joined and each month since then, up to that of
+    the latest message: how many joined, and how many of them posted.
+
+    Messages are first reduced to one row per sender and month where they lie,
+    so only those rows are joined."""
+    def month(time: str) -> Column:
+        return F.trunc(utc_day(F.col(time)), "month").alias("month")
+
+    messages = load(spark, tables_dir, "messages")
+    joined = load(spark, tables_dir, "users").select(F.col("_id").alias("id_user"), month("created_at").alias("cohort_month"))
+    senders = load(spark, tables_dir, "members").select(F.col("_id").alias("sender_member_id"), "id_user")
+    posting = (messages.select("sender_member_id", month("created_at")).distinct().join(senders, "sender_member_id")
+               .select("id_user", "month").distinct().join(joined, "id_user")
+               .groupBy("cohort_month", "month").agg(F.count("*").alias("n_posting")))
+    last = messages.agg(F.max("created_at").alias("created_at")).select(month("created_at")).scalar()
+    cohorts = joined.groupBy("cohort_month").agg(F.count("*").alias("n_users")).withColumn("last", last)
+    months = F.when(F.col("cohort_month") <= F.col("last"), F.sequence("cohort_month", "last", F.expr("interval 1 month")))
+    return (cohorts.select("cohort_month", F.explode(months).alias("month"), "n_users")
+            .join(posting, ["cohort_month", "month"], "left")
+            .select("cohort_month", "month", "n_users", F.coalesce("n_posting", F.lit(0)).alias("n_posting")))
+
+
+USER_RETENTION_SQL = """
+WITH c AS (SELECT _id, CAST(date_trunc('month', created_at) AS DATE) AS cohort_month FROM users),
+     n AS (SELECT cohort_month, count(*) AS n_users FROM c GROUP BY cohort_month),
+     g AS (SELECT cohort_month, n_users, CAST(unnest(generate_series(CAST(cohort_month AS TIMESTAMP),
+                  (SELECT CAST(date_trunc('month', max(created_at)) AS TIMESTAMP) FROM messages), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM n),
+     p AS (SELECT c.cohort_month, CAST(date_trunc('month', x.created_at) AS DATE) AS month, count(DISTINCT c._id) AS n_posting
+           FROM messages x JOIN members m ON x.sender_member_id = m._id JOIN c ON m.id_user = c._id GROUP BY 1, 2)
+SELECT g.cohort_month, g.month, g.n_users, coalesce(p.n_posting, 0) AS n_posting
+FROM g LEFT JOIN p ON g.cohort_month = p.cohort_month AND g.month = p.month"""
+
+
 def sample_gate_sql(p: float = 0.5, seed: int = 42) -> str:
     """The gate in SQL: the same md5-based draw, over distinct messages."""
     return f"""

@@ -15,6 +15,7 @@ from recordyard.functions import jsonbody as J
 from recordyard.functions import numbers
 from recordyard.functions.ids import consecutive_ids, fresh_object_ids
 from recordyard.functions.text import utf16_length
+from recordyard.functions.redaction import without_passwords
 from recordyard.operators import validation
 from recordyard.session import run_folder
 from recordyard.sources.tables import CHAT_TABLES, load
@@ -256,3 +257,15 @@ def ingest_product_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     (outcomes.filter(F.col("status") == "rejected").select("seq", "received_at", "body", "error_code")
      .write.parquet(f"{out_dir}/rejected"))
     return outcomes.select(*OUTCOME_COLS)
+
+
+def redact_request_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A copy of the call log that can be shared: the same calls, each once, with
+    no passwords in them. Bodies that aren't well-formed JSON become null, since
+    broken text may hold a password too. Written to ``out_dir/requests``."""
+    path = f"{out_dir or run_folder(spark, 'redact_request_log')}/requests"
+    log = load(spark, tables_dir, "requests", distinct=True)
+    safe = without_passwords(F.when(J.parse_value(F.col("body")).isNotNull(), F.col("body")))
+    (log.withColumn("safe", safe).select("seq", "received_at", "route", "target_id", "safe.body", "safe.n_hidden")
+     .write.parquet(path))
+    return spark.read.parquet(path)
