@@ -7,7 +7,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -56,6 +56,14 @@ def _composed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([text and unicodedata.normalize("NFC", text) for text in batch.to_pylist()], pa.string())
 
 
+def _counted(words: str) -> Column:
+    """The distinct words of a sorted list, each with the number of times it is there (``n``)."""
+    every = F.col(words)
+    starts = F.filter(F.transform(every, lambda w, i: F.when((i == 0) | (w != F.get(every, i - 1)), i)), lambda i: i.isNotNull())
+    ends = F.filter(F.concat(F.slice(starts, 2, F.size(every)), F.array(F.size(every))), lambda end: end > 0)  # none without words
+    return F.zip_with(starts, ends, lambda a, b: F.struct(F.get(every, a).alias("word"), (b - a).cast("bigint").alias("n")))
+
+
 def message_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every word the messages that hold it, and how often (``n``). Case and
     composed or decomposed spelling don't matter; accents do.
@@ -65,11 +73,13 @@ def message_search_index(spark: SparkSession, tables_dir: str, out_dir: str | No
     message, so a word that most messages hold is spread over many.
     """
     path = f"{out_dir or run_folder(spark, 'message_search_index')}/index"
-    messages = load(spark, tables_dir, "messages", distinct=True)
     # Letter by letter: Spark's lower() alone makes two characters of a dotted capital I
     # and another letter of a sigma at a word's end.
     text = F.lower(F.translate(_composed("content"), "İΣ", "iσ"))
-    words = messages.select("_id", "chanel_id", F.explode(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
-    (words.groupBy("_id", "chanel_id", "word").agg(F.count("*").alias("n")).select("word", "_id", "chanel_id", "n")
-     .repartitionByRange("word", "_id").sortWithinPartitions("word", "_id").write.parquet(path))
+    messages = load(spark, tables_dir, "messages").select(
+        "_id", "chanel_id", F.sort_array(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))).alias("words"))
+    # Counted where the message lies, so that its words are dealt out once; copies of a message meet there.
+    (messages.select("_id", "chanel_id", F.inline(_counted("words")))
+     .repartitionByRange("word", "_id").dropDuplicates(["word", "_id"]).select("word", "_id", "chanel_id", "n")
+     .sortWithinPartitions("word", "_id").write.parquet(path))
     return spark.read.parquet(path)

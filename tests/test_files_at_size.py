@@ -1,10 +1,31 @@
 """Jobs over many files or long tables deal their rows out as often as they must, not more."""
 
 import os
+import re
 
+from pyspark.sql.readwriter import DataFrameWriter
+
+from recordyard.plans import archive
 from recordyard.sources.files import read_whole_texts
 
 
+def _odd():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+def _shuffles(monkeypatch, write):
+    """The number of shuffles behind each table or folder of records written with ``write``, by its name."""
+    found, original = {}, getattr(DataFrameWriter, write)
+
+    def noted(self, path, *args, **kwargs):
+        plan = self._df._jdf.queryExecution().executedPlan().toString()
+        found[os.path.basename(path)] = len(re.findall(r"\bExchange ", plan))
+        return original(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, write, noted)
+    return found
+
+
 def test_many_small_texts_share_tasks(spark, out_dir):
     want = {f"{i}.txt": f"línea {i}\n" * (i % 3) for i in range(1000)}
     for i, (name, text) in enumerate(want.items()):
@@ -16,3 +37,9 @@ def test_many_small_texts_share_tasks(spark, out_dir):
     assert texts.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = texts.collect()
     assert len(rows) == 1000 and {r["file_name"]: r["content"] for r in rows} == want
+
+
+def test_words_are_dealt_out_once(spark, out_dir, monkeypatch):
+    found = _shuffles(monkeypatch, "parquet")
+    archive.message_search_index(spark, _odd(), out_dir)
+    assert found == {"index": 1}
