@@ -22,8 +22,8 @@ def export_chat_archive(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Every channel's messages day by day (UTC), in time order with the names
     of their senders.
 
-    Writes JSON records to ``out_dir/archive``, one folder per workspace, and
-    returns them read back. Messages whose channel or workspace isn't stored are
+    Writes compressed JSON records to ``out_dir/archive``, one folder per workspace,
+    and returns them read back. Messages whose channel or workspace isn't stored are
     set aside in ``out_dir/unplaced``. A record holds one channel's day, which
     bounds its size; a workspace's records are spread over files as needed.
     """
@@ -35,14 +35,16 @@ def export_chat_archive(spark: SparkSession, tables_dir: str, out_dir: str | Non
     distinct_records(messages.join(places, "chanel_id", "left_anti"), "messages").write.parquet(f"{out_dir}/unplaced")
     senders = relations.attach(load(spark, tables_dir, "members"), "id_user", load(spark, tables_dir, "users"),
                                {"name": "user_name"})
-    placed = relations.attach(distinct_records(messages, "messages").join(places, "chanel_id"), "sender_member_id", senders,
-                              {"user_name": "sender_name"})
+    placed = relations.attach(messages.join(places, "chanel_id"), "sender_member_id", senders, {"user_name": "sender_name"})
+    # Dealt by range once: copies meet there, a day's messages too, and a workspace lies in few files.
+    record = ["id_workspace", "chanel_id", "day"]
+    dealt = (placed.withColumn("day", utc_day(F.col("created_at"))).repartitionByRange(*record)
+             .dropDuplicates([*record, "_id"]))
     in_order = F.sort_array(F.collect_list(F.struct("created_at", "_id", "sender_member_id", "sender_name", "content")))
-    days = (placed.groupBy("id_workspace", "chanel_id", utc_day(F.col("created_at")).alias("day"))
-            .agg(in_order.alias("messages"))
+    days = (dealt.groupBy(*record).agg(in_order.alias("messages"))
             .withColumn("messages", F.transform("messages", lambda m: F.struct(
                 *(m[c].alias(c) for c in ("_id", "created_at", "sender_member_id", "sender_name", "content"))))))
-    return write_json_records(days.hint("rebalance", "id_workspace"), f"{out_dir}/archive", "id_workspace")
+    return write_json_records(days, f"{out_dir}/archive", "id_workspace", compression="gzip")
 
 
 # A letter or decimal digit, with the letters, marks and digits that follow it.

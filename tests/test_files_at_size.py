@@ -43,3 +43,9 @@ def test_words_are_dealt_out_once(spark, out_dir, monkeypatch):
     found = _shuffles(monkeypatch, "parquet")
     archive.message_search_index(spark, _odd(), out_dir)
     assert found == {"index": 1}
+
+
+def test_archived_messages_are_dealt_out_once_after_their_senders_are_found(spark, out_dir, monkeypatch):
+    found = _shuffles(monkeypatch, "json")
+    archive.export_chat_archive(spark, _odd(), out_dir)
+    assert found == {"archive": 3}  # two are the sides of the join with senders
