@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from recordyard.session import run_folder
 
+_MOST_HASHES = 5_000_000  # hashes of new ids that may go to every executor
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def object_id(namespace: str, *keys: Column, salt: int = 0) -> Column:
+def object_id(namespace: str | Column, *keys: Column, salt: int = 0) -> Column:
     """A 24-digit lower-case hex id derived from a namespace and key columns.
 
     The same input always gives the same id, so a retried task or a rerun of
@@ -20,7 +21,7 @@ def object_id(namespace: str, *keys: Column, salt: int = 0) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 24)
 
 
-def fresh_object_ids(df: DataFrame, namespace: str, keys: list[str], taken: DataFrame,
+def fresh_object_ids(df: DataFrame, namespace: str | Column, keys: list[str], taken: DataFrame,
                      id_col: str = "new_id", max_rounds: int = 8) -> DataFrame:
     """Give every row an object id that no row of ``taken`` (one column of
     existing ids) holds and that no other row gets.
@@ -30,16 +31,21 @@ def fresh_object_ids(df: DataFrame, namespace: str, keys: list[str], taken: Data
     is left.
     """
     out = df.withColumn(id_col, object_id(namespace, *[F.col(k) for k in keys]))
-    if df.limit(1).count() == 0:
+    n_new = df.count()
+    if n_new == 0:
         return out  # nothing to number: the stored ids need not be read
     taken_ids = taken.toDF("_taken")
     for salt in range(1, max_rounds + 1):
         repeated = out.groupBy(id_col).count().filter(F.col("count") > 1).select(id_col)
-        # The existing ids are the large side: they are probed against the
-        # new ids (which Spark broadcasts when they are small), so the id
-        # columns of the tables are scanned once and never shuffled.
+        # The existing ids are the large side: they are probed against short
+        # hashes of the new ids first, so the id columns of the tables are
+        # scanned once and only ids with an equal hash are compared and shuffled.
         new_ids = out.select(F.col(id_col).alias("_taken"))
-        in_use = taken_ids.join(new_ids, "_taken", "left_semi").select(F.col("_taken").alias(id_col))
+        probed = taken_ids
+        if n_new <= _MOST_HASHES:
+            hashes = F.broadcast(new_ids.select(F.xxhash64("_taken").alias("_hash")))
+            probed = taken_ids.join(hashes, F.xxhash64(taken_ids["_taken"]) == hashes["_hash"], "left_semi")
+        in_use = probed.join(new_ids, "_taken", "left_semi").select(F.col("_taken").alias(id_col))
         clashes = repeated.unionByName(in_use).distinct()
         if clashes.limit(1).count() == 0:
             return out

@@ -43,13 +43,15 @@ def write_layer(outcomes: DataFrame, created: DataFrame, table: str, folder: str
     created.select(*spec.columns).write.parquet(f"{folder}/created")
 
 
-def _base(spark: SparkSession, version: dict, only: set[int] | None = None) -> DataFrame:
+def _base(spark: SparkSession, version: dict, only: set[int] | None, among: DataFrame | None) -> DataFrame:
     table = version["table"]
     reader = spark.read.schema(table_schema(table))
-    if version["flat"]:
-        return distinct_records(reader.parquet(version["flat"]), table)
     paths = [f"{folder}/bucket={b}" for b, folder in version["buckets"].items() if only is None or int(b) in only]
-    return reader.parquet(*paths) if paths else spark.createDataFrame([], table_schema(table))
+    paths += [version["flat"]] * bool(version["flat"])
+    rows = reader.parquet(*paths) if paths else spark.createDataFrame([], table_schema(table))
+    if among is not None:
+        rows = rows.join(among, "_id", "left_semi")
+    return distinct_records(rows, table) if version["flat"] else rows
 
 
 def used_ids(spark: SparkSession, version: dict) -> DataFrame:
@@ -68,9 +70,11 @@ def _patches(spark: SparkSession, version: dict) -> DataFrame:
                                           for n, folder in enumerate(version["layers"])))
 
 
-def read(spark: SparkSession, version: dict, only: set[int] | None = None) -> DataFrame:
-    """The table at this version; with ``only``, the rows of some buckets."""
-    base, spec = _base(spark, version, only), ch.SPECS[version["table"]]
+def read(spark: SparkSession, version: dict, only: set[int] | None = None, among: DataFrame | None = None) -> DataFrame:
+    """The table at this version; with ``only``, the rows of some buckets. Where
+    only the rows with some ids matter, ``among`` names them: most others are
+    then left out before copies are dropped and layers merged in."""
+    base, spec = _base(spark, version, only, among), ch.SPECS[version["table"]]
     if not version["layers"]:
         return base
     created = spark.read.schema(table_schema(version["table"])).parquet(*(f"{f}/created" for f in version["layers"]))

@@ -127,7 +127,8 @@ def rows_at_call(posts: DataFrame, column: str, table: DataFrame, changes: DataF
     before a post is scanned in ranges of ``seq``, so a row that a large share of
     posts name is spread over many tasks.
     """
-    applied = ch.resolve_outcomes(ch.parse_calls(changes, spec), table).filter("outcome = 'applied'")
+    targets = table.join(ch.called_ids(changes), "_id", "left_semi")
+    applied = ch.resolve_outcomes(ch.parse_calls(changes, spec), targets).filter("outcome = 'applied'")
     events = (applied.select(F.col("target_id").alias(column), "seq", F.when(F.col("action") == "delete", True).alias("_delete"),
                              *(F.when(F.col(f"set_{c}"), F.struct(F.col(f"val_{c}").alias("v"))).alias(f"_set_{c}")
                                for c in fields))

@@ -12,13 +12,15 @@ that they touch are written anew (``operators.versions``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordyard.operators import changes as ch
+from recordyard.functions.ids import fresh_object_ids
 from recordyard.operators import versions
 from recordyard.plans.changes import OUTCOME_COLS, apply_changes
 from recordyard.sources.tables import CHAT_TABLES
@@ -45,19 +47,29 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, initial: dict[str, s
     # Kept in the session, not written: the bodies hold passwords.
     calls = calls.withColumn("_table", F.substring_index("route", ".", 1)).persist()
     touched = [r["_table"] for r in calls.select("_table").distinct().collect()]
+    # New ids are found for all tables together, so that the stored ids are read once.
     taken = reduce(DataFrame.unionByName, (versions.used_ids(spark, v) for v in current.values()))
+    numbered = fresh_object_ids(calls, F.col("_table"), ["route", "seq"], taken).persist()
 
     attempt = batches.new_attempt(batch_id)
-    parts, after = [spark.createDataFrame([], OUTCOME_SCHEMA)], dict(current)
-    for t in sorted(touched):
-        out = f"{root}/work/{attempt}/{t}"
-        own = calls.filter(F.col("_table") == t).drop("_table")
-        parts.append(apply_changes(versions.read(spark, current[t]), own, ch.SPECS[t], taken, out))
-        after[t] = versions.with_layer(current[t], f"{out}/layer")
-        if len(after[t]["layers"]) > most_layers:
-            after[t] = versions.compacted(spark, after[t], f"{out}/snapshot")
+
+    def apply_to(table: str) -> tuple[DataFrame, dict]:
+        out = f"{root}/work/{attempt}/{table}"
+        outcomes = apply_changes(current[table], numbered.filter(F.col("_table") == table).drop("_table"), None, out)
+        version = versions.with_layer(current[table], f"{out}/layer")
+        if len(version["layers"]) > most_layers:
+            version = versions.compacted(spark, version, f"{out}/snapshot")
+        return outcomes, version
+
+    # No table's changes depend on another table, so all are applied side by side.
+    with ThreadPoolExecutor(len(CHAT_TABLES)) as pool:
+        running = {t: pool.submit(inheritable_thread_target(spark)(apply_to), t) for t in touched}
+        done = {t: job.result() for t, job in running.items()}
+    after = current | {t: version for t, (_, version) in done.items()}
+    parts = [spark.createDataFrame([], OUTCOME_SCHEMA), *(outcomes for outcomes, _ in done.values())]
     reduce(DataFrame.unionByName, parts).select(*OUTCOME_COLS).write.parquet(f"{root}/outcomes/{attempt}")
     max_seq = calls.agg(F.max("seq")).first()[0]
+    numbered.unpersist()
     calls.unpersist()
     seqs = [s for s in (last_seq, max_seq) if s is not None]
     batches.commit(spark, root, batch_id, prev, max(seqs) if seqs else None, {"versions": after},

@@ -1,8 +1,11 @@
 """Tables kept as buckets and layers of changes, and what change jobs leave on disk."""
 
 import datetime as dt
+import hashlib
 import os
 
+from recordyard.functions.ids import fresh_object_ids
+from recordyard.operators import changes as operators
 from recordyard.operators import versions
 from recordyard.plans import changes
 from recordyard.sources.tables import CHAT_TABLES, TABLE_DDL, load, table_path
@@ -79,6 +82,40 @@ def test_the_stream_writes_changes_only_and_equals_the_batch_jobs(spark, out_dir
     assert got == want
 
 
+def test_a_batch_searches_the_stored_ids_once(spark, out_dir, monkeypatch):
+    searches = []
+
+    def counted(*args, **kwargs):
+        searches.append(args)
+        return fresh_object_ids(*args, **kwargs)
+
+    for module in (operators, stream):
+        monkeypatch.setattr(module, "fresh_object_ids", counted, raising=False)
+    message_tables(spark, out_dir, [
+        call(1, "messages.create", None, '{"chanel_id": "c", "sender_member_id": "m", "content": "x"}'),
+        call(2, "workspaces.create", None, '{"name": "w"}'), call(3, "channels.create", None, '{"workspace_id": "w", "name": "c"}'),
+        call(4, "members.create", None, '{"id_user": "u", "id_workspace": "w"}')])
+    # The id that the new message would get first belongs to a workspace.
+    taken = hashlib.sha256(b"messages:0:messages.create:1").hexdigest()[:24]
+    spark.createDataFrame([(taken, "old", None, NOW, None, True)], TABLE_DDL["workspaces"]).write.mode("overwrite").parquet(
+        f"{out_dir}/workspaces.parquet")
+    initial = {t: table_path(out_dir, t) for t in CHAT_TABLES}
+    stream.start_changes(requests_source(spark, f"{out_dir}/requests.parquet"), f"{out_dir}/out", initial,
+                         f"{out_dir}/chk").awaitTermination()
+    ids = [r["row_id"] for r in stream.applied(spark, f"{out_dir}/out").collect()]
+    assert len(searches) == 1 and len({taken, *ids}) == 5 and None not in ids
+
+
+def test_rows_without_a_call_are_left_out_before_layers_are_merged(spark, out_dir):
+    message_tables(spark, out_dir, [call(1, "messages.update", f"{5:024x}", '{"content": "new"}'),
+                                    call(2, "messages.delete", f"{7:024x}", "{}")])
+    first = versions.first_version("messages", table_path(out_dir, "messages"))
+    changes.apply_changes(first, load(spark, out_dir, "requests"), versions.used_ids(spark, first), f"{out_dir}/work")
+    called = spark.createDataFrame([(f"{n:024x}",) for n in (5, 6, 7)], "_id string")
+    rows = versions.read(spark, versions.with_layer(first, f"{out_dir}/work/layer"), among=called).collect()
+    assert {int(r["_id"], 16): r["content"] for r in rows} == {5: "new", 6: "text 6"}
+
+
 def test_no_folder_holds_passwords_of_rejected_calls(spark, out_dir):
     # Made-up passwords.
     rows = [("1" * 24, "Ana", "ana@mail.com", "stored-one", NOW, None, True)]
