audit_message_posts: parse each call's body once

Symptom: The audit took far more CPU than its small result needs, most of it for parsing JSON.
Evidence: Spark moved the filter on valid posts below the parsing, where it parsed a body anew for each field that it checks: about 4 s of CPU for 4,853 posts. The scan for the last value before a post also read its input twice, and so the whole chain behind it: the log was read 26 times.
Fix: Parsed posts, parsed changes and the events of each table are written once, without bodies, and read back.
Effect: at 1 GB of input CPU 1498 -> 396 s, shuffle 0.38 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.41 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 309 -> 242 MB; at 6 GB of input CPU 5909 -> 717 s, shuffle 2.35 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.44 GB, longest task 131 -> 13 s, peak JVM execution memory of a task 528 -> 281 MB; with hot keys, at 1 GB of input CPU 1356 -> 477 s, shuffle 0.37 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.40 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 312 -> 243 MB.

@@ -117,24 +117,34 @@ FROM f WHERE _id != kept_id"""
 
 # -- who posted where ----------------------------------------------------------------
 
+def _kept(rows: DataFrame, folder: str) -> DataFrame:
+    """Rows that several steps read, written once."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def rows_at_call(posts: DataFrame, column: str, table: DataFrame, changes: DataFrame, spec: ch.TableSpec,
-                 fields: dict[str, str]) -> DataFrame:
+                 fields: dict[str, str], folder: str) -> DataFrame:
     """``posts`` with the row that ``column`` names as it was just before each
     post's ``seq``: ``fields`` (column -> output name), and ``has_<table>``,
     whether there was one.
 
-    ``changes`` are the table's update and delete calls. The last value set
+    ``changes`` are the table's update and delete calls. Their parsed bodies and
+    the events of both are written under ``folder``. The last value set
     before a post is scanned in ranges of ``seq``, so a row that a large share of
     posts name is spread over many tasks.
     """
-    targets = table.join(ch.called_ids(changes), "_id", "left_semi")
-    applied = ch.resolve_outcomes(ch.parse_calls(changes, spec), targets).filter("outcome = 'applied'")
+    parsed = _kept(ch.parse_calls(changes, spec).select(
+        "seq", "target_id", "action", "_malformed", "_create_err", "_type_err",
+        *(f"{kind}_{c}" for c in fields for kind in ("set", "val"))), f"{folder}/{spec.name}/calls")
+    targets = table.join(ch.called_ids(parsed), "_id", "left_semi")
+    applied = ch.resolve_outcomes(parsed, targets).filter("outcome = 'applied'")
     events = (applied.select(F.col("target_id").alias(column), "seq", F.when(F.col("action") == "delete", True).alias("_delete"),
                              *(F.when(F.col(f"set_{c}"), F.struct(F.col(f"val_{c}").alias("v"))).alias(f"_set_{c}")
                                for c in fields))
               .unionByName(posts.withColumn("_post", F.lit(True)), allowMissingColumns=True))
     values = {"_deleted": (F.col("_delete"), False)} | {f"_last_{c}": (F.col(f"_set_{c}"), False) for c in fields}
-    at_call = folds.running_last(events, [column], "seq", values).filter("_post")
+    at_call = folds.running_last(_kept(events, f"{folder}/{spec.name}/events"), [column], "seq", values).filter("_post")
     stored = table.select(F.col("_id").alias("_stored"), *(F.col(c).alias(f"_old_{c}") for c in fields))
     there = F.col("_stored").isNotNull() & F.col("_deleted").isNull()
     return (at_call.join(stored, F.col(column) == F.col("_stored"), "left")
@@ -143,20 +153,23 @@ def rows_at_call(posts: DataFrame, column: str, table: DataFrame, changes: DataF
                       .alias(name) for c, name in fields.items())))
 
 
-def audit_message_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_message_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every message posted in the call log, whether its sender belonged to
     the channel's workspace at that moment, and with which role.
 
     Memberships and channels are taken as earlier calls left them, so a role
     that was changed or a membership that was removed later doesn't count.
     """
-    posts = (ch.parse_calls(calls(spark, tables_dir, "messages.create"), ch.SPECS["messages"])
-             .filter(~F.col("_malformed") & F.col("_create_err").isNull())
-             .select("seq", F.col("new_sender_member_id").alias("sender_member_id"), F.col("new_chanel_id").alias("chanel_id")))
+    folder = out_dir or run_folder(spark, "audit_message_posts")
+    # Written before they are filtered: Spark would move the filter below the
+    # parsing, and a filter parses a body anew for each field that it checks.
+    posts = _kept(ch.parse_calls(calls(spark, tables_dir, "messages.create"), ch.SPECS["messages"]).select(
+        "seq", F.col("new_sender_member_id").alias("sender_member_id"), F.col("new_chanel_id").alias("chanel_id"),
+        (~F.col("_malformed") & F.col("_create_err").isNull()).alias("applied")), f"{folder}/posts").filter("applied").drop("applied")
     for column, name, fields in (("sender_member_id", "members", {"id_workspace": "_theirs", "role": "role"}),
                                  ("chanel_id", "channels", {"id_workspace": "_its"})):
         posts = rows_at_call(posts, column, load(spark, tables_dir, name),
-                             calls(spark, tables_dir, f"{name}.update", f"{name}.delete"), ch.SPECS[name], fields)
+                             calls(spark, tables_dir, f"{name}.update", f"{name}.delete"), ch.SPECS[name], fields, folder)
     verdict = (F.when(~F.col("has_members"), "no_member").when(~F.col("has_channels"), "no_channel")
                .when(F.col("_theirs") == F.col("_its"), "ok").otherwise("other_workspace"))
     return posts.select("seq", "sender_member_id", "chanel_id", "role", verdict.alias("verdict"))

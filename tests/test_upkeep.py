@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from recordyard.operators import inventory as inv
 from recordyard.plans import archive, chat, restock, upkeep
@@ -94,6 +95,18 @@ def test_posts_are_audited_as_of_their_call(spark, folder):
     assert _rows(upkeep.audit_message_posts(spark, _root(folder))) == _audit(_root(folder))
 
 
+def test_audited_calls_are_read_and_parsed_once(spark, out_dir, monkeypatch):
+    reads, original = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        reads.append(self._df._jdf.queryExecution().executedPlan().toString().count("requests.parquet"))
+        return original(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    upkeep.audit_message_posts(spark, _root("odd")).write.parquet(f"{out_dir}/audit")
+    assert sum(reads) == 3  # posts, and changes of members and of channels
+
+
 def test_later_calls_never_count_in_the_audit(spark, tmp_path):
     # Ids and calls are made up for this test.
     when = dt.datetime(2024, 1, 1)
