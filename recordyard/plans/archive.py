@@ -7,6 +7,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -81,7 +82,9 @@ def message_search_index(spark: SparkSession, tables_dir: str, out_dir: str | No
     messages = load(spark, tables_dir, "messages").select(
         "_id", "chanel_id", F.sort_array(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))).alias("words"))
     # Counted where the message lies, so that its words are dealt out once; copies of a message meet there.
-    (messages.select("_id", "chanel_id", F.inline(_counted("words")))
-     .repartitionByRange("word", "_id").dropDuplicates(["word", "_id"]).select("word", "_id", "chanel_id", "n")
+    # Spark goes through the rows twice, first for the borders of the ranges, so they stay on disk meanwhile.
+    counted = messages.select("_id", "chanel_id", F.inline(_counted("words"))).persist(StorageLevel.DISK_ONLY)
+    (counted.repartitionByRange("word", "_id").dropDuplicates(["word", "_id"]).select("word", "_id", "chanel_id", "n")
      .sortWithinPartitions("word", "_id").write.parquet(path))
+    counted.unpersist()
     return spark.read.parquet(path)
